@@ -290,3 +290,18 @@ def new_client_sales_forecast(traits: DataFrame, profile: DataFrame, min_peers:
         level.alias("peer_level"), peers.cast("bigint").alias("peers"),
         monetary.alias("forecast_monetary"), segment.alias("likely_segment"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the regrade: client rows next to their RFM segment.
+def client_regrade_sql(segments_sql: str) -> str:
+    return (
+        "WITH seg AS (" + segments_sql + """)
+SELECT c.client_code, c.client_name, c.ykiho, c.old_grade, s.Segment, s.RFM_Score,
+       CASE WHEN c.old_grade IS NULL OR s.Segment IS NULL THEN NULL
+            ELSE coalesce(
+              (CASE c.old_grade WHEN 'A' THEN 1 WHEN 'B' THEN 2 WHEN 'C' THEN 3 WHEN 'D' THEN 4 END) <>
+              (CASE s.Segment WHEN 'VIP (최우수)' THEN 1 WHEN 'Loyal (우수)' THEN 2
+                              WHEN 'Potential (잠재)' THEN 3 WHEN 'Risk (이탈위험)' THEN 4 END), TRUE) END AS changed
+FROM client_list c LEFT JOIN seg s ON c.ykiho = s.ykiho
+"""
+    )

@@ -191,3 +191,48 @@ def equipment_master(equipment: DataFrame, mapping: DataFrame, exclude_legacy: b
     return kept.join(lists, on="SKU", how="inner").select(
         "category", "equip_sku", "model_name", "SKU", "product_name", "model_list", "category_list"
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the marts; tests
+# compare the jobs with it.
+SKU_MAPPING_DEDUP_SQL = "SELECT DISTINCT sku, equip_sku, equip_name, equip_category FROM sku_equipment_map"
+
+SKU_EQUIPMENT_LISTS_SQL = """
+SELECT sku,
+       nullif(array_to_string(list_sort(list_distinct(list(equip_name) FILTER (WHERE equip_name IS NOT NULL))), ', '), '') AS compatible_equipments,
+       nullif(array_to_string(list_sort(list_distinct(list(equip_category) FILTER (WHERE equip_category IS NOT NULL))), ', '), '') AS equipment_category,
+       CAST(count(DISTINCT equip_sku) AS BIGINT) AS models
+FROM sku_equipment_map GROUP BY sku
+"""
+
+SALES_MART_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM sales_transactions),
+prices AS (
+  SELECT sku, product_name, CAST(sum(unit_price) AS DOUBLE) / count(unit_price) AS avg_purchase_price
+  FROM lines GROUP BY sku, product_name),
+lists AS (""" + SKU_EQUIPMENT_LISTS_SQL + """)
+SELECT p.sku AS SKU, p.product_name, p.avg_purchase_price, l.compatible_equipments, l.equipment_category
+FROM prices p LEFT JOIN lists l ON p.sku = l.sku
+"""
+
+_EQUIPMENT_MASTER_SQL = """
+WITH m AS (SELECT DISTINCT * FROM sku_equipment_map),
+rows AS (
+  SELECT DISTINCT m.equip_category AS category, e.equip_sku, e.model_name, m.sku AS SKU, e.product_name
+  FROM equipment_catalog e LEFT JOIN m ON e.sku = m.sku),
+kept AS (SELECT * FROM rows WHERE ({keep}) AND SKU IS NOT NULL),
+lists AS (
+  SELECT SKU,
+         nullif(array_to_string(list_sort(list_distinct(list(model_name) FILTER (WHERE model_name IS NOT NULL))), ', '), '') AS model_list,
+         nullif(array_to_string(list_sort(list_distinct(list(category) FILTER (WHERE category IS NOT NULL))), ', '), '') AS category_list
+  FROM kept GROUP BY SKU)
+SELECT k.category, k.equip_sku, k.model_name, k.SKU, k.product_name, l.model_list, l.category_list
+FROM kept k JOIN lists l ON k.SKU = l.SKU
+"""
+
+EQUIPMENT_MASTER_SQL = _EQUIPMENT_MASTER_SQL.format(
+    keep="NOT (model_name = 'Legacy_Model_A' AND category = 'Urinalysis') OR model_name IS NOT NULL"
+)
+EQUIPMENT_MASTER_INTENDED_SQL = _EQUIPMENT_MASTER_SQL.format(
+    keep="coalesce(NOT (model_name = 'Legacy_Model_A' AND category = 'Urinalysis'), TRUE)"
+)

@@ -109,3 +109,70 @@ def segment_counts(segments: DataFrame) -> DataFrame:
         .select("Segment", "segment_rank", F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"))
         .orderBy("segment_rank")
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the RFM
+# outputs are, independent of the Spark plan; tests compare the jobs with it.
+RFM_METRICS_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM sales_transactions)
+SELECT ykiho,
+       CAST(floor((epoch_us(TIMESTAMP '2025-06-30 00:00:00') - epoch_us(max(sales_date))) / 86400000000.0) AS BIGINT) AS Recency,
+       CAST(count(order_id) AS BIGINT) AS Frequency,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS Monetary
+FROM lines WHERE ykiho IS NOT NULL GROUP BY ykiho
+"""
+
+_SEGMENTS_BODY = """
+, ranked AS (
+  SELECT *, count(*) OVER () AS n,
+         rank() OVER (ORDER BY Recency) - 1 AS rr,
+         rank() OVER (ORDER BY Frequency) - 1 AS rf,
+         rank() OVER (ORDER BY Monetary) - 1 AS rm
+  FROM m),
+scored AS (
+  SELECT *,
+         CAST(6 - CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(5.0 * rr / (n - 1))) END AS INTEGER) AS R_Score,
+         CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(5.0 * rf / (n - 1))) END AS INTEGER) AS F_Score,
+         CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(5.0 * rm / (n - 1))) END AS INTEGER) AS M_Score
+  FROM ranked)
+SELECT {key}, Recency, Frequency, Monetary, R_Score, F_Score, M_Score,
+       CAST(R_Score + F_Score + M_Score AS INTEGER) AS RFM_Score,
+       CASE WHEN R_Score + F_Score + M_Score >= 13 THEN 'VIP (최우수)'
+            WHEN R_Score + F_Score + M_Score >= 9 THEN 'Loyal (우수)'
+            WHEN R_Score + F_Score + M_Score >= 5 THEN 'Potential (잠재)'
+            ELSE 'Risk (이탈위험)' END AS Segment
+FROM scored
+"""
+
+RFM_SEGMENTS_SQL = "WITH m AS (" + RFM_METRICS_SQL + ")" + _SEGMENTS_BODY.format(key="ykiho")
+
+RFM_SEGMENTS_BY_CLIENT_SQL = (
+    "WITH m AS ("
+    + RFM_METRICS_SQL.replace("SELECT ykiho,", "SELECT client_code,")
+    .replace("FROM lines WHERE ykiho IS NOT NULL GROUP BY ykiho", "FROM lines GROUP BY client_code")
+    + ")"
+    + _SEGMENTS_BODY.format(key="client_code")
+)
+
+SEGMENT_COUNTS_SQL = (
+    "WITH s AS (WITH m AS (" + RFM_METRICS_SQL + ")" + _SEGMENTS_BODY.format(key="ykiho") + """),
+labels AS (SELECT * FROM (VALUES ('VIP (최우수)', 1), ('Loyal (우수)', 2), ('Potential (잠재)', 3), ('Risk (이탈위험)', 4)) t(Segment, segment_rank))
+SELECT l.Segment, CAST(l.segment_rank AS INTEGER) AS segment_rank,
+       CAST(count(s.Segment) AS BIGINT) AS customers
+FROM labels l LEFT JOIN s ON s.Segment = l.Segment GROUP BY l.Segment, l.segment_rank
+"""
+)
+
+QUANTILE_EDGES_SQL = (
+    "WITH m AS (" + RFM_METRICS_SQL + """),
+v AS (SELECT 'Recency' AS metric, CAST(Recency AS DOUBLE) AS x FROM m
+      UNION ALL SELECT 'Frequency', CAST(Frequency AS DOUBLE) FROM m
+      UNION ALL SELECT 'Monetary', CAST(Monetary AS DOUBLE) FROM m)
+SELECT metric,
+       quantile_cont(x, 0.0) AS q0, quantile_cont(x, 0.2) AS q20, quantile_cont(x, 0.4) AS q40,
+       quantile_cont(x, 0.6) AS q60, quantile_cont(x, 0.8) AS q80, quantile_cont(x, 1.0) AS q100
+FROM v GROUP BY metric
+"""
+)
+
+SALES_LINE_DEDUP_SQL = "SELECT DISTINCT * FROM sales_transactions"
