@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
+from pyspark.sql.types import DoubleType
 from pyspark.sql import functions as F
 
 from ..functions.text import second_token, token_sort_key
@@ -129,7 +130,7 @@ def match_accuracy(links: DataFrame, clients: DataFrame, registry: DataFrame) ->
     )
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _pair_score(a: pd.Series, b: pd.Series) -> pd.Series:
     out = []
     for x, y in zip(a, b):
