@@ -4,8 +4,8 @@ Members that share a hub (say, clients confirmed to one facility id) are linked
 instead of through every pair of members, so a hub with a million members adds a million edges,
 not a trillion. Each round takes, per hub, the smallest label of its members, then gives every
 member the smallest label among its hubs; rounds repeat until no label changes, which takes
-about as many rounds as the longest chain of hubs. Lineage is cut every few rounds with a
-reliable checkpoint so a lost executor never replays the whole loop.
+about as many rounds as the longest chain of hubs. Lineage is cut every round with a
+reliable checkpoint in the folder named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -13,15 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
+from ..session import use_checkpoint_dir
+
 MAX_ROUNDS = 1_000
 
 
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is not None and round_no % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df.cache()
+def _cut(df: DataFrame) -> DataFrame:
+    """Write a round's labels to the shared checkpoint folder and read on from there.
+
+    Each round reads the previous labels twice, so without a cut the plan would double every
+    round; a reliable checkpoint also spares a lost executor from replaying earlier rounds.
+    """
+    use_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def member_components(edges: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ def member_components(edges: DataFrame) -> DataFrame:
             F.least(F.col("component"), F.coalesce(F.col("_new"), F.col("component"))).alias("component"),
             (F.col("_new") < F.col("component")).alias("_changed"),
         )
-        updated = _cut(updated, round_no)
+        updated = _cut(updated)
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

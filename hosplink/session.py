@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def use_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``checkpoint()`` at the shared folder named by ``spark.checkpoint.dir``."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current is not None:
+        return current
+    root = checkpoint_root(spark)
+    sc.setCheckpointDir(root)
+    return root
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; jobs that cut lineage need it."""
     root = spark.conf.get("spark.checkpoint.dir", None)
