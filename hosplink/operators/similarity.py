@@ -18,15 +18,19 @@ reduction. The result is exact: every candidate is either scored or proved unabl
 from __future__ import annotations
 
 import heapq
+import sys
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..session import ship_package
+# The grouped-map search ships by value, so executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 # Clients per task and candidates per tile; both only shape the work, not the result.
 CLIENTS_PER_BUCKET = 2_000
@@ -148,7 +152,6 @@ def top_matches(left: DataFrame, right: DataFrame, k: int = 1, block: bool = Fal
     ``left_id, right_id, right_order, score, rank``; left rows whose block has no right rows
     get nothing.
     """
-    ship_package(left.sparkSession)
     if not block:
         left = left.withColumn("block", F.lit(""))
         right = right.withColumn("block", F.lit(""))

@@ -6,7 +6,10 @@ it. Names are compared in normal form: white-space tokens sorted and joined by o
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql.types import DoubleType
 from pyspark.sql import functions as F
@@ -14,10 +17,12 @@ from pyspark.sql import functions as F
 from ..functions.text import second_token, token_sort_key
 from ..operators.components import member_components
 from ..operators.similarity import lcs_length, top_matches
-from ..session import ship_package
 
 CANDIDATES = 5
 
+# Row-wise scoring ships by value, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def ordered_registry(listings: DataFrame) -> DataFrame:
     """Registry rows with a name, with ``reg_order``: a bigint sorting as (region, page, item).
@@ -149,7 +154,6 @@ def pair_score(a, b):
 
 def confirmed_link_scores(clients: DataFrame, facilities: DataFrame) -> DataFrame:
     """Name similarity of each staff-confirmed link, for reviewing weak confirmations."""
-    ship_package(clients.sparkSession)
     c = clients.where(F.col("client_name").isNotNull() & F.col("ykiho").isNotNull())
     f = facilities.select("ykiho", "yadmNm")
     joined = c.join(f, on="ykiho")

@@ -23,28 +23,3 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
 
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors that do not have it installed.
-
-    Grouped-map steps run Python on the executors; when the package is not installed there,
-    ship it once per application as a zip (``addPyFile``), as ``--py-files`` would.
-    """
-    import os
-    import tempfile
-    import zipfile
-
-    sc = spark.sparkContext
-    if sc.getConf().get("spark.hosplink.shipped", None) == "1" or getattr(sc, "_hosplink_shipped", False):
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="hosplink-")
-    archive = os.path.join(out_dir, "hosplink.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(root, f)
-                    zf.write(full, os.path.join("hosplink", os.path.relpath(full, pkg_dir)))
-    sc.addPyFile(archive)
-    sc._hosplink_shipped = True

@@ -31,9 +31,6 @@ def spark():
         folder = tempfile.mkdtemp(prefix="run-")
         session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
-    from hosplink.session import ship_package
-
-    ship_package(session)
     yield session
 
 
