@@ -21,9 +21,16 @@ _DAY_MICROS = 86_400_000_000
 
 
 def unique_lines(sales: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``line_id``; copies of a line are identical, so any one is kept."""
+    """One row per ``line_id``: the export repeats a line only as an exact copy.
+
+    Because copies agree in every column, de-duplicating the needed columns (``line_id``
+    included) as whole rows gives one row per line. That is a hash aggregate with a map-side
+    partial step, where keeping the first row per ``line_id`` would sort every line.
+    """
     df = sales.select(*columns) if columns else sales
-    return df.dropDuplicates(["line_id"])
+    if "line_id" not in df.columns:
+        raise ValueError("line_id must be among the columns")
+    return df.distinct()
 
 
 def days_before(ts, as_of: str = AS_OF):
@@ -40,9 +47,9 @@ def rfm_metrics(
     Returns ``key, Recency, Frequency, Monetary``. Lines after the as-of time stay (negative
     recency); returns count with their negative amounts; no amount at all gives 0.
     """
-    lines = unique_lines(sales, [key, "line_id", "sales_date", "order_id", "amount"])
     if drop_null_key:
-        lines = lines.where(F.col(key).isNotNull())
+        sales = sales.where(F.col(key).isNotNull())
+    lines = unique_lines(sales, [key, "line_id", "sales_date", "order_id", "amount"])
     agg = lines.groupBy(key).agg(
         F.max("sales_date").alias("_last"),
         F.count("order_id").alias("Frequency"),
