@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Attributes the cleaned export widens into columns unless the caller names others.
@@ -17,24 +17,30 @@ DEFAULT_ATTRIBUTES = ("Manufacturer", "Expiry", "Storage", "Lot")
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
-def attribute_entries(cell: Column) -> Column:
-    """The cell's valid entries as ``array<struct<attr_name, attr_value>>``.
+def with_attribute_entries(df: DataFrame, cell: str = "attributes", out: str = "entries") -> DataFrame:
+    """Add the cell's valid entries as ``array<struct<attr_name, attr_value>>``.
 
     Empty for NULL, empty or invalid JSON (single quotes included), a non-array, or an array
     with any element that is not an object. An object counts only with both ``name`` and
     ``value``; names lose every ``*`` and surrounding white space; a later entry replaces an
-    earlier one of the same cleaned name.
+    earlier one of the same cleaned name. Each step sits behind a one-row generator so the
+    optimizer evaluates the parse and the cleaning once per row.
     """
-    text = F.trim(cell)
-    parsed = F.from_json(
-        cell, "array<map<string,string>>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+    c = F.col(cell)
+    parsed = df.select(
+        "*",
+        F.explode(
+            F.array(
+                F.struct(
+                    F.from_json(c, "array<map<string,string>>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}).alias("p"),
+                    F.trim(c).startswith("[").alias("is_array"),
+                )
+            )
+        ).alias("_pj"),
     )
-    valid = (
-        text.startswith("[")
-        & parsed.isNotNull()
-        & ~F.exists(parsed, lambda m: m.isNull())
-    )
-    arr = F.when(valid, parsed).otherwise(F.array().cast("array<map<string,string>>"))
+    p = F.col("_pj.p")
+    valid = F.coalesce(F.col("_pj.is_array") & p.isNotNull() & ~F.exists(p, lambda m: m.isNull()), F.lit(False))
+    arr = F.when(valid, p).otherwise(F.array().cast("array<map<string,string>>"))
     complete = F.filter(arr, lambda m: F.map_contains_key(m, "name") & F.map_contains_key(m, "value"))
     cleaned = F.transform(
         complete,
@@ -43,21 +49,26 @@ def attribute_entries(cell: Column) -> Column:
             m["value"].alias("attr_value"),
         ),
     )
-    named = F.filter(cleaned, lambda e: e["attr_name"].isNotNull())
+    named = parsed.select(
+        *[F.col(x) for x in df.columns],
+        F.explode(F.array(F.filter(cleaned, lambda e: e["attr_name"].isNotNull()))).alias("_named"),
+    )
+    n = F.col("_named")
     # Keep an entry only when no later entry has the same cleaned name.
-    return F.filter(
-        named,
+    last_wins = F.filter(
+        n,
         lambda e, i: ~F.exists(
-            F.slice(named, i + 2, F.greatest(F.size(named) - i - 1, F.lit(0))),
+            F.slice(n, i + 2, F.greatest(F.size(n) - i - 1, F.lit(0))),
             lambda later: later["attr_name"] == e["attr_name"],
         ),
     )
+    return named.select(*[F.col(x) for x in df.columns], last_wins.alias(out))
 
 
 def inventory_attributes(inventory: DataFrame, cell: str = "attributes") -> DataFrame:
     """One row per item and cleaned attribute name with its value (NULL for a JSON null)."""
-    return inventory.select(
-        "item_id", F.explode(attribute_entries(F.col(cell))).alias("e")
+    return with_attribute_entries(inventory.select("item_id", cell), cell).select(
+        "item_id", F.explode("entries").alias("e")
     ).select("item_id", "e.attr_name", "e.attr_value")
 
 
@@ -84,10 +95,12 @@ def clean_inventory(
     A name that clashes with an existing column gets an ``attr_`` prefix. Rows with malformed
     or empty cells stay, with NULL attribute columns.
     """
-    entries = attribute_entries(F.col(cell))
-    as_map = F.map_from_entries(entries)
     base = [c for c in inventory.columns if c != cell]
-    out = inventory.select(
+    with_entries = with_attribute_entries(inventory, cell, "_entries").withColumn(
+        "_attrs", F.map_from_entries(F.col("_entries"))
+    )
+    as_map = F.col("_attrs")
+    out = with_entries.select(
         *base,
         *[F.try_element_at(as_map, F.lit(k)).alias(f"attr_{k}" if k in base else k) for k in keys],
     )

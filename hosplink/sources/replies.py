@@ -45,40 +45,45 @@ def with_reply_checks(df: DataFrame, body: str = "body", status: str | None = "s
     (array of tag maps, NULL when absent), ``n_items`` and ``reason`` — the first failed check
     among no_reply, http_error, unparsable, bad_root and api_error, or NULL for a good reply.
     With ``status=None`` the HTTP status is ignored and only the body is judged.
+
+    The body is parsed once per row: the parse and the two pattern tests sit behind a one-row
+    generator, which the optimizer does not inline into the checks that read them.
     """
-    env = parse_envelope(F.col(body))
-    parsed = df.withColumn("_env", env)
     b = F.col(body)
-    well_formed = (
-        b.isNotNull()
-        & F.col("_env").isNotNull()
-        & F.col("_env._corrupt_record").isNull()
-        & b.rlike(_CLOSED_PATTERN)
+    once = F.struct(
+        parse_envelope(b).alias("env"),
+        b.rlike(_CLOSED_PATTERN).alias("closed"),
+        F.regexp_extract(b, _ROOT_PATTERN, 1).alias("root"),
     )
-    root = F.regexp_extract(b, _ROOT_PATTERN, 1)
-    result_code = F.trim(F.col("_env.header.resultCode"))
-    items = F.col("_env.body.items.item")
+    parsed = df.select("*", F.explode(F.array(once)).alias("_p"))
+    env = F.col("_p.env")
+    well_formed = b.isNotNull() & env.isNotNull() & env["_corrupt_record"].isNull() & F.col("_p.closed")
+    root = F.col("_p.root")
+    result_code = F.trim(env["header"]["resultCode"])
+    items = env["body"]["items"]["item"]
     if status is None:
         no_reply = b.isNull()
         http_error = F.lit(False)
     else:
         no_reply = F.col(status).isNull() | b.isNull()
         http_error = F.col(status) != 200
+    wf = F.coalesce(well_formed, F.lit(False))
     reason = (
         F.when(no_reply, "no_reply")
         .when(http_error, "http_error")
-        .when(~well_formed, "unparsable")
+        .when(~wf, "unparsable")
         .when(root != "response", "bad_root")
         .when(result_code.isNull() | (result_code != "00"), "api_error")
     )
-    return (
-        parsed.withColumn("well_formed", F.coalesce(well_formed, F.lit(False)))
-        .withColumn("root", F.when(F.col("well_formed"), root))
-        .withColumn("result_code", F.when(F.col("well_formed"), result_code))
-        .withColumn("items", F.when(F.col("well_formed") & (root == "response"), items))
-        .withColumn("n_items", F.coalesce(F.size(F.col("items")), F.lit(0)))
-        .withColumn("reason", reason)
-        .drop("_env")
+    checked_items = F.when(wf & (root == "response"), items)
+    return parsed.select(
+        *[F.col(c) for c in df.columns],
+        wf.alias("well_formed"),
+        F.when(wf, root).alias("root"),
+        F.when(wf, result_code).alias("result_code"),
+        checked_items.alias("items"),
+        F.coalesce(F.size(checked_items), F.lit(0)).alias("n_items"),
+        reason.alias("reason"),
     )
 
 
