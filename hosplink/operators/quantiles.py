@@ -6,12 +6,12 @@ stop scaling with the data. Instead:
 
 1. collapse the values to a histogram ``(key, value, count)`` — hot values become one row;
 2. range-partition the histogram by ``(key, value)`` so each partition holds a contiguous value
-   range, and count rows per partition (a few rows per partition);
+   range, and count rows per partition (a few rows per partition and key);
 3. from those counts find the partition holding each target rank, and rank values inside just
    those partitions.
 
-Only the partition counts and the selected values are small; nothing passes through the driver
-except, for scoring, the handful of cut points.
+Only the partition counts and the selected values reach the driver; both are bounded by the
+number of partitions and targets, not by the data.
 """
 
 from __future__ import annotations
@@ -22,16 +22,15 @@ from fractions import Fraction
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 
-def _rank_positions(n: Column, p: Fraction) -> tuple[Column, Column, Column]:
+def _positions(n: int, p: Fraction) -> tuple[int, int, float]:
     """Lower rank, upper rank and fraction of position p * (n - 1), computed exactly."""
-    num, den = p.numerator, p.denominator
-    scaled = (n - F.lit(1)) * F.lit(num)
-    lo = F.floor(scaled / F.lit(den)).cast("bigint")
-    frac = (F.pmod(scaled, F.lit(den)).cast("double")) / F.lit(float(den))
-    hi = F.least(lo + F.lit(1), n - F.lit(1))
-    return lo, hi, frac
+    scaled = (n - 1) * p.numerator
+    lo = scaled // p.denominator
+    frac = (scaled % p.denominator) / p.denominator
+    return lo, min(lo + 1, n - 1), frac
 
 
 def order_statistics(
@@ -47,67 +46,75 @@ def order_statistics(
     probability: ``quantile = lo_value + frac * (hi_value - lo_value)`` as a double, where
     ``lo_value`` and ``hi_value`` are the values at ranks ``floor(p (n-1))`` and the next one, in
     the value's own type. NULL values are ignored.
+
+    Only per-partition counts (a few rows per partition and key) and the picked values (two
+    per key and probability) reach the driver.
     """
     spark = df.sparkSession
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key_type = df.schema[key].dataType
+    value_type = df.schema[value].dataType
     hist = (
         df.where(F.col(value).isNotNull())
         .groupBy(key, value)
         .agg(F.count(F.lit(1)).alias("_cnt"))
         .repartitionByRange(nparts, F.col(key), F.col(value))
         .withColumn("_pid", F.spark_partition_id())
-        # Partition ids must stay fixed for the rest of the plan.
+        # Partition ids must stay fixed between the count pass and the pick pass.
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    blocks = hist.groupBy(key, "_pid").agg(
-        F.sum("_cnt").alias("_bcnt"), F.min(value).alias("_bmin")
-    )
-    by_key = Window.partitionBy(key)
-    blocks = blocks.withColumn(
-        "_bstart",
-        F.coalesce(
-            F.sum("_bcnt").over(by_key.orderBy("_bmin").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).withColumn("_n", F.sum("_bcnt").over(by_key))
-
-    targets = []
-    for i, p in enumerate(probabilities):
-        lo, hi, frac = _rank_positions(F.col("_n"), Fraction(p))
-        targets.append(F.struct(F.lit(i).alias("p_index"), lo.alias("lo"), hi.alias("hi"), frac.alias("frac")))
-    keys_n = blocks.select(key, "_n").distinct()
-    wanted = keys_n.select(key, "_n", F.explode(F.array(*targets)).alias("t")).select(
-        key, F.col("_n").alias("n"), "t.p_index", "t.lo", "t.hi", "t.frac"
+    blocks = hist.groupBy(key, "_pid").agg(F.sum("_cnt").alias("_bcnt"), F.min(value).alias("_bmin")).collect()
+    per_key: dict = {}
+    for b in blocks:
+        per_key.setdefault(b[key], []).append((b["_bmin"], b["_pid"], b["_bcnt"]))
+    wanted = []  # (key, p_index, n, lo, hi, frac)
+    located = {}  # (key, rank) -> (pid, rank within the partition)
+    for k, bl in per_key.items():
+        bl.sort(key=lambda x: x[0])
+        n = sum(c for _, _, c in bl)
+        starts, acc = [], 0
+        for _, pid, c in bl:
+            starts.append((acc, pid, c))
+            acc += c
+        for i, p in enumerate(probabilities):
+            lo, hi, frac = _positions(n, Fraction(p))
+            wanted.append((k, i, n, lo, hi, frac))
+            for rank in (lo, hi):
+                for start, pid, c in starts:
+                    if start <= rank < start + c:
+                        located[(k, rank)] = (pid, rank - start)
+                        break
+    targets = spark.createDataFrame(
+        [(k, pid, r, local) for (k, r), (pid, local) in located.items()],
+        StructType([
+            StructField(key, key_type), StructField("_pid", IntegerType()),
+            StructField("_rank", LongType()), StructField("_local", LongType()),
+        ]),
     )
-    ranks = wanted.select(key, F.explode(F.array("lo", "hi")).alias("_rank")).distinct()
-    located = ranks.join(blocks, on=key).where(
-        (F.col("_rank") >= F.col("_bstart")) & (F.col("_rank") < F.col("_bstart") + F.col("_bcnt"))
-    ).select(key, "_rank", "_pid", "_bstart")
-    # At most (number of keys) x 2 x (number of probabilities) partitions are needed.
-    needed = located.select(key, "_pid").distinct()
     in_block = Window.partitionBy(key, "_pid").orderBy(value)
-    rows = (
-        hist.join(F.broadcast(needed), on=[key, "_pid"])
-        .withColumn(
-            "_cstart",
-            F.coalesce(F.sum("_cnt").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        )
-    )
+    needed = targets.select(key, "_pid").distinct()
+    rows = hist.join(F.broadcast(needed), on=[key, "_pid"]).withColumn(
+        "_cstart", F.sum("_cnt").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    ).withColumn("_cstart", F.coalesce(F.col("_cstart"), F.lit(0)))
     picked = (
-        located.join(rows, on=[key, "_pid"])
-        .where(
-            (F.col("_rank") >= F.col("_bstart") + F.col("_cstart"))
-            & (F.col("_rank") < F.col("_bstart") + F.col("_cstart") + F.col("_cnt"))
-        )
-        .select(key, "_rank", F.col(value).alias("_v"))
-    )
-    lo_v = picked.withColumnsRenamed({"_rank": "lo", "_v": "lo_value"})
-    hi_v = picked.withColumnsRenamed({"_rank": "hi", "_v": "hi_value"})
-    out = wanted.join(lo_v, on=[key, "lo"]).join(hi_v, on=[key, "hi"])
-    quantile = F.col("lo_value").cast("double") + F.col("frac") * (
-        F.col("hi_value").cast("double") - F.col("lo_value").cast("double")
+        F.broadcast(targets).join(rows, on=[key, "_pid"])
+        .where((F.col("_local") >= F.col("_cstart")) & (F.col("_local") < F.col("_cstart") + F.col("_cnt")))
+        .select(key, "_rank", value)
+        .collect()
     )
-    return out.select(key, "p_index", "n", "lo_value", "hi_value", "frac", quantile.alias("quantile"))
+    hist.unpersist()
+    values = {(r[key], r["_rank"]): r[value] for r in picked}
+    out = []
+    for k, i, n, lo, hi, frac in wanted:
+        lo_v, hi_v = values[(k, lo)], values[(k, hi)]
+        q = float(lo_v) + frac * (float(hi_v) - float(lo_v))
+        out.append((k, i, n, lo_v, hi_v, frac, q))
+    schema = StructType([
+        StructField(key, key_type), StructField("p_index", IntegerType()), StructField("n", LongType()),
+        StructField("lo_value", value_type), StructField("hi_value", value_type),
+        StructField("frac", DoubleType()), StructField("quantile", DoubleType()),
+    ])
+    return spark.createDataFrame(out, schema)
 
 
 QUINTILES = tuple(Fraction(k, 5) for k in range(6))

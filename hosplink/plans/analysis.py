@@ -7,6 +7,7 @@ aggregate over it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, FractionalType, IntegralType, StringType
@@ -112,7 +113,12 @@ def vip_top_grade_chi_square(profile: DataFrame) -> DataFrame:
 
 
 def grade_drivers(profile: DataFrame, tests=GRADE_DRIVER_TESTS) -> DataFrame:
-    """One result row per test over the analysis table, after checking column roles."""
+    """One result row per test over the analysis table, after checking column roles.
+
+    The analysis table (one row per graded facility) is kept in memory while the six small
+    aggregates read it, so the sources behind it are scanned once.
+    """
+    profile = profile.persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     for test_id, (test, a, b) in enumerate(tests, start=1):
         if test == "chi_square":
@@ -261,9 +267,13 @@ def new_client_sales_forecast(traits: DataFrame, profile: DataFrame, min_peers:
     mean ``Monetary``, with their count and their most common segment. Peer statistics are
     grouped aggregates joined back on the group keys (NULL keys match NULL keys).
     """
-    graded = profile.select("ykiho", "Monetary", "Segment").join(
-        traits.drop("yadmNm", "sgguCdNm"), on="ykiho", how="left"
-    ).withColumn("_all", F.lit(""))
+    graded = (
+        profile.select("ykiho", "Monetary", "Segment")
+        .join(traits.drop("yadmNm", "sgguCdNm"), on="ykiho", how="left")
+        .withColumn("_all", F.lit(""))
+        # Four peer levels read the graded facilities; keep them rather than rebuild them.
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     prospects = traits.join(profile.select("ykiho"), on="ykiho", how="left_anti").withColumn("_all", F.lit(""))
     result = prospects.select("ykiho", "yadmNm", "clCdNm", "doctor_band", "equipment_band", "_all")
     for name, keys in PEER_LEVELS:

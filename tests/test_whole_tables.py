@@ -186,3 +186,64 @@ def test_duplicate_groups_and_shared_matches(spark):
         for y, v in shared.items() if len(v) >= 2
     }
     assert {r.ykiho: tuple(r)[1:] for r in jobs.shared_match_groups(spark, d).collect()} == expected
+
+
+@pytest.mark.parametrize("name", ["sf0.1", "odd"])
+def test_device_jobs(spark, name):
+    d = data_dir(name)
+    equipment = read_table(spark, d, "equipment_catalog").collect()
+    replies = [r.asDict() for r in read_table(spark, d, "device_responses").collect()]
+    used = ref.latest(replies, lambda r: r["barcode"])
+    counts = Counter(r["barcode"] for r in replies)
+    outcome, first = {}, {}
+    for bc in {e.udi_barcode for e in equipment if e.udi_barcode is not None}:
+        r = used.get(bc)
+        if r is None or r["body"] is None:
+            outcome[bc] = "failed"
+            continue
+        ok, root, _, items = ref.parse(r["body"])
+        if ok and root == "response":
+            outcome[bc] = "found" if items else "empty"
+            if items:
+                first[bc] = dict(items[0])
+        else:
+            outcome[bc] = "unparsable"
+    got = {r.outcome: r.barcodes for r in jobs.lookup_outcomes(spark, d).collect()}
+    assert got == {o: sum(1 for v in outcome.values() if v == o) for o in ["found", "empty", "unparsable", "failed"]}
+    misses = {r.barcode: (r.outcome, r.replies) for r in jobs.device_misses(spark, d).collect()}
+    assert misses == {b: (o, counts[b]) for b, o in outcome.items() if o != "found"}
+    catalog = {r.barcode: tuple(r)[1:] for r in jobs.device_catalog(spark, d).collect()}
+    assert catalog == {b: (it.get("mnfcoNm"), it.get("prductNm"), it.get("mdlNm"), it.get("strgMthd")) for b, it in first.items()}
+    by_class = {}
+    for b, it in first.items():
+        if it.get("prductNm") is not None:
+            by_class[it["prductNm"]] = min(by_class.get(it["prductNm"], b), b)
+    expected = Counter()
+    for e in equipment:
+        if e.udi_barcode in catalog:
+            link = (e.udi_barcode, "code")
+        elif e.equip_class is not None and e.equip_class in by_class:
+            link = (by_class[e.equip_class], "class")
+        else:
+            link = (None, None)
+        expected[(e.equip_sku, e.model_name, e.udi_barcode, e.equip_class, *link)] += 1
+    assert Counter(tuple(r) for r in jobs.link_with_fallback(spark, d).collect()) == expected
+
+
+def test_exact_token_matches(spark):
+    d = data_dir("sf0.1")
+    reg = [r for r in jobs.registry_extract(spark, d).collect() if r.yadmNm is not None]
+
+    def norm(s):
+        return " ".join(sorted(t for t in re.split(r"\s+", s) if t))
+
+    by_norm = defaultdict(list)
+    for r in reg:
+        by_norm[norm(r.yadmNm)].append(r)
+    expected = Counter()
+    for c in read_table(spark, d, "client_list").collect():
+        if c.client_name is None:
+            continue
+        for r in by_norm.get(norm(c.client_name), []):
+            expected[(c.client_code, r.region_code, r.page_no, r.item_no, r.ykiho, r.yadmNm)] += 1
+    assert Counter(tuple(r) for r in jobs.exact_token_matches(spark, d).collect()) == expected
