@@ -80,3 +80,21 @@ def current_detail_records(spark: SparkSession, log_dir: str) -> DataFrame:
     return records.join(latest, on=["ykiho", "topic", "fetched_at", "response_id"]).select(
         "topic", "ykiho", "item_no", "tag", "value"
     )
+
+
+def compact_detail_log(spark: SparkSession, log_dir: str, out_dir: str) -> None:
+    """Write a compacted log holding only each (ykiho, topic)'s latest reply to ``out_dir``.
+
+    The compacted log reads the same as the full one; point the ingest's readers (and a new
+    ingest with a fresh checkpoint over newer landings) at it to bound read cost.
+    """
+    log = spark.read.schema(_LOG_SCHEMA).parquet(log_dir)
+    latest = (
+        log.where(F.col("item_no").isNull())
+        .groupBy("ykiho", "topic")
+        .agg(F.max(F.struct("fetched_at", "response_id")).alias("_s"))
+        .select("ykiho", "topic", F.col("_s.fetched_at").alias("fetched_at"), F.col("_s.response_id").alias("response_id"))
+    )
+    log.join(latest, on=["ykiho", "topic", "fetched_at", "response_id"]).select(
+        "topic", "ykiho", "fetched_at", "response_id", "item_no", "tag", "value"
+    ).write.mode("overwrite").parquet(out_dir)
