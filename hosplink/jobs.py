@@ -318,3 +318,11 @@ def new_client_sales_forecast(spark, data_dir):
         marts.department_items(detail),
     )
     return analysis.new_client_sales_forecast(traits, facility_profile(spark, data_dir))
+
+
+def monthly_category_sales(spark, data_dir):
+    return marts.monthly_category_sales(_t(spark, data_dir, "sales_transactions"), _t(spark, data_dir, "sku_equipment_map"))
+
+
+def segment_transitions(spark, data_dir):
+    return rfm.segment_transitions(_t(spark, data_dir, "sales_transactions"))

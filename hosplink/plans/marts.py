@@ -236,3 +236,31 @@ EQUIPMENT_MASTER_SQL = _EQUIPMENT_MASTER_SQL.format(
 EQUIPMENT_MASTER_INTENDED_SQL = _EQUIPMENT_MASTER_SQL.format(
     keep="coalesce(NOT (model_name = 'Legacy_Model_A' AND category = 'Urinalysis'), TRUE)"
 )
+
+
+def monthly_category_sales(sales: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per month and equipment category: sales amount, lines and facilities of the consumables
+    that serve that category.
+
+    A SKU serving several categories counts in each of them; lines without a mapped SKU fall
+    under a NULL category, so the months add up to all sales. Lines are counted once.
+    """
+    lines = unique_lines(sales, ["line_id", "sku", "sales_date", "amount", "ykiho"])
+    categories = mapping.where(F.col("equip_category").isNotNull()).select("sku", "equip_category").distinct()
+    joined = lines.join(categories, on="sku", how="left")
+    return joined.groupBy(F.date_trunc("month", F.col("sales_date")).cast("date").alias("month"), "equip_category").agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"),
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_distinct("ykiho").cast("bigint").alias("facilities"),
+    )
+
+MONTHLY_CATEGORY_SALES_SQL = """
+WITH lines AS (SELECT DISTINCT line_id, sku, sales_date, amount, ykiho FROM sales_transactions),
+cats AS (SELECT DISTINCT sku, equip_category FROM sku_equipment_map WHERE equip_category IS NOT NULL)
+SELECT CAST(date_trunc('month', l.sales_date) AS DATE) AS month, c.equip_category,
+       CAST(coalesce(sum(l.amount), 0) AS DECIMAL(28,2)) AS amount,
+       CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT l.ykiho) AS BIGINT) AS facilities
+FROM lines l LEFT JOIN cats c ON l.sku = c.sku
+GROUP BY 1, 2
+"""

@@ -183,3 +183,18 @@ FROM v GROUP BY metric
 )
 
 SALES_LINE_DEDUP_SQL = "SELECT DISTINCT * FROM sales_transactions"
+
+
+def segment_transitions(sales: DataFrame, earlier: str = "2024-12-31 00:00:00", later: str = AS_OF) -> DataFrame:
+    """How facilities moved between segments from one as-of time to a later one.
+
+    Each grading uses only lines dated before its as-of time. A facility graded only at the
+    later time shows a NULL earlier segment (a new customer). One row per (from, to) pair with
+    the number of facilities.
+    """
+    before = sales.where(F.col("sales_date") < F.lit(earlier).cast("timestamp_ntz"))
+    upto = sales.where(F.col("sales_date") < F.lit(later).cast("timestamp_ntz"))
+    a = rfm_segments(before, as_of=earlier).select("ykiho", F.col("Segment").alias("from_segment"))
+    b = rfm_segments(upto, as_of=later).select("ykiho", F.col("Segment").alias("to_segment"))
+    moves = b.join(a, on="ykiho", how="left")
+    return moves.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).cast("bigint").alias("facilities"))

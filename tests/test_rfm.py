@@ -100,3 +100,14 @@ def test_approx_edges_stay_within_rank_error(spark):
         for p, q in zip([0, 0.2, 0.4, 0.6, 0.8, 1.0], qs):
             positions = [i for i, v in enumerate(values) if v == q]
             assert positions and min(abs(i - p * (n - 1)) for i in positions) <= 0.01 * n + 1e-9
+
+
+def test_segment_transitions_cover_every_later_facility(spark):
+    from hosplink import jobs
+
+    d = data_dir("sf0.01")
+    sales = jobs._sales(spark, d)
+    later = rfm.rfm_segments(sales.where(F.col("sales_date") < F.lit(rfm.AS_OF).cast("timestamp_ntz")))
+    moves = jobs.segment_transitions(spark, d).collect()
+    assert sum(m.facilities for m in moves) == later.count()
+    assert {m.to_segment for m in moves} <= set(r.Segment for r in later.collect())

@@ -23,6 +23,7 @@ REFERENCES = {
     "sales_mart": marts.SALES_MART_SQL,
     "equipment_master": marts.EQUIPMENT_MASTER_SQL,
     "equipment_master_intended": marts.EQUIPMENT_MASTER_INTENDED_SQL,
+    "monthly_category_sales": marts.MONTHLY_CATEGORY_SALES_SQL,
 }
 
 
