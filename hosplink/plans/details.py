@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.files import rename_columns
 from ..sources.replies import explode_items, item_field, latest_reply, with_reply_checks
 
 TOPICS = ("dgsbjt_info", "equip_info", "nursing_info", "facility_info", "sdr_info")
@@ -84,8 +85,7 @@ def topic_table(records: DataFrame, topic: str, tags: list[str]) -> DataFrame:
     wide = rows.groupBy("ykiho", "item_no").agg(
         *[F.max(F.when(F.col("tag") == t, F.col("value"))).alias(t) for t in tags]
     )
-    names = {c: RENAME.get(c, c) for c in ["ykiho", *tags]}
-    return wide.select(*[F.col(c).alias(names[c]) for c in ["ykiho", *tags]])
+    return rename_columns(wide.select("ykiho", *tags), RENAME)
 
 
 def detail_table_summary(records: DataFrame) -> DataFrame:

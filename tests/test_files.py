@@ -39,3 +39,30 @@ def test_dataset_summary_reports_unreadable_table(spark, scratch):
     got = {r.table_name: (r.rows, r.columns) for r in tables.dataset_summary(spark, folder).collect()}
     assert got[tables.DATASET_TABLES[-1]] == (None, None)
     assert got["client_list"][1] == 6 and got["client_list"][0] > 0
+
+
+def test_discover_tables_by_prefix(spark, scratch):
+    folder = os.path.join(scratch, "landed")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "hospital_detail_equip_info.csv"), "w", encoding="utf-8") as fh:
+        fh.write("ykiho,oftCnt\nA,007\nB,NA\n")
+    with open(os.path.join(folder, "hospital_detail_sdr_info.csv"), "w", encoding="utf-8") as fh:
+        fh.write("ykiho,mdeptSdrCnt\nA,1\n")
+    with open(os.path.join(folder, "other.csv"), "w", encoding="utf-8") as fh:
+        fh.write("x\n1\n")
+    found = files.discover_tables(spark, folder, "hospital_detail_")
+    assert sorted(found) == ["equip_info", "sdr_info"]
+    assert sorted(map(tuple, found["equip_info"].collect())) == [("A", "007"), ("B", "NA")]
+
+
+def test_records_written_by_topic_and_helpers(spark, scratch):
+    records = jobs.detail_records(spark, data_dir("sf0.001"))
+    out = os.path.join(scratch, "records")
+    details.write_records_by_topic(records, out)
+    topics = {p.split("=", 1)[1] for p in os.listdir(out) if p.startswith("topic=")}
+    assert topics == {r.topic for r in records.select("topic").distinct().collect()}
+    a = spark.createDataFrame([(1, "x")], "k int, a string")
+    b = spark.createDataFrame([(2, 3)], "k int, b int")
+    stacked = files.append_batches([a, b, a])
+    assert stacked.columns == ["k", "a", "b"] and stacked.count() == 3
+    assert files.rename_columns(a, {"a": "name", "zz": "q"}).columns == ["k", "name"]
