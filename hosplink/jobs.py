@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .plans import analysis, details, devices, inventory, linkage, marts, registry, rfm
 from .sources import tables
 from .sources.replies import with_reply_checks
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 
@@ -243,13 +244,21 @@ def blended_grade(spark, data_dir):
 
 # --- analysis ---------------------------------------------------------------------------------
 
+def _detail_parts(spark, data_dir):
+    """Dialysis flags and department items from one parse of the detail replies."""
+    items = details.good_items(_detail(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    flags = marts.dialysis_flags(details.items_of_topic(items, "equip_info", marts.EQUIPMENT_TAGS))
+    departments = details.items_of_topic(items, "dgsbjt_info", marts.DEPARTMENT_TAGS)
+    return flags, departments
+
+
 def facility_profile(spark, data_dir):
-    detail = _detail(spark, data_dir)
+    flags, departments = _detail_parts(spark, data_dir)
     return analysis.facility_profile(
         rfm_segments(spark, data_dir),
         registry_upsert(spark, data_dir),
-        marts.dialysis_flags(marts.equipment_items(detail)),
-        marts.department_items(detail),
+        flags,
+        departments,
         _t(spark, data_dir, "client_list"),
     )
 
@@ -311,12 +320,8 @@ def grade_drivers(spark, data_dir):
 
 
 def new_client_sales_forecast(spark, data_dir):
-    detail = _detail(spark, data_dir)
-    traits = analysis.facility_traits(
-        registry_upsert(spark, data_dir),
-        marts.dialysis_flags(marts.equipment_items(detail)),
-        marts.department_items(detail),
-    )
+    flags, departments = _detail_parts(spark, data_dir)
+    traits = analysis.facility_traits(registry_upsert(spark, data_dir), flags, departments)
     return analysis.new_client_sales_forecast(traits, facility_profile(spark, data_dir))
 
 

@@ -34,6 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Clients per task and candidates per tile; both only shape the work, not the result.
 CLIENTS_PER_BUCKET = 2_000
+MIN_CLIENTS_PER_BUCKET = 32
 CANDIDATES_PER_TILE = 200_000
 
 
@@ -155,11 +156,17 @@ def top_matches(left: DataFrame, right: DataFrame, k: int = 1, block: bool = Fal
     if not block:
         left = left.withColumn("block", F.lit(""))
         right = right.withColumn("block", F.lit(""))
+    # Enough buckets to keep every core busy, and none larger than CLIENTS_PER_BUCKET.
+    spread = max(1, left.sparkSession.sparkContext.defaultParallelism)
     left_sizes = left.groupBy("block").agg(F.count(F.lit(1)).alias("_nl"))
     right_sizes = right.groupBy("block").agg(F.count(F.lit(1)).alias("_nr"))
     shape = left_sizes.join(right_sizes, on="block").select(
         "block",
-        F.greatest(F.lit(1), F.ceil(F.col("_nl") / F.lit(CLIENTS_PER_BUCKET))).cast("int").alias("_buckets"),
+        F.greatest(
+            F.lit(1),
+            F.ceil(F.col("_nl") / F.lit(CLIENTS_PER_BUCKET)),
+            F.least(F.lit(spread), F.ceil(F.col("_nl") / F.lit(MIN_CLIENTS_PER_BUCKET))),
+        ).cast("int").alias("_buckets"),
         F.greatest(F.lit(1), F.ceil(F.col("_nr") / F.lit(CANDIDATES_PER_TILE))).cast("int").alias("_tiles"),
     )
     # Left rows: one bucket by hash, copied to every tile of their block.

@@ -62,8 +62,14 @@ def detail_records(responses: DataFrame) -> DataFrame:
 
 def topic_items(responses: DataFrame, topic: str, tags: tuple[str, ...]) -> DataFrame:
     """Items of one topic with the named tags as text columns (NULL when absent)."""
-    items = good_items(responses, topic)
-    return items.select("ykiho", "item_no", *[item_field(t).alias(t) for t in tags if t != "ykiho"])
+    return items_of_topic(good_items(responses, topic), topic, tags)
+
+
+def items_of_topic(items: DataFrame, topic: str, tags: tuple[str, ...]) -> DataFrame:
+    """From the items of ``good_items``, one topic's items with the named tags as columns."""
+    return items.where(F.col("topic") == topic).select(
+        "ykiho", "item_no", *[item_field(t).alias(t) for t in tags if t != "ykiho"]
+    )
 
 
 def topic_tags(records: DataFrame) -> dict[str, list[str]]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import sys
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql.types import DoubleType
 from pyspark.sql import functions as F
@@ -54,9 +54,13 @@ def link_clients(clients: DataFrame, registry: DataFrame) -> DataFrame:
     the rest by the bounded similarity search; results fan back out to client rows by form.
     """
     reg = ordered_registry(registry)
-    first_by_norm = reg.groupBy("norm").agg(
-        F.min_by(F.struct("ykiho", "yadmNm", "reg_order"), F.col("reg_order")).alias("_r")
-    ).select("norm", "_r.ykiho", F.col("_r.yadmNm").alias("public_name"), "_r.reg_order")
+    # The registry side is read by the exact pass, the search and the final join: keep it.
+    first_by_norm = (
+        reg.groupBy("norm")
+        .agg(F.min_by(F.struct("ykiho", "yadmNm", "reg_order"), F.col("reg_order")).alias("_r"))
+        .select("norm", "_r.ykiho", F.col("_r.yadmNm").alias("public_name"), "_r.reg_order")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     c = named_clients(clients)
     left = c.select(F.col("norm").alias("left_id"), F.col("norm").alias("left_norm")).distinct()
     right = first_by_norm.select(
@@ -86,7 +90,7 @@ def fuzzy_candidates(clients: DataFrame, registry: DataFrame, k: int = CANDIDATE
     A client's district is the second token of its address; a registry row's is ``sgguCdNm``.
     The district blocks the search, and a crowded district is split over several tasks.
     """
-    reg = ordered_registry(registry).where(F.col("sgguCdNm").isNotNull())
+    reg = ordered_registry(registry).where(F.col("sgguCdNm").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     c = named_clients(clients).where(F.col("address").isNotNull()).withColumn("block", second_token("address"))
     c = c.select("client_code", "norm", "block")
     c = c.where(F.col("block").isNotNull())

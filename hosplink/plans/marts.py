@@ -5,12 +5,13 @@ Each mart aggregates before it joins, so the joins meet one row per key on the a
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import int_from_text, labelled_entry
 from ..operators.rollup import any_flag, distinct_list, labelled_list
-from .details import topic_items
+from .details import good_items, items_of_topic, topic_items
 from .rfm import unique_lines
 
 DIALYSIS_MACHINE = "인공신장기"
@@ -24,24 +25,32 @@ LEGACY_MODEL = "Legacy_Model_A"
 LEGACY_CATEGORY = "Urinalysis"
 
 
+# Tags each mart part reads from its topic's items.
+DEPARTMENT_TAGS = ("yadmNm", "dgsbjtCd", "dgsbjtCdNm", "ddt")
+EQUIPMENT_TAGS = ("oftCd", "oftCdNm", "oftCnt")
+NURSING_TAGS = ("typeCd", "gradeNm", "grade")
+SPECIALIST_TAGS = ("dgsbjtCdNm", "mdeptSdrCnt")
+FACILITY_TAGS = ("premBedCnt", "opRoomCnt")
+
+
 def department_items(responses: DataFrame) -> DataFrame:
-    return topic_items(responses, "dgsbjt_info", ("yadmNm", "dgsbjtCd", "dgsbjtCdNm", "ddt"))
+    return topic_items(responses, "dgsbjt_info", DEPARTMENT_TAGS)
 
 
 def equipment_items(responses: DataFrame) -> DataFrame:
-    return topic_items(responses, "equip_info", ("oftCd", "oftCdNm", "oftCnt"))
+    return topic_items(responses, "equip_info", EQUIPMENT_TAGS)
 
 
 def nursing_items(responses: DataFrame) -> DataFrame:
-    return topic_items(responses, "nursing_info", ("typeCd", "gradeNm", "grade"))
+    return topic_items(responses, "nursing_info", NURSING_TAGS)
 
 
 def specialist_items(responses: DataFrame) -> DataFrame:
-    return topic_items(responses, "sdr_info", ("dgsbjtCdNm", "mdeptSdrCnt"))
+    return topic_items(responses, "sdr_info", SPECIALIST_TAGS)
 
 
 def facility_items(responses: DataFrame) -> DataFrame:
-    return topic_items(responses, "facility_info", ("premBedCnt", "opRoomCnt"))
+    return topic_items(responses, "facility_info", FACILITY_TAGS)
 
 
 def department_doctor_lists(departments: DataFrame) -> DataFrame:
@@ -98,13 +107,15 @@ def facility_features(responses: DataFrame, clients: DataFrame) -> DataFrame:
     part is left-joined on ykiho, so a facility with k display names, m client rows and g
     facility items yields k * k * max(m, 1) * max(g, 1) rows.
     """
-    departments = department_items(responses)
+    # Every part reads the same replies: parse them once for all topics and keep the items.
+    items = good_items(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    departments = items_of_topic(items, "dgsbjt_info", DEPARTMENT_TAGS)
     base = departments.select("ykiho", F.col("yadmNm").alias("hospital_name")).distinct()
     doctors = department_doctor_lists(departments).select("ykiho", "doctors_by_subject")
-    equipment = equipment_rollup(equipment_items(responses))
-    nursing = nursing_grade_lists(nursing_items(responses))
-    specialists = specialist_counts(specialist_items(responses))
-    beds = facility_items(responses).select(
+    equipment = equipment_rollup(items_of_topic(items, "equip_info", EQUIPMENT_TAGS))
+    nursing = nursing_grade_lists(items_of_topic(items, "nursing_info", NURSING_TAGS))
+    specialists = specialist_counts(items_of_topic(items, "sdr_info", SPECIALIST_TAGS))
+    beds = items_of_topic(items, "facility_info", FACILITY_TAGS).select(
         "ykiho",
         int_from_text("premBedCnt").alias("vip_beds"),
         int_from_text("opRoomCnt").alias("operating_rooms"),
