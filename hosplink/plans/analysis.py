@@ -302,7 +302,7 @@ def new_client_sales_forecast(traits: DataFrame, profile: DataFrame, min_peers:
     )
 
 
-# Reference SQL (DuckDB dialect) for the regrade: client rows next to their RFM segment.
+# The regrade stated as SQL (DuckDB dialect): client rows next to their RFM segment.
 def client_regrade_sql(segments_sql: str) -> str:
     return (
         "WITH seg AS (" + segments_sql + """)

@@ -204,8 +204,8 @@ def equipment_master(equipment: DataFrame, mapping: DataFrame, exclude_legacy: b
     )
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) for the marts; tests
-# compare the jobs with it.
+# The marts stated as SQL (DuckDB dialect, tables as views under their names); tests
+# compare the jobs with these statements.
 SKU_MAPPING_DEDUP_SQL = "SELECT DISTINCT sku, equip_sku, equip_name, equip_category FROM sku_equipment_map"
 
 SKU_EQUIPMENT_LISTS_SQL = """

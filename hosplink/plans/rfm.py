@@ -118,8 +118,8 @@ def segment_counts(segments: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what the RFM
-# outputs are, independent of the Spark plan; tests compare the jobs with it.
+# The RFM outputs stated as SQL (DuckDB dialect, tables as views under their names),
+# independent of the Spark plan; tests compare the jobs with these statements.
 RFM_METRICS_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM sales_transactions)
 SELECT ykiho,

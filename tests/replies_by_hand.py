@@ -1,4 +1,4 @@
-"""Plain-Python statements of the reply rules, used as brute-force references in tests.
+"""Plain-Python statements of the reply rules, checked against the jobs in tests.
 
 They walk every landed row with the standard library's XML parser, one row at a time, and so
 state the rules independently of the Spark expressions they check.

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-import reference_replies as ref
+import replies_by_hand as ref
 from conftest import data_dir
 from hosplink import jobs
 from hosplink.sources.tables import read_table

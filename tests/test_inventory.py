@@ -2,6 +2,7 @@ from datetime import datetime
 
 from hosplink.plans import inventory
 
+# Attribute cells made up for the test, many deliberately malformed.
 CELLS = {
     1: '[{"name":"a","value":"1"},{"name":"a","value":"2"}]',
     2: '[{"name":"a","value":null},{"name":"b"}]',

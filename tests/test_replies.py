@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-import reference_replies as ref
+import replies_by_hand as ref
 from conftest import data_dir
 from hosplink import jobs
 from hosplink.plans import details, registry
@@ -23,6 +23,7 @@ T0 = datetime(2025, 5, 1)
 
 
 def test_reasons_of_bad_replies(spark):
+    # Replies made up for the test; several are deliberately broken or cut off.
     rows = [
         (1, 200, page("<a>1</a>")),
         (2, None, None),

@@ -22,7 +22,7 @@ def bins(spark, values):
     return [r[0] for r in df.select(quintile_bin(F.col("x"), cuts)).collect()]
 
 
-def reference_bin(values, x):
+def rank_rule_bin(values, x):
     n = len(values)
     if n == 1:
         return 1
@@ -51,7 +51,7 @@ def test_quintile_bins_match_rank_rule(spark, seed):
 
     rnd = random.Random(seed)
     values = [rnd.choice([rnd.randint(0, 5), rnd.randint(0, 1000)]) for _ in range(rnd.randint(1, 60))]
-    assert bins(spark, values) == [reference_bin(values, v) for v in values]
+    assert bins(spark, values) == [rank_rule_bin(values, v) for v in values]
 
 
 def test_single_value_falls_in_bin_one(spark):

@@ -1,4 +1,4 @@
-"""Jobs against reference SQL run by DuckDB over the same tables."""
+"""Jobs against SQL statements of their results, run by DuckDB over the same tables."""
 
 import decimal
 import os
@@ -10,7 +10,7 @@ from conftest import data_dir
 from hosplink import jobs
 from hosplink.plans import analysis, marts, rfm
 
-REFERENCES = {
+STATEMENTS = {
     "sales_line_dedup": rfm.SALES_LINE_DEDUP_SQL,
     "rfm_metrics": rfm.RFM_METRICS_SQL,
     "rfm_segments": rfm.RFM_SEGMENTS_SQL,
@@ -47,10 +47,10 @@ def db(request):
     return d, con
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCES))
-def test_job_matches_reference_sql(spark, db, name):
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_job_matches_sql_statement(spark, db, name):
     d, con = db
-    expected = con.execute(REFERENCES[name]).fetchall()
+    expected = con.execute(STATEMENTS[name]).fetchall()
     columns = [c[0] for c in con.description]
     df = getattr(jobs, name)(spark, d)
     assert df.columns == columns
