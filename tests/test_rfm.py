@@ -111,3 +111,20 @@ def test_segment_transitions_cover_every_later_facility(spark):
     moves = jobs.segment_transitions(spark, d).collect()
     assert sum(m.facilities for m in moves) == later.count()
     assert {m.to_segment for m in moves} <= set(r.Segment for r in later.collect())
+
+
+def test_quintile_bins_match_pandas_qcut(spark):
+    import random
+
+    import pandas as pd
+
+    rnd = random.Random(11)
+    cases = 0
+    while cases < 25:
+        values = [rnd.randint(-50, 50) for _ in range(rnd.randint(5, 80))]
+        try:
+            expected = (pd.qcut(pd.Series(values), 5, labels=False) + 1).tolist()
+        except ValueError:  # qcut refuses repeated edges; the rank rule covers those cases
+            continue
+        assert bins(spark, values) == expected
+        cases += 1
