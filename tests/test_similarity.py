@@ -120,3 +120,30 @@ def test_duplicate_groups_follow_links_transitively(spark):
     )
     got = {r.member: r.component for r in member_components(edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "g": "a", "d": "d", "e": "e", "f": "e"}
+
+
+def test_fuzzy_candidates_equal_brute_force(spark):
+    import re
+
+    d = data_dir("sf0.1")
+    reg = sorted(
+        (r for r in jobs.registry_extract(spark, d).collect() if r.yadmNm is not None and r.sgguCdNm is not None),
+        key=lambda r: (r.region_code, r.page_no, r.item_no),
+    )
+
+    def norm(s):
+        return " ".join(sorted(t for t in re.split(r"\s+", s) if t))
+
+    expected = set()
+    for c in read_table(spark, d, "client_list").collect():
+        if c.client_name is None or c.address is None:
+            continue
+        tokens = [t for t in re.split(r"\s+", c.address) if t]
+        if len(tokens) < 2:
+            continue
+        same = [(i, r) for i, r in enumerate(reg) if r.sgguCdNm == tokens[1]]
+        ranked = sorted(same, key=lambda x: (-token_sort_score(norm(c.client_name), norm(x[1].yadmNm)), x[0]))
+        for rank, (_, r) in enumerate(ranked[:5], start=1):
+            expected.add((c.client_code, rank, r.ykiho, r.yadmNm, round(token_sort_score(norm(c.client_name), norm(r.yadmNm)), 9)))
+    got = {(r.client_code, r.rank, r.ykiho, r.public_name, round(r.score, 9)) for r in jobs.fuzzy_candidates(spark, d).collect()}
+    assert got == expected
