@@ -66,3 +66,32 @@ def test_records_written_by_topic_and_helpers(spark, scratch):
     stacked = files.append_batches([a, b, a])
     assert stacked.columns == ["k", "a", "b"] and stacked.count() == 3
     assert files.rename_columns(a, {"a": "name", "zz": "q"}).columns == ["k", "name"]
+
+
+def test_publish_writes_job_files(spark, scratch, capsys):
+    from hosplink.publish import publish
+
+    d = data_dir("sf0.001")
+    out = os.path.join(scratch, "out")
+    publish(spark, "rfm_segments", d, out)
+    parts = glob.glob(os.path.join(out, "client_rfm_result", "part-*.csv"))
+    assert parts and all(open(p, "rb").read(3) == b"\xef\xbb\xbf" for p in parts)
+    publish(spark, "registry_upsert", d, out)
+    publish(spark, "registry_upsert", d, out)
+    first = sorted(map(tuple, spark.read.parquet(os.path.join(out, "facilities", "v=1")).collect()))
+    second = sorted(map(tuple, spark.read.parquet(os.path.join(out, "facilities", "v=2")).collect()))
+    assert first == second and first
+    publish(spark, "sales_line_dedup", d, out)
+    assert "repeated rows" in capsys.readouterr().out
+
+
+def test_registry_merge_is_order_and_split_independent(spark):
+    replies = tables.read_table(spark, data_dir("sf0.1"), "registry_responses")
+    from hosplink.plans import registry
+
+    whole = sorted(map(tuple, registry.facility_table(replies).collect()))
+    a, b = replies.randomSplit([0.5, 0.5], seed=3)
+    state = registry.merge_page_replies(None, b)
+    state = registry.merge_page_replies(state, a)
+    state = registry.merge_page_replies(state, b)
+    assert sorted(map(tuple, registry.facility_table(state).collect())) == whole
