@@ -111,19 +111,19 @@ def detail_table_summary(records: DataFrame) -> DataFrame:
     return names.join(counts, on="topic").select("table_name", "rows", "columns")
 
 
-def publish_detail_tables(records: DataFrame, out_dir: str) -> DataFrame:
+def publish_detail_tables(records: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
     """Write one Parquet table per topic with records, ``hospital_detail_<topic>``, as one
     data set under ``out_dir``; topics without records write nothing. Returns the summary."""
     for topic, tags in topic_tags(records).items():
-        topic_table(records, topic, tags).write.mode("overwrite").parquet(
+        topic_table(records, topic, tags).write.mode(mode).parquet(
             f"{out_dir.rstrip('/')}/hospital_detail_{topic}"
         )
     return detail_table_summary(records)
 
 
-def write_records_by_topic(records: DataFrame, out_dir: str) -> None:
+def write_records_by_topic(records: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
     """Write detail records partitioned by topic, so a topic's reader prunes the others."""
-    records.write.mode("overwrite").partitionBy("topic").parquet(out_dir)
+    records.write.mode(mode).partitionBy("topic").parquet(out_dir)
 
 
 def registry_facility_ids(listings: DataFrame) -> DataFrame:

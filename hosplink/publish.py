@@ -17,7 +17,7 @@ from .sources import files, tables
 
 
 def _parquet(df, path):
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 def publish(spark: SparkSession, job: str, data_dir: str, out_dir: str) -> None:

@@ -97,4 +97,4 @@ def compact_detail_log(spark: SparkSession, log_dir: str, out_dir: str) -> None:
     )
     log.join(latest, on=["ykiho", "topic", "fetched_at", "response_id"]).select(
         "topic", "ykiho", "fetched_at", "response_id", "item_no", "tag", "value"
-    ).write.mode("overwrite").parquet(out_dir)
+    ).write.parquet(out_dir)

@@ -5,7 +5,7 @@ line by ``line_id`` within a watermark on ``loaded_at`` (copies share every colu
 share ``loaded_at``; state for a line is released once the watermark passes), then keeps
 running per-facility aggregates in Spark's state store. Every micro-batch writes the facilities
 whose aggregates changed, stamped with the batch id, to its own folder; a replayed batch
-rewrites the same folder, so restarts neither lose nor double-count lines. The current table is
+finds its folder committed and writes nothing, so restarts neither lose nor double-count lines. The current table is
 the newest row per facility, from which recency is derived against the as-of time.
 """
 
@@ -39,6 +39,14 @@ def running_metrics(lines: DataFrame, watermark: str = "1 day") -> DataFrame:
     )
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` completed (its success marker exists)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path)
+
+
 def _upsert(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
@@ -47,7 +55,11 @@ def _upsert(table_dir: str):
             F.col("Frequency").cast("bigint"),
             F.coalesce(F.col("Monetary"), F.lit(0)).cast("decimal(28,2)").alias("Monetary"),
         )
-        rows.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+        target = f"{table_dir.rstrip('/')}/batch_id={batch_id}"
+        if _committed(batch.sparkSession, target):
+            return  # a replay of a batch already written: same rows, nothing to do
+        # A crashed attempt leaves only hidden temporary files, which readers skip.
+        rows.write.mode("append").parquet(target)
 
     return write
 
