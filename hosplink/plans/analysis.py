@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, FractionalType, IntegralType, StringType
 
-from ..functions.labels import grade_rank, segment_rank
+from ..functions.labels import OLD_GRADES, grade_rank, segment_rank
 from ..functions.text import int_from_text
 from ..operators import stats
 
@@ -197,7 +197,7 @@ def blended_grade(regrade: DataFrame, weight_new: float = 0.5) -> DataFrame:
         F.coalesce(new, old)
     )
     rank = F.ceil(mix - F.lit(0.5)).cast("int")
-    final = F.element_at(F.array(*[F.lit(g) for g in ("A", "B", "C", "D")]), rank)
+    final = F.try_element_at(F.array(*[F.lit(g) for g in OLD_GRADES]), rank)
     return regrade.select(
         "client_code", "client_name", "ykiho", "old_grade", "Segment", "RFM_Score",
         F.when(rank.isNotNull(), final).alias("final_grade"),

@@ -147,3 +147,45 @@ def test_fuzzy_candidates_equal_brute_force(spark):
             expected.add((c.client_code, rank, r.ykiho, r.yadmNm, round(token_sort_score(norm(c.client_name), norm(r.yadmNm)), 9)))
     got = {(r.client_code, r.rank, r.ykiho, r.public_name, round(r.score, 9)) for r in jobs.fuzzy_candidates(spark, d).collect()}
     assert got == expected
+
+
+def test_top_matches_exact_when_split_into_buckets_and_tiles(spark, monkeypatch):
+    """The scale path: a hot block split over many buckets and tiles gives the same answer."""
+    from hosplink.operators import similarity
+
+    monkeypatch.setattr(similarity, "CLIENTS_PER_BUCKET", 7)
+    monkeypatch.setattr(similarity, "MIN_CLIENTS_PER_BUCKET", 7)
+    monkeypatch.setattr(similarity, "CANDIDATES_PER_TILE", 9)
+    rnd = random.Random(3)
+    alphabet = "가나다 ab"
+    names = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 8))) for _ in range(30)]
+    left = [(f"L{i}", rnd.choice(names)) for i in range(50)]
+    right = [(f"R{i}", rnd.choice(names), 1000 - i) for i in range(45)]
+    ldf = spark.createDataFrame(left, "left_id string, left_norm string")
+    rdf = spark.createDataFrame(right, "right_id string, right_norm string, right_order bigint")
+    for k in (1, 5):
+        got = {}
+        for r in top_matches(ldf, rdf, k=k).collect():
+            got.setdefault(r.left_id, []).append((r.rank, r.right_id, round(r.score, 9)))
+        expected = brute_top(left, right, k)
+        assert {lid: [(rid, s) for _, rid, s in sorted(v)] for lid, v in got.items()} == {
+            lid: [(rid, round(s, 9)) for rid, s in v] for lid, v in expected.items()
+        }
+
+
+def test_sales_hot_facility_keeps_results_whole(spark):
+    from datetime import datetime
+    from decimal import Decimal
+
+    from hosplink.plans import rfm
+
+    # Sales lines made up for the test: one facility holds a third of all lines.
+    rows = []
+    for i in range(3000):
+        ykiho = "HOT" if i % 3 == 0 else f"F{i % 97}"
+        rows.append((i, i, 1, "c", ykiho, datetime(2025, 1, 1 + i % 28), "s", "p", 1, Decimal("1.00"), Decimal("2.00"), datetime(2025, 2, 1)))
+    rows += rows[:300]  # re-exported copies
+    sales = spark.createDataFrame(rows, "line_id bigint, order_id bigint, line_no int, client_code string, ykiho string, sales_date timestamp_ntz, sku string, product_name string, quantity bigint, unit_price decimal(18,2), amount decimal(18,2), loaded_at timestamp_ntz")
+    got = {r.ykiho: (r.Frequency, r.Monetary) for r in rfm.rfm_metrics(sales.repartition(16)).collect()}
+    assert got["HOT"] == (1000, Decimal("2000.00"))
+    assert sum(f for f, _ in got.values()) == 3000
