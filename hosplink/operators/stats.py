@@ -20,6 +20,11 @@ from .quantiles import order_statistics
 MAX_CATEGORIES = 10_000
 
 
+def drop_missing(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows with a value in every one of ``columns``."""
+    return df.na.drop(how="any", subset=columns)
+
+
 def contingency_table(df: DataFrame, a: str, b: str, observed: str = "observed") -> DataFrame:
     """Two-way counts over rows where both values are non-NULL; empty cells count 0.
 
@@ -27,7 +32,7 @@ def contingency_table(df: DataFrame, a: str, b: str, observed: str = "observed")
     aggregate; the grid is built from the two value sets, which are categories and therefore
     few, and a value set above ``MAX_CATEGORIES`` is refused rather than expanded.
     """
-    rows = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    rows = drop_missing(df, [a, b])
     counts = rows.groupBy(a, b).agg(F.count(F.lit(1)).alias(observed))
     sets = counts.agg(F.collect_set(a).alias("_as"), F.collect_set(b).alias("_bs"))
     guarded = sets.select(
@@ -98,7 +103,7 @@ def anova(df: DataFrame, group: str, value: str) -> DataFrame:
     from one grouped aggregate (``var_pop`` is computed with a stable update); the between and
     within sums of squares then come from the few group rows.
     """
-    rows = df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
+    rows = drop_missing(df, [group, value])
     groups = rows.groupBy(group).agg(
         F.count(F.lit(1)).alias("_ng"),
         F.avg(F.col(value).cast("double")).alias("_mg"),

@@ -113,3 +113,16 @@ def explode_items(df: DataFrame) -> DataFrame:
     return df.select(
         "*", F.posexplode(F.col("items")).alias("_pos", "item")
     ).withColumn("item_no", (F.col("_pos") + 1).cast("int")).drop("_pos")
+
+
+def xml_records(checked: DataFrame, fields: tuple[str, ...] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per item of the good replies of a checked frame (see ``with_reply_checks``).
+
+    With ``fields`` each named tag becomes a text column (``''`` for an empty tag, NULL for a
+    missing one); without, every child tag becomes a ``(tag, value)`` row. ``keep`` names
+    request columns (the id, topic, page) carried onto every row, with ``item_no`` from 1.
+    """
+    items = explode_items(checked.where(F.col("reason").isNull()))
+    if fields is not None:
+        return items.select(*keep, "item_no", *[item_field(f).alias(f) for f in fields])
+    return items.select(*keep, "item_no", F.explode(F.col("item")).alias("tag", "value"))

@@ -130,3 +130,14 @@ def test_facility_table_takes_latest_listing(spark):
     assert got == [("a", "new", 2)]
     again = registry.facility_table(registry.merge_page_replies(df, df))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, registry.facility_table(df).collect()))
+
+
+def test_generic_item_records(spark):
+    rows = [(1, 200, page("<a>1</a><b/>", "<b>x</b>")), (2, 500, page("<a>9</a>"))]
+    df = spark.createDataFrame(rows, "response_id bigint, status int, body string")
+    from hosplink.sources.replies import xml_records
+
+    fixed = sorted(tuple(r) for r in xml_records(with_reply_checks(df), ("a", "b"), ("response_id",)).collect())
+    assert fixed == [(1, 1, "1", ""), (1, 2, None, "x")]
+    tags = sorted(tuple(r) for r in xml_records(with_reply_checks(df), None, ("response_id",)).collect())
+    assert tags == [(1, 1, "a", "1"), (1, 1, "b", ""), (1, 2, "b", "x")]
