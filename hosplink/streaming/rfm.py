@@ -1,8 +1,10 @@
 """RFM metrics kept current while sales lines land.
 
-Sales lines land as Parquet files in ``loaded_at`` order. The streaming query drops copies of a
-line by ``line_id`` within a watermark on ``loaded_at`` (copies share every column, so they
-share ``loaded_at``; state for a line is released once the watermark passes), then keeps
+Sales lines land as Parquet files in ``loaded_at`` order, give or take the watermark delay (7 days
+by default). The streaming query drops copies of a line by ``line_id`` within a watermark on
+``loaded_at`` (copies share every column, so they share ``loaded_at``; state for a line is
+released once the watermark passes it, and a copy landing after that is still recognised as
+older than the watermark and skipped), then keeps
 running per-facility aggregates in Spark's state store. Every micro-batch writes the facilities
 whose aggregates changed, stamped with the batch id, to its own folder; a replayed batch
 finds its folder committed and writes nothing, so restarts neither lose nor double-count lines. The current table is
@@ -23,7 +25,7 @@ _TABLE_SCHEMA = (
 )
 
 
-def running_metrics(lines: DataFrame, watermark: str = "1 day") -> DataFrame:
+def running_metrics(lines: DataFrame, watermark: str = "7 days") -> DataFrame:
     """Per-facility running aggregates of a stream of sales lines, each line counted once."""
     # Watermarks need a zoned timestamp; the shift by the session zone keeps the order.
     unique = (
@@ -71,7 +73,7 @@ def start_rfm_ingest(
     checkpoint_dir: str,
     available_now: bool = True,
     files_per_batch: int | None = 1,
-    watermark: str = "1 day",
+    watermark: str = "7 days",
 ) -> StreamingQuery:
     """Start keeping the metrics table at ``table_dir`` current from ``landing_dir``."""
     reader = spark.readStream.schema(schema_of("sales_transactions"))
