@@ -84,20 +84,38 @@ class _Candidates:
         return out
 
 
+def _by_bound(bound: np.ndarray, order: np.ndarray, first: int = 64):
+    """Yield candidate rows by descending bound (ties by order), best chunk first.
+
+    Each chunk is picked with ``argpartition`` and only the chunk is sorted, so a search that
+    settles early costs time linear in the number of candidates instead of a full sort.
+    """
+    remaining = np.arange(bound.size)
+    size = first
+    while remaining.size:
+        if remaining.size > size:
+            part = np.argpartition(-bound[remaining], size - 1)
+            chunk, remaining = remaining[part[:size]], remaining[part[size:]]
+        else:
+            chunk, remaining = remaining, remaining[:0]
+        yield from chunk[np.lexsort((order[chunk], -bound[chunk]))]
+        size *= 4
+
+
 def _ranked(name: str, cands: _Candidates, order: np.ndarray, k: int) -> list[tuple[int, int, int]]:
     """Top ``k`` candidates as ``(lcs, total_length, row)``, best score first, ties by order.
 
     Scores are ``lcs / total`` as correctly rounded doubles, so equal fractions compare equal.
     Candidates are visited by descending upper bound; the visit stops once the bound falls below
-    the weakest kept score, and a candidate tied with it but later in order is skipped.
+    the weakest kept score (every later candidate is bounded lower still), and a candidate tied
+    with it but later in order is skipped.
     """
     la = len(name)
     totals = cands.lengths + la
     bound_lcs = np.minimum(cands.overlap(name), np.minimum(cands.lengths, la))
     bound = np.where(totals == 0, 1.0, bound_lcs / np.maximum(totals, 1))
-    visit = np.lexsort((order, -bound))
     top: list[tuple] = []  # min-heap: weakest = lowest score, then latest order
-    for row in visit:
+    for row in _by_bound(bound, order):
         if len(top) == k:
             w_score, w_neg_order = top[0][0], top[0][1]
             if bound[row] < w_score:
