@@ -324,3 +324,7 @@ def monthly_category_sales(spark, data_dir):
 
 def segment_transitions(spark, data_dir):
     return rfm.segment_transitions(_t(spark, data_dir, "sales_transactions"))
+
+
+def churn_watch(spark, data_dir):
+    return rfm.churn_watch(_t(spark, data_dir, "sales_transactions"))

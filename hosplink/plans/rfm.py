@@ -9,7 +9,7 @@ its shuffle carries one row per customer and partition.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import SEGMENTS, segment_label
@@ -198,3 +198,35 @@ def segment_transitions(sales: DataFrame, earlier: str = "2024-12-31 00:00:00",
     b = rfm_segments(upto, as_of=later).select("ykiho", F.col("Segment").alias("to_segment"))
     moves = b.join(a, on="ykiho", how="left")
     return moves.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).cast("bigint").alias("facilities"))
+
+
+def churn_watch(sales: DataFrame, as_of: str = AS_OF, factor: float = 2.0) -> DataFrame:
+    """Facilities overdue for an order relative to their own ordering rhythm.
+
+    Lines reduce to distinct (facility, order day) pairs first — at most one row per calendar
+    day per facility, so even the largest facility's window is bounded by the days in the
+    data. ``typical_gap`` is the median gap in days between consecutive order days;
+    ``overdue`` is true when the days since the last order day exceed ``factor`` times it.
+    Facilities with a single order day have no gap and a NULL verdict.
+    """
+    days = (
+        sales.where(F.col("ykiho").isNotNull() & F.col("order_id").isNotNull())
+        .select("ykiho", F.to_date("sales_date").alias("day"))
+        .distinct()
+    )
+    by_facility = Window.partitionBy("ykiho").orderBy("day")
+    gaps = days.withColumn("gap", F.datediff("day", F.lag("day").over(by_facility)))
+    per = gaps.groupBy("ykiho").agg(
+        F.max("day").alias("last_order_day"),
+        F.count(F.lit(1)).cast("bigint").alias("order_days"),
+        F.percentile(F.col("gap"), 0.5).alias("typical_gap"),
+    )
+    since = F.datediff(F.lit(as_of).cast("timestamp_ntz").cast("date"), F.col("last_order_day")).cast("bigint")
+    return per.select(
+        "ykiho",
+        "last_order_day",
+        "order_days",
+        since.alias("days_since"),
+        "typical_gap",
+        F.when(F.col("typical_gap").isNotNull() & (F.col("typical_gap") > 0), since > F.lit(factor) * F.col("typical_gap")).alias("overdue"),
+    )
