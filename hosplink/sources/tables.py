@@ -8,7 +8,6 @@ scan prune columns and push filters down to Parquet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Schemas of the tables a data set holds, as landed by the collectors and exports.
@@ -71,33 +70,15 @@ def read_dataset(
 def dataset_summary(spark: SparkSession, data_dir: str, names: tuple[str, ...] | None = None) -> DataFrame:
     """Row and column counts of every table of a data set.
 
-    Each table is counted by its own aggregate and the results are stacked, so Spark runs the
-    counts as one job. A table whose files cannot be opened (missing, not Parquet, schema that
-    does not match) is reported with NULL counts instead of failing the whole job.
+    Each table is counted by its own distributed job, so a table that cannot be read (missing,
+    not Parquet, corrupt pages) is reported with NULL counts while the others are still counted.
+    Only the counts (one row per table) reach the driver.
     """
-    parts = []
+    rows = []
     for name in names or DATASET_TABLES:
         try:
             df = spark.read.parquet(table_path(data_dir, name))
-            ncols = len(df.columns)
-            # Touch the file footers now, so an unreadable table is caught here.
-            df.limit(0).collect()
-            parts.append(
-                df.agg(F.count(F.lit(1)).alias("rows")).select(
-                    F.lit(name).alias("table_name"),
-                    F.col("rows").cast("bigint").alias("rows"),
-                    F.lit(ncols).cast("bigint").alias("columns"),
-                )
-            )
+            rows.append((name, df.count(), len(df.columns)))
         except Exception:  # an unreadable table is reported, not raised
-            parts.append(
-                spark.range(1).select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(None).cast("bigint").alias("rows"),
-                    F.lit(None).cast("bigint").alias("columns"),
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            rows.append((name, None, None))
+    return spark.createDataFrame(rows, "table_name string, rows bigint, columns bigint")
