@@ -264,8 +264,9 @@ def new_client_sales_forecast(traits: DataFrame, profile: DataFrame, min_peers:
     Each prospect is compared with graded facilities sharing its class, doctor band and
     equipment band; when fewer than ``min_peers`` share all three, the comparison widens to
     class and doctor band, then class, then every graded facility. The forecast is the peers'
-    mean ``Monetary``, with their count and their most common segment. Peer statistics are
-    grouped aggregates joined back on the group keys (NULL keys match NULL keys).
+    median ``Monetary`` (spending is heavily skewed, so a mean follows the largest buyers), from
+    a mergeable quantile sketch, with the peer count and the peers' most common segment. Peer
+    statistics are grouped aggregates joined back on the group keys (NULL keys match NULL keys).
     """
     graded = (
         profile.select("ykiho", "Monetary", "Segment")
@@ -283,7 +284,8 @@ def new_client_sales_forecast(traits: DataFrame, profile: DataFrame, min_peers:
             F.max_by("Segment", F.struct(F.col("_sc"), F.col("Segment"))).alias(f"_seg_{name}")
         )
         peer = graded.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias(f"_n_{name}"), F.avg("Monetary").alias(f"_m_{name}")
+            F.count(F.lit(1)).alias(f"_n_{name}"),
+            F.percentile_approx("Monetary", 0.5, 10_000).alias(f"_m_{name}"),
         ).join(top_seg, on=keys)
         peer = peer.select(*[F.col(k).alias(f"_{name}_{k}") for k in keys], f"_n_{name}", f"_m_{name}", f"_seg_{name}")
         cond = [result[k].eqNullSafe(peer[f"_{name}_{k}"]) for k in keys]

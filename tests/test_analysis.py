@@ -191,3 +191,24 @@ def test_match_accuracy_and_confirmed_scores(spark, base):
     expected = {c.client_code for c in base["clients"] if c.client_name is not None and c.ykiho in base["facilities"]}
     assert {s.client_code for s in scores} == expected
     assert all(s.score is None or 0 <= s.score <= 100 for s in scores)
+
+
+def test_forecast_on_held_out_facilities(spark, base):
+    """Held-out check: forecast a quarter of the graded facilities from the other three."""
+    from pyspark.sql import functions as F
+
+    from hosplink.plans import analysis
+
+    d = base["d"]
+    profile = jobs.facility_profile(spark, d)
+    flags, departments = jobs._detail_parts(spark, d)
+    traits = analysis.facility_traits(jobs.registry_upsert(spark, d), flags, departments)
+    held = profile.where(F.pmod(F.xxhash64("ykiho"), F.lit(4)) == 0).select("ykiho", "Monetary")
+    train = profile.join(held.select("ykiho"), "ykiho", "left_anti")
+    graded_traits = traits.join(profile.select("ykiho"), "ykiho", "left_semi")
+    rows = analysis.new_client_sales_forecast(graded_traits, train).join(held, "ykiho").collect()
+    assert len(rows) == held.count() and all(r.forecast_monetary is not None for r in rows)
+    overall = train.agg(F.median("Monetary")).first()[0]
+    peer_error = sum(abs(r.forecast_monetary - r.Monetary) for r in rows) / len(rows)
+    overall_error = sum(abs(overall - r.Monetary) for r in rows) / len(rows)
+    assert peer_error <= 1.1 * overall_error
