@@ -171,24 +171,40 @@ def top_matches(left: DataFrame, right: DataFrame, k: int = 1, block: bool = Fal
     ``left_id, right_id, right_order, score, rank``; left rows whose block has no right rows
     get nothing.
     """
-    if not block:
-        left = left.withColumn("block", F.lit(""))
-        right = right.withColumn("block", F.lit(""))
     # Enough buckets to keep every core busy, and none larger than CLIENTS_PER_BUCKET.
     spread = max(1, left.sparkSession.sparkContext.defaultParallelism)
-    left_sizes = left.groupBy("block").agg(F.count(F.lit(1)).alias("_nl"))
-    right_sizes = right.groupBy("block").agg(F.count(F.lit(1)).alias("_nr"))
-    shape = left_sizes.join(right_sizes, on="block").select(
-        "block",
-        F.greatest(
+
+    def buckets_for(n):
+        return F.greatest(
             F.lit(1),
-            F.ceil(F.col("_nl") / F.lit(CLIENTS_PER_BUCKET)),
-            F.least(F.lit(spread), F.ceil(F.col("_nl") / F.lit(MIN_CLIENTS_PER_BUCKET))),
-        ).cast("int").alias("_buckets"),
-        F.greatest(F.lit(1), F.ceil(F.col("_nr") / F.lit(CANDIDATES_PER_TILE))).cast("int").alias("_tiles"),
-    )
+            F.ceil(n / F.lit(CLIENTS_PER_BUCKET)),
+            F.least(F.lit(spread), F.ceil(n / F.lit(MIN_CLIENTS_PER_BUCKET))),
+        ).cast("int")
+
+    def tiles_for(n):
+        return F.greatest(F.lit(1), F.ceil(n / F.lit(CANDIDATES_PER_TILE))).cast("int")
+
+    if block:
+        left_sizes = left.groupBy("block").agg(F.count(F.lit(1)).alias("_nl"))
+        right_sizes = right.groupBy("block").agg(F.count(F.lit(1)).alias("_nr"))
+        shape = left_sizes.join(right_sizes, on="block").select(
+            "block", buckets_for(F.col("_nl")).alias("_buckets"), tiles_for(F.col("_nr")).alias("_tiles")
+        )
+        left = left.join(shape, on="block")
+        right = right.join(shape, on="block")
+    else:
+        # One block: its two sizes are scalars, so the shape is a pair of literals.
+        n_left, n_right = left.count(), right.count()
+        if n_left == 0 or n_right == 0:
+            return left.sparkSession.createDataFrame([], _RESULT_SCHEMA + ", rank int").drop("lcs", "total")
+        left = left.select(
+            "*", F.lit("").alias("block"), buckets_for(F.lit(n_left)).alias("_buckets"), tiles_for(F.lit(n_right)).alias("_tiles")
+        )
+        right = right.select(
+            "*", F.lit("").alias("block"), buckets_for(F.lit(n_left)).alias("_buckets"), tiles_for(F.lit(n_right)).alias("_tiles")
+        )
     # Left rows: one bucket by hash, copied to every tile of their block.
-    lk = left.join(shape, on="block").select(
+    lk = left.select(
         "block",
         F.pmod(F.xxhash64("left_id"), F.col("_buckets")).cast("int").alias("_bucket"),
         F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias("_tile"),
@@ -196,7 +212,7 @@ def top_matches(left: DataFrame, right: DataFrame, k: int = 1, block: bool = Fal
         "left_norm",
     )
     # Right rows: one tile by hash, copied to every bucket of their block.
-    rk = right.join(shape, on="block").select(
+    rk = right.select(
         "block",
         F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_bucket"),
         F.pmod(F.xxhash64("right_id", "right_order"), F.col("_tiles")).cast("int").alias("_tile"),

@@ -287,6 +287,17 @@ def new_client_sales_forecast(traits: DataFrame, profile: DataFrame, min_peers:
             F.count(F.lit(1)).alias(f"_n_{name}"),
             F.percentile_approx("Monetary", 0.5, 10_000).alias(f"_m_{name}"),
         ).join(top_seg, on=keys)
+        if keys == ["_all"]:
+            # The widest level is one group: its figures are three scalars, added as literals.
+            overall = peer.first()
+            values = (overall[f"_n_{name}"], overall[f"_m_{name}"], overall[f"_seg_{name}"]) if overall else (None, None, None)
+            result = result.select(
+                "*",
+                F.lit(values[0]).cast("bigint").alias(f"_n_{name}"),
+                F.lit(values[1]).cast("double").alias(f"_m_{name}"),
+                F.lit(values[2]).cast("string").alias(f"_seg_{name}"),
+            )
+            continue
         peer = peer.select(*[F.col(k).alias(f"_{name}_{k}") for k in keys], f"_n_{name}", f"_m_{name}", f"_seg_{name}")
         cond = [result[k].eqNullSafe(peer[f"_{name}_{k}"]) for k in keys]
         result = result.join(peer, on=cond, how="left").drop(*[f"_{name}_{k}" for k in keys])

@@ -48,3 +48,16 @@ def test_compacted_detail_log_reads_the_same(spark, scratch):
     full = {tuple(r) for r in current_detail_records(spark, log).collect()}
     assert full == {tuple(r) for r in current_detail_records(spark, compacted).collect()}
     assert full == {tuple(r) for r in jobs.detail_records(spark, data_dir("sf0.01")).collect()}
+
+
+def test_no_job_plans_a_cartesian_or_nested_loop_join(spark):
+    import re
+
+    names = re.findall(r"^def ([a-z][a-z_]+)\(spark, data_dir\)", open(jobs.__file__).read(), re.M)
+    found = []
+    for name in names:
+        if name == "client_duplicate_groups":  # iterative: its plan is built while it runs
+            continue
+        plan = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
+        found += [(name, w) for w in ("CartesianProduct", "NestedLoopJoin") if w in plan]
+    assert found == []
