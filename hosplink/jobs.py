@@ -247,9 +247,9 @@ def blended_grade(spark, data_dir):
 
 def _detail_parts(spark, data_dir):
     """Dialysis flags and department items from one parse of the detail replies."""
-    items = details.good_items(_detail(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    flags = marts.dialysis_flags(details.items_of_topic(items, "equip_info", marts.EQUIPMENT_TAGS))
-    departments = details.items_of_topic(items, "dgsbjt_info", marts.DEPARTMENT_TAGS)
+    detail = _detail(spark, data_dir)
+    flags = marts.dialysis_flags(marts.equipment_items(detail))
+    departments = marts.department_items(detail)
     return flags, departments
 
 
