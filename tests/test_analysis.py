@@ -212,3 +212,23 @@ def test_forecast_on_held_out_facilities(spark, base):
     peer_error = sum(abs(r.forecast_monetary - r.Monetary) for r in rows) / len(rows)
     overall_error = sum(abs(overall - r.Monetary) for r in rows) / len(rows)
     assert peer_error <= 1.1 * overall_error
+
+
+def test_blended_grade_rule(spark):
+    from hosplink.plans import analysis
+
+    rows = [
+        ("c1", "A", "VIP (최우수)"),
+        ("c2", "D", "VIP (최우수)"),
+        ("c3", "B", "Risk (이탈위험)"),
+        ("c4", None, "Loyal (우수)"),
+        ("c5", "C", None),
+        ("c6", None, None),
+    ]
+    df = spark.createDataFrame(
+        [(c, "n", None, g, s, None) for c, g, s in rows],
+        "client_code string, client_name string, ykiho string, old_grade string, Segment string, RFM_Score int",
+    )
+    got = {r.client_code: r.final_grade for r in analysis.blended_grade(df).collect()}
+    # Ranks 1..4; half and half, with a tie of x.5 rounded toward the better grade.
+    assert got == {"c1": "A", "c2": "B", "c3": "C", "c4": "B", "c5": "C", "c6": None}
