@@ -114,7 +114,9 @@ def segment_counts(segments: DataFrame) -> DataFrame:
     return (
         labels.join(counts, on="Segment", how="left")
         .select("Segment", "segment_rank", F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"))
-        .orderBy("segment_rank")
+        # Four rows: order them in one partition rather than range-partition a global sort.
+        .coalesce(1)
+        .sortWithinPartitions("segment_rank")
     )
 
 
