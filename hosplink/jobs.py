@@ -328,3 +328,7 @@ def segment_transitions(spark, data_dir):
 
 def churn_watch(spark, data_dir):
     return rfm.churn_watch(_t(spark, data_dir, "sales_transactions"))
+
+
+def registry_change_log(spark, data_dir):
+    return registry.registry_change_log(registry.registry_extract(_t(spark, data_dir, "registry_responses"), with_fetched_at=True))

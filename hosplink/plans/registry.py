@@ -109,3 +109,41 @@ def merge_page_replies(current: DataFrame | None, batch: DataFrame) -> DataFrame
     """
     rows = batch if current is None else current.unionByName(batch)
     return rows.dropDuplicates(["response_id"])
+
+
+CHANGE_FIELDS = ("yadmNm", "clCdNm", "sgguCdNm", "addr")
+
+
+def registry_change_log(listings: DataFrame) -> DataFrame:
+    """Field changes between a facility's successive registry listings.
+
+    Listings (with the fetched_at of their page's used reply) are ordered per ykiho by
+    (fetched_at, region_code, page_no, item_no), the order the facility table resolves ties
+    in; each field whose value differs from the previous listing's (NULL-aware) gives one row
+    with the old and new value. A facility has few listings, so its window stays small.
+    """
+    rows = listings.where(F.col("ykiho").isNotNull() & (F.col("ykiho") != ""))
+    seq = Window.partitionBy("ykiho").orderBy("fetched_at", "region_code", "page_no", "item_no")
+    with_prev = rows.select(
+        "ykiho",
+        "fetched_at",
+        "region_code",
+        "page_no",
+        "item_no",
+        F.row_number().over(seq).alias("_n"),
+        *[F.col(f) for f in CHANGE_FIELDS],
+        *[F.lag(f).over(seq).alias(f"_prev_{f}") for f in CHANGE_FIELDS],
+    ).where(F.col("_n") > 1)
+    changes = F.array(
+        *[
+            F.when(
+                ~F.col(f).eqNullSafe(F.col(f"_prev_{f}")),
+                F.struct(F.lit(f).alias("field"), F.col(f"_prev_{f}").alias("old_value"), F.col(f).alias("new_value")),
+            )
+            for f in CHANGE_FIELDS
+        ]
+    )
+    return with_prev.select(
+        "ykiho", F.col("fetched_at").alias("changed_at"), "region_code", "page_no", "item_no",
+        F.explode(F.filter(changes, lambda c: c.isNotNull())).alias("c"),
+    ).select("ykiho", "changed_at", "region_code", "page_no", "item_no", "c.field", "c.old_value", "c.new_value")

@@ -141,3 +141,16 @@ def test_generic_item_records(spark):
     assert fixed == [(1, 1, "1", ""), (1, 2, None, "x")]
     tags = sorted(tuple(r) for r in xml_records(with_reply_checks(df), None, ("response_id",)).collect())
     assert tags == [(1, 1, "a", "1"), (1, 1, "b", ""), (1, 2, "b", "x")]
+
+
+def test_registry_change_log(spark):
+    # Registry pages made up for the test: facility "a" is renamed and moves district.
+    rows = [
+        (1, "R", 1, 200, page("<ykiho>a</ykiho><yadmNm>old</yadmNm><sgguCdNm>x</sgguCdNm>", "<ykiho>b</ykiho><yadmNm>b</yadmNm>"), T0),
+        (2, "S", 1, 200, page("<ykiho>a</ykiho><yadmNm>new</yadmNm><sgguCdNm>x</sgguCdNm>"), T0 + timedelta(days=1)),
+        (3, "T", 1, 200, page("<ykiho>a</ykiho><yadmNm>new</yadmNm>"), T0 + timedelta(days=2)),
+    ]
+    df = spark.createDataFrame(rows, schema_of("registry_responses"))
+    listings = registry.registry_extract(df, with_fetched_at=True)
+    got = sorted((r.ykiho, r.region_code, r.field, r.old_value, r.new_value) for r in registry.registry_change_log(listings).collect())
+    assert got == [("a", "S", "yadmNm", "old", "new"), ("a", "T", "sgguCdNm", "x", None)]
