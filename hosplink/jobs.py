@@ -8,7 +8,6 @@ bounded values some steps need (quantile cut points, tag names, convergence flag
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

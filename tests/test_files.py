@@ -95,3 +95,10 @@ def test_registry_merge_is_order_and_split_independent(spark):
     state = registry.merge_page_replies(state, a)
     state = registry.merge_page_replies(state, b)
     assert sorted(map(tuple, registry.facility_table(state).collect())) == whole
+
+
+def test_read_dataset_loads_named_tables(spark):
+    ds = tables.read_dataset(spark, data_dir("sf0.001"), ("client_list", "sku_equipment_map"))
+    assert sorted(ds) == ["client_list", "sku_equipment_map"]
+    assert ds["client_list"].schema == tables.schema_of("client_list")
+    assert ds["sku_equipment_map"].count() > 0
