@@ -1,11 +1,13 @@
-"""Connected components of a bipartite graph of members and hubs, by min-label propagation.
-
-Members that share a hub (say, clients confirmed to one facility id) are linked through the hub
-instead of through every pair of members, so a hub with a million members adds a million edges,
-not a trillion. Each round takes, per hub, the smallest label of its members, then gives every
-member the smallest label among its hubs; rounds repeat until no label changes, which takes
-about as many rounds as the longest chain of hubs. Lineage is cut every round with a
-reliable checkpoint in the folder named by ``spark.checkpoint.dir``.
+"""Connected components of a graph held as a DataFrame of links.
+
+Each round rewires links towards the smallest node in reach: first every node hands its larger
+neighbours to its smallest one, then every node hands its smaller neighbours to the smallest of
+them. What remains is one star per component, centred on its smallest node. A chain halves about
+every round, so the number of rounds grows with the logarithm of the longest chain. Rounds go on
+until no link changes; there is no limit on them.
+
+A hub with very many neighbours is reduced to its minimum before the shuffle, and its links meet
+that minimum in an ordinary join, which adaptive execution splits when one key is skewed.
 """
 
 from __future__ import annotations
@@ -13,47 +15,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import use_checkpoint_dir
+from ..session import written
+
 
-MAX_ROUNDS = 1_000
+def _towards_smallest(links: DataFrame) -> DataFrame:
+    """One round over ``links(node, to)`` with ``node > to``."""
+    both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
+    nearest = both.groupBy("node").agg(F.min("to").alias("_min"))
+    large = (
+        both.join(nearest, "node")
+        .where(F.col("to") > F.col("node"))
+        .select(F.col("to").alias("node"), F.least("_min", "node").alias("to"))
+        .distinct()
+    )
+    smallest = large.groupBy("node").agg(F.min("to").alias("_min"))
+    moved = (
+        large.join(smallest, "node")
+        .where(F.col("to") != F.col("_min"))
+        .select(F.col("to").alias("node"), F.col("_min").alias("to"))
+    )
+    return moved.unionByName(smallest.withColumnRenamed("_min", "to")).distinct()
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Write a round's labels to the shared checkpoint folder and read on from there.
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node that ``links(a, b)`` ties to a smaller one.
 
-    Each round reads the previous labels twice, so without a cut the plan would double every
-    round; a reliable checkpoint also spares a lost executor from replaying earlier rounds.
+    ``component`` is the smallest node reachable. Nodes that are the smallest of their component,
+    or have no links, are left out: their component is the node itself. Links with a NULL end and
+    links of a node to itself are ignored.
     """
-    use_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    a, b = F.col("a"), F.col("b")
+    links = written(
+        links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).distinct(), "links"
+    )
+    state = None
+    while True:
+        now = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(node, to))")).first()
+        if now == state:
+            return links.withColumnRenamed("to", "component")
+        state = now
+        links = written(_towards_smallest(links), "links")
 
 
 def member_components(edges: DataFrame) -> DataFrame:
     """Label every member of ``edges(member, hub)`` with the smallest member of its component.
 
-    Returns ``member, component``. Members must be non-NULL strings; hubs are opaque keys.
+    Members that share a hub (say, clients confirmed to one facility id) are linked to the hub's
+    smallest member instead of to each other, so a hub with a million members adds a million
+    links, not a trillion. Returns ``member, component``.
     """
-    edges = edges.select("member", "hub").distinct().cache()
-    labels = edges.select("member").distinct().withColumn("component", F.col("member"))
-    for round_no in range(1, MAX_ROUNDS + 1):
-        hub_min = (
-            edges.join(labels, on="member")
-            .groupBy("hub")
-            .agg(F.min("component").alias("_hub_label"))
-        )
-        proposed = (
-            edges.join(hub_min, on="hub")
-            .groupBy("member")
-            .agg(F.min("_hub_label").alias("_new"))
-        )
-        updated = labels.join(proposed, on="member", how="left").select(
-            "member",
-            F.least(F.col("component"), F.coalesce(F.col("_new"), F.col("component"))).alias("component"),
-            (F.col("_new") < F.col("component")).alias("_changed"),
-        )
-        updated = _cut(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError("components did not converge")
+    first = edges.groupBy("hub").agg(F.min("member").alias("_first"))
+    links = edges.join(first, "hub").select(F.col("member").alias("a"), F.col("_first").alias("b"))
+    members = edges.select("member").distinct()
+    found = connected_components(links).withColumnRenamed("node", "member")
+    return members.join(found, "member", "left").select(
+        "member", F.coalesce("component", "member").alias("component")
+    )

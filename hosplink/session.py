@@ -1,25 +1,37 @@
-"""Session helpers shared by the jobs."""
+"""Where jobs put intermediate tables: the shared folder the session names."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
 
-
-def use_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``checkpoint()`` at the shared folder named by ``spark.checkpoint.dir``."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current is not None:
-        return current
-    root = checkpoint_root(spark)
-    sc.setCheckpointDir(root)
-    return root
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs that cut lineage need it."""
+    """The folder in ``spark.checkpoint.dir``; where unset, one on the default file system.
+
+    The default file system of a cluster is its shared store (HDFS, an object store), so every
+    executor sees what another one wrote; in local mode it is the local disk.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    fs = hadoop.FileSystem.get(spark._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop.Path("/tmp/hosplink")).toString()
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A path below the shared folder that no earlier call has used."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and go on from the files.
 
+    This cuts the lineage: what reads the result neither repeats the work nor depends on the
+    executors that did it, and sees the rows as they were at the time of the call.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
