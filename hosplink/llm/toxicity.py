@@ -7,7 +7,7 @@ the document takes the score of its highest window; windows overlap and cover th
 A label belongs to a whole document, so training picks the window that speaks loudest for it.
 
 The network is fitted in numpy on a bounded sample of labelled rows (at most ``MAX_LABELLED``
-of each label, chosen by a hash of the text; a sixth of them only calibrate the scores) and sent to the tasks with the job, about 4 MB.
+of each label, chosen by a hash of the id; a sixth of them only calibrate the scores) and sent to the tasks with the job, about 4 MB.
 """
 
 from __future__ import annotations
@@ -146,15 +146,19 @@ def window_logits(model: ToxicityModel, vectors, ids, start, size, block: int =
     return out
 
 
-def fit(rows: DataFrame, text: str = "text", label: str = "label", seed: int = 5) -> ToxicityModel:
-    """Fit on ``rows``; those with a NULL label are left out, NULL texts are empty.
+def fit(rows: DataFrame, text: str = "text", label: str = "label", weight: str | None = None, seed: int = 5) -> ToxicityModel:
+    """Fit on ``rows``, which come to the driver: a bounded sample, as ``labelled`` gives.
 
-    With only one kind of label, or no rows, every text gets the same score.
+    ``weight`` says how many rows a sampled one stands for. Rows with a NULL label are left out,
+    NULL texts are empty. With only one kind of label, or no rows, every text gets the same score.
     """
-    rows = rows.select(F.coalesce(text, F.lit("")).alias("_text"), F.col(label).cast("int").alias("_label"))
-    rows = rows.where(F.col("_label").isin(0, 1))
-    share = rows.agg(F.count("*"), F.sum("_label")).first()
-    n, toxic = share[0], share[1] or 0
+    sample = rows.where(F.col(label).isin(0, 1)).select(
+        F.coalesce(text, F.lit("")).alias("text"),
+        F.col(label).cast("double").alias("y"),
+        (F.col(weight) if weight else F.lit(1.0)).cast("double").alias("weight"),
+    ).toPandas()
+    y, weight_of = sample["y"].to_numpy("f4"), sample["weight"].to_numpy()
+    n, toxic = weight_of.sum(), weight_of[y == 1].sum()
     rng = np.random.default_rng(seed)
     init = lambda *s: (rng.standard_normal(s) / np.sqrt(s[-2] if len(s) > 1 else s[0])).astype("f4")
     p = {
@@ -167,17 +171,14 @@ def fit(rows: DataFrame, text: str = "text", label: str = "label", seed: int = 5
     model.base = model.shift
     if not 0 < toxic < n:
         return model
-    picked = [
-        rows.where(F.col("_label") == y).orderBy(F.xxhash64("_text"), "_text").limit(MAX_LABELLED[y]).toPandas()
-        for y in (1, 0)
-    ]
-    sample = pd.concat(picked, ignore_index=True)
-    y = sample["_label"].to_numpy("f4")
-    split = [_TOKEN.findall(t) for t in sample["_text"]]
-    lengths = np.array([len(s) for s in split])
-    store = Ids(word_features, 1 << 40)
-    ids = store.number([w for s in split for w in s])
-    slots = store.rows
+    store, ids, lengths = Ids(word_features, 1 << 40), [], []
+    values = list(sample.pop("text"))
+    for i, j in _portions(values):
+        split = [_TOKEN.findall(t) for t in values[i:j]]
+        ids.append(store.number([w for s in split for w in s]))
+        lengths += [len(s) for s in split]
+    ids, lengths, slots = np.concatenate(ids), np.array(lengths), store.rows.astype(np.int32)
+    del values, split, store
     norm = np.sqrt(np.maximum((slots > 0).sum(1), 1))[:, None].astype("f4")
     doc, start, size = _windows(lengths)
     if not len(doc):
@@ -218,8 +219,8 @@ def fit(rows: DataFrame, text: str = "text", label: str = "label", seed: int = 5
             adam_step(p, g, state, RATE * (1 - epoch / EPOCHS) + 1e-4)
     first, logits = loudest()
     first = first[~learnt[doc[first]]]
-    weight = np.where(y == 1, toxic / y.sum(), (n - toxic) / (1 - y).sum())[doc[first]]
-    model.scale, model.shift = platt(logits[first].astype(float), y[doc[first]].astype(float), weight / max(weight.mean(), 1e-9))
+    weight_of = weight_of[doc[first]]
+    model.scale, model.shift = platt(logits[first].astype(float), y[doc[first]].astype(float), weight_of / max(weight_of.mean(), 1e-9))
     return model
 
 
@@ -263,9 +264,23 @@ def _portions(values: list[str], chars: int = 4_000_000) -> list[tuple[int, int]
 
 
 def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, label`` of the labelled documents outside the fold kept for measuring."""
-    known = labels.select("doc_id", F.col("toxic").alias("label")).where(fold("doc_id", 4) != 2)
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
+    """``text, label, weight`` of a sample of the labelled documents outside the fold kept for
+    measuring: at most ``MAX_LABELLED`` of each label, by a hash of their ids.
+
+    The ids are chosen first and sent to all tasks (a few thousand at most), so the texts are read
+    once and not shuffled.
+    """
+    known = labels.select("doc_id", F.col("toxic").alias("label")).where(fold("doc_id", 4) != 2).distinct()
+    count = dict(known.where(F.col("label").isin(0, 1)).groupBy("label").count().collect())
+    picked = [
+        known.where(F.col("label") == y)
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(MAX_LABELLED[y])
+        .withColumn("weight", F.lit(max(1.0, count.get(y, 0) / MAX_LABELLED[y])))
+        for y in (1, 0)
+    ]
+    picked = F.broadcast(picked[0].unionByName(picked[1]))
+    return docs.select("doc_id", "text").join(picked, "doc_id").select("text", "label", "weight")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +289,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``doc_id, held_out`` (in the quarter kept for measuring), ``score`` and ``predicted``.
     """
     docs = read(spark, data_dir, "documents")
-    model = fit(labelled(docs, read(spark, data_dir, "labels")))
+    model = fit(labelled(docs, read(spark, data_dir, "labels")), weight="weight")
     scored = with_toxicity(docs.select("doc_id", "text"), model, to="score")
     return scored.select(
         "doc_id",
