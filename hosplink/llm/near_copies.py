@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..session import written
-from .tables import read
+from .tables import read, tied
 
 RUN = 5
 SIMILARITY = 0.8
@@ -139,15 +139,9 @@ def _links_in_block(members: pd.DataFrame) -> pd.DataFrame:
         has[row[a:b], column[a:b] - i] = 1
         shared += has @ has.T
     near = shared >= np.float32(SIMILARITY) * (size[:, None] + size - shared) - 1e-3
-    label = np.arange(len(sets))
-    while True:
-        new = np.where(near, label, len(sets)).min(1)
-        new = np.minimum(label, new)[np.minimum(label, new)]
-        if (new == label).all():
-            break
-        label = new
-    tied = label != np.arange(len(sets))
-    return pd.DataFrame({"a": ids[tied], "b": ids[label[tied]]})
+    label = tied(near)
+    joined = label != np.arange(len(sets))
+    return pd.DataFrame({"a": ids[joined], "b": ids[label[joined]]})
 
 
 def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

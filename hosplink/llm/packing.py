@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import written
-from .tables import read, texts
+from .tables import portions, read, texts
 
 CAPACITY = 4096
 END_TOKEN = 1
@@ -175,6 +175,40 @@ def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY) -> Packing:
     return best
 
 
+class WordTokens(dict):
+    """Token ids of words, as bytes, encoded once each.
+
+    The tokenizer ignores case and takes letters apart from signs, so a word followed by a full
+    stop or comma is put together from its parts instead of being encoded again.
+    """
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.coder = Tokenizer.from_str(definition)
+
+    def _encode(self, words: set[str]) -> None:
+        new = list(words.difference(self))
+        for w, e in zip(new, self.coder.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self[w] = np.array(e.ids, "<u4").tobytes()
+
+    def learn(self, words: set[str]) -> None:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        parts = {}
+        for w in words.difference(self):
+            letters, sign = (w[:-1], w[-1]) if w[-1:] in (".", ",") else (w, "")
+            if not letters.isalpha():
+                parts[w] = w, ""
+            else:
+                parts[w] = letters.lower() if letters.isascii() else letters, sign
+        self._encode({x for pair in parts.values() for x in pair})
+        for w, (letters, sign) in parts.items():
+            self[w] = self[letters] + self[sign]
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", keep_ids: bool = False) -> DataFrame:
     """``key, piece, start, length, ids_crc32`` of each text's tokens, ended by token 1 and cut
     every ``CAPACITY`` tokens; with ``keep_ids`` also the token ids.
@@ -186,29 +220,19 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
         definition = f.read()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        coder = Tokenizer.from_str(definition)
-        known: dict[str, bytes] = {"": b""}
+        known = WordTokens(definition)
         end = np.array([END_TOKEN], "<u4").tobytes()
         for batch in batches:
-            out = []
-            for k, t in zip(batch["_key"], texts(batch["_text"]), strict=True):
-                words = t.replace("\n", " ").split(" ")
-                try:
-                    ids = b"".join(map(known.__getitem__, words)) + end
-                except KeyError:
-                    if len(known) > CACHED_WORDS:
-                        known = {"": b""}
-                    new = list(set(words).difference(known))
-                    for w, e in zip(new, coder.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                        known[w] = np.array(e.ids, "<u4").tobytes()
+            values, out = texts(batch["_text"]), []
+            for i, j in portions(values):
+                split = [t.replace("\n", " ").split(" ") for t in values[i:j]]
+                known.learn(set().union(*split))
+                for k, words in zip(batch["_key"][i:j], split, strict=True):
                     ids = b"".join(map(known.__getitem__, words)) + end
-                for i in range(0, len(ids), 4 * CAPACITY):
-                    part = ids[i : i + 4 * CAPACITY]
-                    row = (k, i // (4 * CAPACITY), i // 4, len(part) // 4, zlib.crc32(part))
-                    out.append((*row, np.frombuffer(part, "<u4").astype(np.int32)) if keep_ids else row)
+                    for at in range(0, len(ids), 4 * CAPACITY):
+                        part = ids[at : at + 4 * CAPACITY]
+                        row = (k, at // (4 * CAPACITY), at // 4, len(part) // 4, zlib.crc32(part))
+                        out.append((*row, np.frombuffer(part, "<u4").astype(np.int32)) if keep_ids else row)
             yield pd.DataFrame(out, columns=names)
 
     names = ["_key", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]

@@ -99,3 +99,32 @@ def platt(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, floa
 def texts(batch: pd.Series) -> list[str]:
     """The texts of a column, NULL as the empty text."""
     return [x if isinstance(x, str) else "" for x in batch]
+
+
+def portions(values: list[str], chars: int = 4_000_000) -> list[tuple[int, int]]:
+    """Runs of texts with about ``chars`` characters together; a longer text is a run of its own."""
+    ends, total = [], 0
+    for i, t in enumerate(values, 1):
+        total += len(t)
+        if total >= chars:
+            ends.append(i)
+            total = 0
+    ends = [*ends, len(values)] if not ends or ends[-1] < len(values) else ends
+    return list(zip([0, *ends[:-1]], ends, strict=True)) if values else []
+
+
+def usable(vector: F.Column) -> F.Column:
+    """Whether a vector has a direction: not NULL or zero, no NULL or non-finite component."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+
+
+def tied(near: np.ndarray) -> np.ndarray:
+    """The smallest index that each row of a symmetric link matrix can reach."""
+    label = np.arange(len(near))
+    while True:
+        new = np.minimum(label, np.where(near, label, len(near)).min(1, initial=len(near)))
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import Ids, adam_step, add_rows, fold, platt, read, sigmoid, texts
+from .tables import Ids, adam_step, add_rows, fold, platt, portions, read, sigmoid, texts
 
 WINDOW, STRIDE = 64, 48
 WIDTH, HIDDEN = 16, 12
@@ -173,7 +173,7 @@ def fit(rows: DataFrame, text: str = "text", label: str = "label", weight: str |
         return model
     store, ids, lengths = Ids(word_features, 1 << 40), [], []
     values = list(sample.pop("text"))
-    for i, j in _portions(values):
+    for i, j in portions(values):
         split = [_TOKEN.findall(t) for t in values[i:j]]
         ids.append(store.number([w for s in split for w in s]))
         lengths += [len(s) for s in split]
@@ -237,7 +237,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", to:
         for batch in batches:
             values = texts(batch)
             out = np.full(len(values), model.base)
-            for i, j in _portions(values):
+            for i, j in portions(values):
                 split = [_TOKEN.findall(t) for t in values[i:j]]
                 lengths = np.array([len(s) for s in split])
                 ids = store.number([w for s in split for w in s])
@@ -251,18 +251,6 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", to:
     return docs.withColumn(to, score(F.col(text)))
 
 
-def _portions(values: list[str], chars: int = 4_000_000) -> list[tuple[int, int]]:
-    """Runs of texts with about ``chars`` characters together; a longer text is a run of its own."""
-    ends, total = [], 0
-    for i, t in enumerate(values, 1):
-        total += len(t)
-        if total >= chars:
-            ends.append(i)
-            total = 0
-    ends = [*ends, len(values)] if not ends or ends[-1] < len(values) else ends
-    return list(zip([0, *ends[:-1]], ends, strict=True)) if values else []
-
-
 def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``text, label, weight`` of a sample of the labelled documents outside the fold kept for
     measuring: at most ``MAX_LABELLED`` of each label, by a hash of their ids.
