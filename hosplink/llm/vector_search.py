@@ -163,9 +163,10 @@ def nearest_vectors(vectors: DataFrame, asks: str, key: str = "vec_id", vector:
     found = units.select("list", "a", "b", "id", "vector", "asks").groupBy("list", "a", "b").applyInPandas(
         _best_in_block, "query_id long, found array<struct<less:double,vec_id:long>>"
     )
-    best = found.groupBy("query_id").agg(
-        F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, NEAREST).alias("found")
-    )
+    # A vector kept in several lists is found several times, side by side once sorted.
+    met = found.groupBy("query_id").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("met"))
+    new = lambda x, i: (i == 0) | (x["vec_id"] != F.get("met", i - 1)["vec_id"])
+    best = met.select("query_id", F.slice(F.filter("met", new), 1, NEAREST).alias("found"))
     ranked = best.select("query_id", F.posexplode("found").alias("rank", "one"))
     return ranked.select("query_id", (F.col("rank") + 1).alias("rank"), "one.vec_id", (-F.col("one.less")).alias("score"))
 
