@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .tables import read
 
-PASSAGE, STEP = 30, 20
+PASSAGE, STEP = 40, 32
 UNKNOWN_SAMPLE = 6_000
 FALSE_SHARE = 0.001
 CONFIRMED_FROM = 0.75
@@ -54,7 +54,7 @@ NO_NOTICE = [
 
 
 def _words(text: F.Column) -> F.Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def _pairs(words: F.Column) -> F.Column:
@@ -65,9 +65,9 @@ def _pairs(words: F.Column) -> F.Column:
 
 
 def passages(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``key, line, passage, words`` of every passage; NULL texts and empty lines have none."""
+    """``key, line, passage, words`` of every passage; NULL texts have none, empty lines one without words."""
     lines = docs.select(F.col(key).alias("_key"), F.posexplode(F.split(F.col(text), r"\n")).alias("line", "_line"))
-    lines = lines.select("_key", "line", _words(F.col("_line")).alias("_all")).where(F.size("_all") > 0)
+    lines = lines.select("_key", "line", _words(F.col("_line")).alias("_all"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("_all") - (PASSAGE - STEP) - 1, F.lit(0)), F.lit(STEP))
     cut = lines.select("_key", "line", "_all", F.posexplode(starts).alias("passage", "_at"))
     return cut.select("_key", "line", "passage", F.slice("_all", F.col("_at") + 1, PASSAGE).alias("words"))

@@ -28,14 +28,14 @@ from .tables import portions, read, texts
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 NORMAL, UNKNOWN, USER, BYTE, MERGING = 1, 2, 4, 6, 2
 _CHUNK = re.compile(r" *[^ ]+| +")
 
 
 def double_array(keys: list[bytes], values: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``base, check, value``: state s goes to base[s] + byte where check there is s."""
-    size = 256 * (2 + sum(map(len, keys)))
+    size = 4 * sum(map(len, keys)) + (1 << 16)
     base, check, value = (np.full(size, x, np.int32) for x in (0, -1, -1))
     used, look = bytearray(size), 1
     used[0] = 1
@@ -76,6 +76,7 @@ class PieceModel:
         use = [i for i, k in enumerate(self.kinds) if k in (NORMAL, USER)]
         if any(SPACE in self.pieces[i].lstrip(SPACE) for i in use):
             raise ValueError("pieces that continue after a space are not supported")
+        self.signs_apart = not any(re.search(r"[^\W\d_][.,]", self.pieces[i]) for i in use)
         self.trie = double_array([self.pieces[i].encode() for i in use], use)
         self.unknown = float(self.scores[use].min()) - UNKNOWN_PENALTY
         self.bytes = {int(self.pieces[i][1:-1], 16): i for i, k in enumerate(self.kinds) if k == BYTE}
@@ -113,9 +114,9 @@ class PieceModel:
         a, b = np.concatenate([a, lost]), np.concatenate([b, char_end[lost]])
         piece = np.concatenate([piece, np.full(len(lost), -1)]).astype(np.int64)
         score = np.where(piece >= 0, self.scores[piece], self.unknown)
-        word = np.searchsorted(first, a, side="right") - 1
-        order = np.lexsort((b, b - first[word]))
-        a, b, piece, score, depth = a[order], b[order], piece[order], score[order], (b - first[word])[order]
+        depth = b - np.repeat(first, length + 1)[a]
+        order = np.argsort(depth * len(text) + b)
+        a, b, piece, score, depth = a[order], b[order], piece[order], score[order], depth[order]
         best = np.full(len(text) + 8, -np.inf)
         best[first] = 0
         back = np.zeros(len(text) + 8, np.int64)
@@ -170,11 +171,15 @@ class WordPieces(dict):
     def learn(self, words: set[str]) -> None:
         if len(self) > CACHED_WORDS:
             self.clear()
-        new = sorted(words.difference(self), key=len)
-        for i in range(0, len(new), 50_000):
-            part = new[i : i + 50_000]
+        new = words.difference(self)
+        signed = [w for w in new if w[-1] in ".," and w[-2:-1].isalpha()] if self.model.signs_apart else []
+        new = sorted(new.difference(signed).union(w[:-1] for w in signed).union(".,").difference(self), key=len)
+        for i in range(0, len(new), 20_000):
+            part = new[i : i + 20_000]
             for w, ids in zip(part, self.model.split([w.replace(" ", SPACE) for w in part]), strict=True):
                 self[w] = ids.tobytes()
+        for w in signed:
+            self[w] = self[w[:-1]] + self[w[-1]]
 
 
 def encoder(model: PieceModel):
