@@ -16,9 +16,6 @@ from ..functions.distributions import chi_square_upper_tail, f_upper_tail, t_two
 from ..functions.labels import correlation_direction, correlation_strength, is_significant
 from .quantiles import order_statistics
 
-# Largest number of distinct values a categorical variable may have in a dense table.
-MAX_CATEGORIES = 10_000
-
 
 def drop_missing(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows with a value in every one of ``columns``."""
@@ -29,19 +26,12 @@ def contingency_table(df: DataFrame, a: str, b: str, observed: str = "observed")
     """Two-way counts over rows where both values are non-NULL; empty cells count 0.
 
     Cells are all pairs of the distinct ``a`` and ``b`` values present. Counting is a grouped
-    aggregate; the grid is built from the two value sets, which are categories and therefore
-    few, and a value set above ``MAX_CATEGORIES`` is refused rather than expanded.
+    aggregate; the grid is built from the two value sets.
     """
     rows = drop_missing(df, [a, b])
     counts = rows.groupBy(a, b).agg(F.count(F.lit(1)).alias(observed))
     sets = counts.agg(F.collect_set(a).alias("_as"), F.collect_set(b).alias("_bs"))
-    guarded = sets.select(
-        F.when(
-            (F.size("_as") <= MAX_CATEGORIES) & (F.size("_bs") <= MAX_CATEGORIES), F.col("_as")
-        ).otherwise(F.raise_error(F.lit(f"more than {MAX_CATEGORIES} categories"))).alias("_as"),
-        "_bs",
-    )
-    grid = guarded.select(F.explode("_as").alias(a), "_bs").select(a, F.explode("_bs").alias(b))
+    grid = sets.select(F.explode("_as").alias(a), "_bs").select(a, F.explode("_bs").alias(b))
     return grid.join(counts, on=[a, b], how="left").select(
         a, b, F.coalesce(F.col(observed), F.lit(0)).cast("bigint").alias(observed)
     )
@@ -108,6 +98,8 @@ def anova(df: DataFrame, group: str, value: str) -> DataFrame:
         F.count(F.lit(1)).alias("_ng"),
         F.avg(F.col(value).cast("double")).alias("_mg"),
         F.var_pop(F.col(value).cast("double")).alias("_vg"),
+        F.min(value).alias("_low"),
+        F.max(value).alias("_high"),
     )
     whole = Window.partitionBy(F.lit(1))
     groups = groups.withColumn(
@@ -118,7 +110,7 @@ def anova(df: DataFrame, group: str, value: str) -> DataFrame:
         F.coalesce(F.sum("_ng"), F.lit(0)).cast("bigint").alias("n"),
         F.sum(F.col("_ng") * (F.col("_mg") - F.col("_m")) * (F.col("_mg") - F.col("_m"))).alias("_ssb"),
         F.sum(F.col("_ng") * F.col("_vg")).alias("_ssw"),
-        (F.max("_mg") != F.min("_mg")).alias("_differ"),
+        (F.max("_high") != F.min("_low")).alias("_differ"),
     )
     dfb = F.col("groups") - 1
     dfw = F.col("n") - F.col("groups")

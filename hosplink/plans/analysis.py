@@ -7,7 +7,9 @@ aggregate over it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, FractionalType, IntegralType, StringType
@@ -15,6 +17,7 @@ from pyspark.sql.types import DecimalType, FractionalType, IntegralType, StringT
 from ..functions.labels import OLD_GRADES, grade_rank, segment_rank
 from ..functions.text import int_from_text
 from ..operators import stats
+from ..session import written
 
 VIP = "VIP (최우수)"
 TOP_GRADE = "A"
@@ -115,10 +118,10 @@ def vip_top_grade_chi_square(profile: DataFrame) -> DataFrame:
 def grade_drivers(profile: DataFrame, tests=GRADE_DRIVER_TESTS) -> DataFrame:
     """One result row per test over the analysis table, after checking column roles.
 
-    The analysis table (one row per graded facility) is kept in memory while the six small
-    aggregates read it, so the sources behind it are scanned once.
+    The analysis table (one row per graded facility) is written once for the six small
+    aggregates that read it, so the sources behind it are scanned once.
     """
-    profile = profile.persist(StorageLevel.MEMORY_AND_DISK)
+    profile = written(profile, "profile")
     rows = []
     for test_id, (test, a, b) in enumerate(tests, start=1):
         if test == "chi_square":
@@ -268,25 +271,26 @@ def new_client_sales_forecast(traits: DataFrame, profile: DataFrame, min_peers:
     a mergeable quantile sketch, with the peer count and the peers' most common segment. Peer
     statistics are grouped aggregates joined back on the group keys (NULL keys match NULL keys).
     """
-    graded = (
+    # Four peer levels read the graded facilities: write them rather than rebuild them.
+    graded = written(
         profile.select("ykiho", "Monetary", "Segment")
         .join(traits.drop("yadmNm", "sgguCdNm"), on="ykiho", how="left")
-        .withColumn("_all", F.lit(""))
-        # Four peer levels read the graded facilities; keep them rather than rebuild them.
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .withColumn("_all", F.lit("")),
+        "graded",
     )
     prospects = traits.join(profile.select("ykiho"), on="ykiho", how="left_anti").withColumn("_all", F.lit(""))
     result = prospects.select("ykiho", "yadmNm", "clCdNm", "doctor_band", "equipment_band", "_all")
     for name, keys in PEER_LEVELS:
         keys = list(keys)
         seg_counts = graded.groupBy(*keys, "Segment").agg(F.count(F.lit(1)).alias("_sc"))
-        top_seg = seg_counts.groupBy(*keys).agg(
+        top_seg = seg_counts.groupBy(*[F.col(k).alias(f"_top_{k}") for k in keys]).agg(
             F.max_by("Segment", F.struct(F.col("_sc"), F.col("Segment"))).alias(f"_seg_{name}")
         )
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_top_{k}")) for k in keys])
         peer = graded.groupBy(*keys).agg(
             F.count(F.lit(1)).alias(f"_n_{name}"),
             F.percentile_approx("Monetary", 0.5, 10_000).alias(f"_m_{name}"),
-        ).join(top_seg, on=keys)
+        ).join(top_seg, same)
         if keys == ["_all"]:
             # The widest level is one group: its figures are three scalars, added as literals.
             overall = peer.first()

@@ -29,9 +29,6 @@ RENAME = {
     "gradeNm": "구분 코드명",
 }
 
-# Largest tag vocabulary one topic may widen into columns.
-MAX_TAGS = 1_000
-
 _REPLY_COLUMNS = ["response_id", "status", "body", "fetched_at"]
 
 
@@ -73,14 +70,12 @@ def items_of_topic(items: DataFrame, topic: str, tags: tuple[str, ...]) -> DataF
 
 
 def topic_tags(records: DataFrame) -> dict[str, list[str]]:
-    """Tags seen per topic, sorted; at most ``MAX_TAGS`` per topic is accepted."""
+    """Tags seen per topic, sorted."""
     rows = records.select("topic", "tag").distinct().collect()
     tags: dict[str, list[str]] = {}
     for r in rows:
         tags.setdefault(r["topic"], []).append(r["tag"])
-    for t, names in tags.items():
-        if len(names) > MAX_TAGS:
-            raise ValueError(f"topic {t} has more than {MAX_TAGS} tags")
+    for names in tags.values():
         names.sort()
     return tags
 

@@ -27,13 +27,15 @@ def with_attribute_entries(df: DataFrame, cell: str = "attributes", out: str = "
     optimizer evaluates the parse and the cleaning once per row.
     """
     c = F.col(cell)
+    options = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
     parsed = df.select(
         "*",
         F.explode(
             F.array(
                 F.struct(
-                    F.from_json(c, "array<map<string,string>>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}).alias("p"),
-                    F.trim(c).startswith("[").alias("is_array"),
+                    # Text after the array shows in one of two wrappings: as a field and as an element.
+                    F.from_json(F.concat(F.lit('{"a":'), c, F.lit("}")), "a array<map<string,string>>", options)["a"].alias("p"),
+                    (F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<array<map<string,string>>>", options)) == 1).alias("is_array"),
                 )
             )
         ).alias("_pj"),

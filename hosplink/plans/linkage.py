@@ -9,7 +9,7 @@ from __future__ import annotations
 import sys
 
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql.types import DoubleType
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.text import second_token, token_sort_key
 from ..operators.components import member_components
 from ..operators.similarity import lcs_length, top_matches
+from ..session import written
 
 CANDIDATES = 5
 
@@ -25,22 +26,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def ordered_registry(listings: DataFrame) -> DataFrame:
-    """Registry rows with a name, with ``reg_order``: a bigint sorting as (region, page, item).
+    """Registry rows with a name, with ``reg_order``: numbers rising by region, page and item.
 
-    Only the distinct region codes are ranked (a handful of rows), so no global sort runs.
+    The numbers come from a distributed sort and are written with the rows, so they stay fixed.
     """
-    rows = listings.where(F.col("yadmNm").isNotNull())
-    regions = rows.select("region_code").distinct().withColumn(
-        "_region_rank", F.row_number().over(Window.orderBy("region_code")).cast("bigint")
-    )
-    order = (
-        F.col("_region_rank") * F.lit(1 << 40)
-        + F.col("page_no").cast("bigint") * F.lit(1 << 20)
-        + F.col("item_no").cast("bigint")
-    )
-    return rows.join(regions, on="region_code").withColumn("reg_order", order).drop("_region_rank").withColumn(
-        "norm", token_sort_key("yadmNm")
+    rows = listings.where(F.col("yadmNm").isNotNull()).select(
+        "region_code", "page_no", "item_no", "ykiho", "yadmNm", "sgguCdNm", token_sort_key("yadmNm").alias("norm")
     )
+    ordered = rows.orderBy("region_code", "page_no", "item_no").withColumn("reg_order", F.monotonically_increasing_id())
+    return written(ordered, "registry")
 
 
 def named_clients(clients: DataFrame) -> DataFrame:
@@ -54,12 +48,10 @@ def link_clients(clients: DataFrame, registry: DataFrame) -> DataFrame:
     the rest by the bounded similarity search; results fan back out to client rows by form.
     """
     reg = ordered_registry(registry)
-    # The registry side is read by the exact pass, the search and the final join: keep it.
     first_by_norm = (
         reg.groupBy("norm")
         .agg(F.min_by(F.struct("ykiho", "yadmNm", "reg_order"), F.col("reg_order")).alias("_r"))
         .select("norm", "_r.ykiho", F.col("_r.yadmNm").alias("public_name"), "_r.reg_order")
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     c = named_clients(clients)
     left = c.select(F.col("norm").alias("left_id"), F.col("norm").alias("left_norm")).distinct()
@@ -90,7 +82,7 @@ def fuzzy_candidates(clients: DataFrame, registry: DataFrame, k: int = CANDIDATE
     A client's district is the second token of its address; a registry row's is ``sgguCdNm``.
     The district blocks the search, and a crowded district is split over several tasks.
     """
-    reg = ordered_registry(registry).where(F.col("sgguCdNm").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    reg = ordered_registry(registry).where(F.col("sgguCdNm").isNotNull())
     c = named_clients(clients).where(F.col("address").isNotNull()).withColumn("block", second_token("address"))
     c = c.select("client_code", "norm", "block")
     c = c.where(F.col("block").isNotNull())

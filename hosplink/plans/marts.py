@@ -5,12 +5,12 @@ Each mart aggregates before it joins, so the joins meet one row per key on the a
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import int_from_text, labelled_entry
 from ..operators.rollup import any_flag, distinct_list, labelled_list
+from ..session import written
 from .details import good_items, items_of_topic, topic_items
 from .rfm import unique_lines
 
@@ -108,7 +108,7 @@ def facility_features(responses: DataFrame, clients: DataFrame) -> DataFrame:
     facility items yields k * k * max(m, 1) * max(g, 1) rows.
     """
     # Every part reads the same replies: parse them once for all topics and keep the items.
-    items = good_items(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    items = written(good_items(responses), "items")
     departments = items_of_topic(items, "dgsbjt_info", DEPARTMENT_TAGS)
     base = departments.select("ykiho", F.col("yadmNm").alias("hospital_name")).distinct()
     doctors = department_doctor_lists(departments).select("ykiho", "doctors_by_subject")
@@ -183,7 +183,7 @@ def equipment_master(equipment: DataFrame, mapping: DataFrame, exclude_legacy: b
     """
     m = sku_mapping_dedup(mapping)
     e = equipment.select("equip_sku", "model_name", "product_name", F.col("sku").alias("_e_sku"))
-    joined = e.join(m.select(F.col("sku").alias("SKU"), F.col("equip_category").alias("category")),
+    joined = e.join(m.select(F.col("sku").alias("SKU"), F.col("equip_category").alias("category")).distinct(),
                     F.col("_e_sku") == F.col("SKU"), "left")
     rows = joined.select("category", "equip_sku", "model_name", "SKU", "product_name").distinct()
     if exclude_legacy:

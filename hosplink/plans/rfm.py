@@ -8,12 +8,12 @@ its shuffle carries one row per customer and partition.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import SEGMENTS, segment_label
 from ..operators.quantiles import approx_quintile_edges, quintile_bin, quintile_cut_points, quintile_edges
+from ..session import written
 
 AS_OF = "2025-06-30 00:00:00"
 METRICS = ("Recency", "Frequency", "Monetary")
@@ -69,7 +69,7 @@ def rfm_scores(metrics: DataFrame, key: str = "ykiho") -> DataFrame:
     The twelve cut points are exact order statistics over all customers; they are the only
     values brought to the driver, and scoring is then a projection.
     """
-    metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = written(metrics, "metrics")
     cuts = quintile_cut_points(metrics, METRICS)
     r = (F.lit(6) - quintile_bin(F.col("Recency"), cuts["Recency"])).cast("int")
     f = quintile_bin(F.col("Frequency"), cuts["Frequency"])

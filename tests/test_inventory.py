@@ -46,3 +46,11 @@ def test_attribute_keys(spark):
 def test_clean_headers(spark):
     df = spark.createDataFrame([(1, 2)], "` *Lot ` int, `a*` int")
     assert inventory.clean_headers(df).columns == ["Lot", "a"]
+
+
+def test_cells_around_the_array(spark):
+    entry = '[{"name": "Lot", "value": "1"}]'
+    cells = ["\n" + entry, entry + "\t", entry + " trailing", entry + "]", entry + ", " + entry, '{"name": "Lot", "value": "1"}']
+    rows = spark.createDataFrame(list(enumerate(cells)), "item_id long, attributes string")
+    got = [len(r.entries) for r in inventory.with_attribute_entries(rows).orderBy("item_id").collect()]
+    assert got == [1, 1, 0, 0, 0, 0]

@@ -82,3 +82,9 @@ def test_box_summary(spark):
     got = {r.g: tuple(r)[1:] for r in stats.box_summary(df, "g", "v").collect()}
     assert got["a"] == (9, 3.0, 5.0, 7.0, 1.0, 8.0, 1)
     assert got["b"] == (1, 5.0, 5.0, 5.0, 5.0, 5.0, 0)
+
+
+def test_anova_of_equal_values_has_no_statistic(spark):
+    rows = [(g, 0.1) for g in "aaabbbbbccccccc"]
+    r = stats.anova(spark.createDataFrame(rows, "g string, v double"), "g", "v").first()
+    assert r.f_stat is None and r.p_value is None
