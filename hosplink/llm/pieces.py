@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 CACHED_WORDS = 200_000
+CELLS = 1_000_000
 NORMAL, UNKNOWN, USER, BYTE, MERGING = 1, 2, 4, 6, 2
 _CHUNK = re.compile(r" *[^ ]+| +")
 
@@ -79,71 +81,97 @@ class PieceModel:
         self.signs_apart = not any(re.search(r"[^\W\d_][.,]", self.pieces[i]) for i in use)
         self.trie = double_array([self.pieces[i].encode() for i in use], use)
         self.unknown = float(self.scores[use].min()) - UNKNOWN_PENALTY
-        self.bytes = {int(self.pieces[i][1:-1], 16): i for i, k in enumerate(self.kinds) if k == BYTE}
-        self.none = int(np.flatnonzero(self.kinds == UNKNOWN)[0])
+        self.reach = max(4, *(len(self.pieces[i].encode()) for i in use))
+        self.size = np.array([*(len(p.encode()) for p in self.pieces), 4, 3, 2, 1])
+        self.bytes = np.full(256, np.flatnonzero(self.kinds == UNKNOWN)[0])
+        for i in np.flatnonzero(self.kinds == BYTE):
+            self.bytes[int(self.pieces[i][1:-1], 16)] = i
         self.plain = [
             bytes([int(p[1:-1], 16)]) if k == BYTE else p.encode() if k in (NORMAL, USER) else b""
             for p, k in zip(self.pieces, self.kinds, strict=True)
         ]
 
-    def split(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each word's likeliest split."""
+    def split(self, words: list[str]) -> list[bytes]:
+        """The ids of each word's likeliest split, as the bytes of an int32 array."""
         coded = [w.encode("utf-8", "replace") for w in words]
-        length = np.array([len(c) for c in coded], np.int64)
-        text = np.frombuffer(b"\0".join([*coded, b"\0" * 8]), np.uint8)
-        first = np.cumsum(length + 1) - length - 1
-        begins = np.flatnonzero((text[: int(first[-1] + length[-1])] & 0xC0) != 0x80)
-        begins = begins[text[begins] != 0] if b"\0" not in b"".join(coded) else np.setdiff1d(begins, first[1:] - 1)
-        base, check, value = self.trie
-        lead = text[begins]
-        width = 1 + (lead >= 0xC0) + (lead >= 0xE0).astype(int) + (lead >= 0xF0)
-        start, state, met, single = begins, np.zeros(len(begins), np.int64), [], np.zeros(len(text), bool)
-        step = 0
-        while len(start):
-            code = text[np.minimum(start + step, len(text) - 1)]
-            to = base[state] + code
-            on = (check[to] == state) & (code > 0)
-            start, state, step = start[on], to[on], step + 1
-            hit = value[state] >= 0
-            met.append((start[hit], start[hit] + step, value[state[hit]]))
-        char_end = np.zeros(len(text) + 8, np.int64)
-        char_end[begins] = begins + width
-        a, b, piece = (np.concatenate(x) for x in zip(*met, strict=True)) if met else (np.zeros(0, np.int64),) * 3
-        single[a[b == char_end[a]]] = True
-        lost = begins[~single[begins]]
-        a, b = np.concatenate([a, lost]), np.concatenate([b, char_end[lost]])
-        piece = np.concatenate([piece, np.full(len(lost), -1)]).astype(np.int64)
-        score = np.where(piece >= 0, self.scores[piece], self.unknown)
-        depth = b - np.repeat(first, length + 1)[a]
-        order = np.argsort(depth * len(text) + b)
-        a, b, piece, score, depth = a[order], b[order], piece[order], score[order], depth[order]
-        best = np.full(len(text) + 8, -np.inf)
-        best[first] = 0
-        back = np.zeros(len(text) + 8, np.int64)
-        edges = np.flatnonzero(np.r_[True, depth[1:] != depth[:-1], True]) if len(depth) else [0]
-        for i, j in zip(edges[:-1], edges[1:], strict=True):
-            total = best[a[i:j]] + score[i:j]
-            rise = np.argsort(total, kind="stable")
-            best[b[i:j][rise]] = total[rise]
-            back[b[i:j][rise]] = i + rise
-        at, live, path = first + length, np.arange(len(words)), []
+        order = sorted(range(len(coded)), key=lambda i: len(coded[i]))
+        lengths = [len(coded[i]) for i in order]
+        out, i = [b""] * len(coded), bisect_right(lengths, 0)
+        while i < len(order):
+            longest = lengths[i] + lengths[i] // 4
+            j = min(bisect_right(lengths, longest), i + max(1, CELLS // (longest * min(longest, self.reach))))
+            ids, ends = self._search([coded[k] for k in order[i:j]])
+            start = 0
+            for k, end in zip(order[i:j], (4 * ends).tolist(), strict=True):
+                out[k], start = ids[start:end], end
+            i = j
+        return out
+
+    def _search(self, words: list[bytes]) -> tuple[bytes, np.ndarray]:
+        """The ids of words of similar length, end to end, and where each word's end.
+
+        Row i of the tables belongs to the i-th byte of every word. ``best`` is the largest sum of
+        scores up to there and ``last`` the piece that ends there; a character without a piece
+        counts as minus its number of bytes.
+        """
+        n, length = len(words), np.array([len(w) for w in words])
+        rows, reach = int(length.max()), min(int(length.max()), self.reach)
+        joined = np.frombuffer(b"".join(words), np.uint8)
+        text = np.zeros((n, rows + reach), np.uint8)
+        text[np.arange(rows + reach) < length[:, None]] = joined
+        text = np.ascontiguousarray(text.T)
+        flat, (base, check, value) = text.ravel(), self.trie
+        best, last = np.full((rows + reach + 1, n), -np.inf), np.zeros((rows + reach + 1, n), np.int32)
+        best[0] = 0
+        step = max(1, CELLS // (reach * n))
+        for top in range(0, rows, step):
+            part = text[top : min(top + step, rows)]
+            score, piece = np.full((len(part), reach, n), -np.inf, np.float32), np.zeros((len(part), reach, n), np.int32)
+            begins = (part & 0xC0) != 0x80
+            begins &= np.arange(top, top + len(part))[:, None] < length
+            row, word = np.nonzero(begins)
+            at, cell, state = (row + top) * n + word, row * (reach * n) + word, np.zeros(len(row), np.int32)
+            lead = flat[at]
+            width = 1 + (lead >= 0xC0) + (lead >= 0xE0).astype(np.int64) + (lead >= 0xF0)
+            alone = cell + (width - 1) * n
+            for _ in range(reach):
+                code = flat[at]
+                to = base[state] + code
+                on = np.flatnonzero((check[to] == state) & (code > 0))
+                if not len(on):
+                    break
+                at, cell, state = at[on], cell[on], to[on]
+                found = value[state]
+                hit = np.flatnonzero(found >= 0)
+                score.ravel()[cell[hit]], piece.ravel()[cell[hit]] = self.scores[found[hit]], found[hit]
+                at, cell = at + n, cell + n
+            lost = score.ravel()[alone] == -np.inf
+            score.ravel()[alone[lost]], piece.ravel()[alone[lost]] = self.unknown, -width[lost]
+            for i in range(len(part)):
+                here = slice(top + i + 1, top + i + 1 + reach)
+                total = best[top + i] + score[i]
+                better = total > best[here]
+                np.copyto(best[here], total, where=better)
+                np.copyto(last[here], piece[i], where=better)
+        at, live, path, count = length.copy(), np.arange(n), [], np.zeros(n, np.int64)
         while len(live):
-            on = at > first[live]
-            at, live = at[on], live[on]
-            edge = back[at]
-            path.append((live, edge))
-            at = a[edge]
-        who, edge = (np.concatenate(x) for x in zip(*path[::-1], strict=True))
-        order = np.argsort(who, kind="stable")
-        who, edge = who[order], edge[order]
-        ids = piece[edge]
-        if (ids < 0).any():
-            raw = [
-                [int(p)] if p >= 0 else [self.bytes.get(int(c), self.none) for c in text[a[e] : b[e]]]
-                for p, e in zip(ids, edge, strict=True)
-            ]
-            who, ids = np.repeat(who, [len(r) for r in raw]), np.array([x for r in raw for x in r])
-        return np.split(ids.astype(np.int32), np.searchsorted(who, np.arange(1, len(words))))
+            ids = last[at[live], live]
+            path.append((live, ids))
+            count[live] += 1
+            at[live] -= self.size[ids]
+            live = live[at[live] > 0]
+        ends = np.cumsum(count)
+        out = np.empty(int(ends[-1]), np.int32)
+        for i, (live, ids) in enumerate(path, 1):
+            out[ends[live] - i] = ids
+        if (out < 0).any():
+            size, many = self.size[out], np.where(out < 0, -out, 1)
+            before = np.cumsum(many)
+            nth = np.arange(before[-1]) - np.repeat(before - many, many)
+            code = joined[np.repeat(np.cumsum(size) - size, many) + nth]
+            ends = before[ends - 1]
+            out = np.where(np.repeat(out < 0, many), self.bytes[code], np.repeat(out, many)).astype(np.int32)
+        return out.tobytes(), ends
 
 
 def load(path: str) -> PieceModel:
@@ -173,11 +201,8 @@ class WordPieces(dict):
             self.clear()
         new = words.difference(self)
         signed = [w for w in new if w[-1] in ".," and w[-2:-1].isalpha()] if self.model.signs_apart else []
-        new = sorted(new.difference(signed).union(w[:-1] for w in signed).union(".,").difference(self), key=len)
-        for i in range(0, len(new), 20_000):
-            part = new[i : i + 20_000]
-            for w, ids in zip(part, self.model.split([w.replace(" ", SPACE) for w in part]), strict=True):
-                self[w] = ids.tobytes()
+        new = list(new.difference(signed).union(w[:-1] for w in signed).union(".,").difference(self))
+        self.update(zip(new, self.model.split([w.replace(" ", SPACE) for w in new]), strict=True))
         for w in signed:
             self[w] = self[w[:-1]] + self[w[-1]]
 

@@ -29,7 +29,7 @@ def test_splits_equal_the_library_on_the_same_scores(model):
     theirs = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
     for text in TEXTS:
         chunks = [c.replace(" ", pieces.SPACE) for c in pieces._CHUNK.findall(" " + text)]
-        mine = np.concatenate(model.split(chunks)).tolist()
+        mine = np.frombuffer(b"".join(model.split(chunks)), np.int32).tolist()
         ids = theirs.encode(text)
         gain = model.scores[[i for i in mine if model.kinds[i] == 1]].sum() - model.scores[[i for i in ids if model.kinds[i] == 1]].sum()
         assert mine == ids or (len(mine) == len(ids) and abs(gain) < 1e-2), text
