@@ -207,6 +207,18 @@ class WordPieces(dict):
             self[w] = self[w[:-1]] + self[w[-1]]
 
 
+def encode_texts(known: WordPieces, values: list[str]) -> list[np.ndarray]:
+    """The ids of each text; an empty text has none."""
+    split = [_CHUNK.findall(" " + t) if t else [] for t in values]
+    known.learn(set().union(*split))
+    return [np.frombuffer(b"".join(map(known.__getitem__, s)), np.int32) for s in split]
+
+
+def decode_ids(model: PieceModel, ids: np.ndarray) -> str:
+    """The text of ids; ``▁`` in a text comes back as a space."""
+    return b"".join(map(model.plain.__getitem__, ids.tolist())).decode("utf-8", "replace").replace(SPACE, " ")[1:]
+
+
 def encoder(model: PieceModel):
     """A column function from texts to arrays of ids. NULL and empty texts have no ids."""
 
@@ -214,24 +226,18 @@ def encoder(model: PieceModel):
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = WordPieces(model)
         for batch in batches:
-            values, out = texts(batch), []
-            for i, j in portions(values):
-                split = [_CHUNK.findall(" " + t) if t else [] for t in values[i:j]]
-                known.learn(set().union(*split))
-                out += [np.frombuffer(b"".join(map(known.__getitem__, s)), np.int32) for s in split]
-            yield pd.Series(out, dtype=object)
+            values = texts(batch)
+            yield pd.Series([x for i, j in portions(values) for x in encode_texts(known, values[i:j])], dtype=object)
 
     return encode
 
 
 def decoder(model: PieceModel):
-    """A column function from arrays of ids back to texts; ``▁`` in a text comes back as a space."""
+    """A column function from arrays of ids back to texts, NULL to the empty text."""
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        plain = model.plain
-        joined = (b"".join(map(plain.__getitem__, x.tolist())) if x is not None else b"" for x in ids)
-        return pd.Series([x.decode("utf-8", "replace").replace(SPACE, " ")[1:] for x in joined], dtype=object)
+        return pd.Series(["" if x is None else decode_ids(model, x) for x in ids], dtype=object)
 
     return decode
 
@@ -240,8 +246,19 @@ def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
     """The ids of every document, their number, and whether decoding gives the text back.
 
     ``model_file`` is by default ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+    Texts are encoded and decoded in one pass, about a million characters at a time.
     """
     model = load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
-    coded = read(spark, data_dir, "documents").select("doc_id", "text", encoder(model)("text").alias("ids"))
-    same = decoder(model)("ids") == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", F.size("ids").alias("n_pieces"), same.alias("round_trip"), "ids")
+
+    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordPieces(model)
+        for batch in batches:
+            values = texts(batch.pop("text"))
+            for i, j in portions(values, 1_000_000):
+                ids = encode_texts(known, values[i:j])
+                same = [decode_ids(model, x) == t for x, t in zip(ids, values[i:j], strict=True)]
+                yield batch.iloc[i:j].assign(n_pieces=[len(x) for x in ids], round_trip=same, ids=ids)
+
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInPandas(code, f"doc_id {kind}, n_pieces int, round_trip boolean, ids array<int>")
