@@ -3,7 +3,7 @@
 Every function takes ``(spark, data_dir)`` — ``data_dir`` holds one Parquet table per name in
 ``sources.tables.SCHEMAS`` — and returns a lazy DataFrame; nothing is collected except small
 bounded values some steps need (quantile cut points, tag names, convergence flags). The
-``outputs`` module writes results where a job publishes files.
+``publish`` module writes results where a job publishes files.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import stats
-from .plans import analysis, details, devices, inventory, linkage, marts, registry, rfm
+from .plans import analysis, commerce, details, devices, inventory, linkage, marts, registry, rfm
 from .sources import tables
 from .sources.replies import with_reply_checks
 
@@ -330,4 +330,24 @@ def churn_watch(spark, data_dir):
 
 
 def registry_change_log(spark, data_dir):
-    return registry.registry_change_log(registry.registry_extract(_t(spark, data_dir, "registry_responses"), with_fetched_at=True))
+    return registry.registry_change_log(registry.every_listing(_t(spark, data_dir, "registry_responses")))
+
+
+# --- what clients buy -------------------------------------------------------------------------
+
+def client_product_margin(spark, data_dir):
+    return commerce.client_product_margin(_sales(spark, data_dir), _t(spark, data_dir, "purchase_prices"))
+
+
+def grade_change_sales(spark, data_dir):
+    return commerce.grade_change_sales(_t(spark, data_dir, "client_grade_history"), _sales(spark, data_dir))
+
+
+def bought_together(spark, data_dir):
+    return commerce.bought_together(_sales(spark, data_dir))
+
+
+def market_coverage(spark, data_dir):
+    return commerce.market_coverage(
+        registry_upsert(spark, data_dir), prospect_facilities(spark, data_dir), rfm_metrics(spark, data_dir)
+    )

@@ -29,12 +29,17 @@ def registry_pages(responses: DataFrame) -> DataFrame:
 def kept_pages(pages: DataFrame) -> DataFrame:
     """Good pages numbered below each region's first absent or bad page.
 
-    Among a region's good pages in page order, page p is in the unbroken run from 1 exactly
-    when it is the p-th good page.
+    That page is 1 or follows a good page, so each good page marks itself and the next number, and
+    the first number marked by no good page ends the run. Marks carry no items.
     """
+    mark = lambda page, good: F.struct(page.cast("int").alias("page"), F.lit(good).alias("good"))
+    start = F.array(mark(F.lit(1), False))
+    own = F.array(mark(F.col("page_no"), True), mark(F.col("page_no") + 1, False))
+    marks = pages.select("region_code", F.explode(F.when(F.col("good") & (F.col("page_no") >= 1), F.concat(start, own)).otherwise(start)).alias("m"))
+    seen = marks.groupBy("region_code", "m.page").agg(F.max("m.good").alias("_good"))
+    ends = seen.where(~F.col("_good")).groupBy("region_code").agg(F.min("page").alias("_end"))
     good = pages.where(F.col("good") & (F.col("page_no") >= 1))
-    run = Window.partitionBy("region_code").orderBy("page_no")
-    return good.withColumn("_nth", F.row_number().over(run)).where(F.col("page_no") == F.col("_nth")).drop("_nth")
+    return good.join(ends, "region_code").where(F.col("page_no") < F.col("_end")).drop("_end")
 
 
 def registry_extract(responses: DataFrame, with_fetched_at: bool = False) -> DataFrame:
@@ -103,21 +108,26 @@ def facility_table(responses: DataFrame) -> DataFrame:
 def merge_page_replies(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Fold a batch of landed registry replies into the per-page reply state.
 
-    The state keeps, per (region_code, page_no), the latest reply and the number of replies
-    seen by response id, so folding the same replies again, or batches in any order or split,
-    gives the same state; the facility table is derived from it with ``facility_table``.
+    The state keeps every reply once, by response id, so folding the same replies again, or batches
+    in any order or split, gives the same state; ``facility_table`` derives the facilities.
     """
     rows = batch if current is None else current.unionByName(batch)
     return rows.dropDuplicates(["response_id"])
 
 
+def every_listing(responses: DataFrame) -> DataFrame:
+    """Facility listings of all good replies, those replaced by a later crawl of their page included."""
+    items = explode_items(with_reply_checks(responses).where(F.col("reason").isNull()))
+    return items.select("region_code", "page_no", "item_no", *[item_field(f).alias(f) for f in REGISTRY_FIELDS], "fetched_at")
+
+
 CHANGE_FIELDS = ("yadmNm", "clCdNm", "sgguCdNm", "addr")
 
 
 def registry_change_log(listings: DataFrame) -> DataFrame:
     """Field changes between a facility's successive registry listings.
 
-    Listings (with the fetched_at of their page's used reply) are ordered per ykiho by
+    Listings (of every good reply, with its fetched_at) are ordered per ykiho by
     (fetched_at, region_code, page_no, item_no), the order the facility table resolves ties
     in; each field whose value differs from the previous listing's (NULL-aware) gives one row
     with the old and new value. A facility has few listings, so its window stays small.

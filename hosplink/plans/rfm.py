@@ -207,12 +207,13 @@ def churn_watch(sales: DataFrame, as_of: str = AS_OF, factor: float = 2.0) -> Da
 
     Lines reduce to distinct (facility, order day) pairs first — at most one row per calendar
     day per facility, so even the largest facility's window is bounded by the days in the
-    data. ``typical_gap`` is the median gap in days between consecutive order days;
-    ``overdue`` is true when the days since the last order day exceed ``factor`` times it.
-    Facilities with a single order day have no gap and a NULL verdict.
+    data. ``typical_gap`` is the median gap in days between consecutive order days; a facility is
+    overdue when the days since its last order day exceed ``factor`` times it. Returns and lines
+    from the as-of time on are no orders; a single order day tells no rhythm.
     """
     days = (
-        sales.where(F.col("ykiho").isNotNull() & F.col("order_id").isNotNull())
+        sales.where(F.col("ykiho").isNotNull() & F.col("order_id").isNotNull() & (F.col("quantity") > 0))
+        .where(F.col("sales_date") < F.lit(as_of).cast("timestamp_ntz"))
         .select("ykiho", F.to_date("sales_date").alias("day"))
         .distinct()
     )
@@ -230,5 +231,4 @@ def churn_watch(sales: DataFrame, as_of: str = AS_OF, factor: float = 2.0) -> Da
         "order_days",
         since.alias("days_since"),
         "typical_gap",
-        F.when(F.col("typical_gap").isNotNull() & (F.col("typical_gap") > 0), since > F.lit(factor) * F.col("typical_gap")).alias("overdue"),
-    )
+    ).where(F.col("days_since") > F.lit(factor) * F.col("typical_gap"))

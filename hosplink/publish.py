@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from . import jobs
 from .plans import details, registry, rfm
+from .session import exists
 from .sources import files, tables
 
 
@@ -52,13 +53,10 @@ def publish(spark: SparkSession, job: str, data_dir: str, out_dir: str) -> None:
         state_root = f"{out}/registry_pages"
         batch = tables.read_table(spark, data_dir, "registry_responses")
         current, version = None, 0
-        try:
+        if exists(spark, state_root):
             states = spark.read.schema(tables.SCHEMAS["registry_responses"] + ", v int").parquet(state_root)
-            last = states.agg(F.max("v")).first()[0]
-            if last is not None:
-                current, version = states.where(F.col("v") == last).drop("v"), last
-        except Exception:  # first run: no state yet
-            current = None
+            version = states.agg(F.max("v")).first()[0] or 0
+            current = states.where(F.col("v") == version).drop("v") if version else None
         merged = registry.merge_page_replies(current, batch)
         _parquet(merged, f"{state_root}/v={version + 1}")
         state = spark.read.schema(tables.schema_of("registry_responses")).parquet(f"{state_root}/v={version + 1}")

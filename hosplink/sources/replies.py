@@ -1,8 +1,7 @@
 """Landed API replies: choose the reply that counts, validate it, and read its items.
 
 The registry, detail and device collectors land one row per HTTP request with the raw XML
-body. Everything here is a column expression or a plain aggregate, so parsing runs inside the
-JVM (``from_xml``) and never leaves whole-stage code for Python.
+body. Parsing runs inside the JVM (``from_xml``) but for bodies of an unusual form.
 
 A reply is *good* when it arrived (status and body present), the HTTP status is 200, the body
 is well-formed XML whose root element is ``response`` and ``response/header/resultCode`` is
@@ -12,8 +11,13 @@ from tag name to text, so topics with different tags share one parser.
 
 from __future__ import annotations
 
+import json
+from xml.etree import ElementTree
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The envelope every reply shares; item children are kept as tag -> text.
 ENVELOPE_SCHEMA = (
@@ -22,13 +26,9 @@ ENVELOPE_SCHEMA = (
     "_corrupt_record string"
 )
 
-# Root element name after an optional XML declaration and comments.
-_ROOT_PATTERN = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?s:.*?)-->\s*)*<([A-Za-z_][\w.:-]*)"
-# The root element must close at the very end of the text (or be self-closed).
-_CLOSED_PATTERN = (
-    r"(?s)^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--.*?-->\s*)*"
-    r"(?:<([A-Za-z_][\w.:-]*)\b[^>]*>.*</\1\s*>|<[A-Za-z_][\w.:-]*\b[^>]*/>)\s*(?:<!--.*?-->\s*)*$"
-)
+# A reply as the services write it: nothing but white space and a declaration before the root.
+_PLAIN_START = r"^(?:<\?xml[^>]*\?>)?\s*<response\s*>"
+_EXACT_SCHEMA = "root string, code string, items array<map<string,string>>"
 
 REASONS = ("no_reply", "http_error", "unparsable", "bad_root", "api_error")
 
@@ -38,6 +38,23 @@ def parse_envelope(body: Column) -> Column:
     return F.from_xml(body, ENVELOPE_SCHEMA, {"mode": "PERMISSIVE"})
 
 
+@F.pandas_udf(StringType())
+def _read_exactly(bodies: pd.Series) -> pd.Series:
+    """Root name, result code and items of well-formed bodies as JSON, NULL for any other."""
+
+    def read(body: str | None) -> str | None:
+        if body is None:
+            return None
+        try:
+            root = ElementTree.fromstring(body.removeprefix("\ufeff"))
+        except (ElementTree.ParseError, ValueError):
+            return None
+        items = [{x.tag: "".join(x.itertext()) for x in item} for item in root.findall("body/items/item")]
+        return json.dumps({"root": root.tag, "code": root.findtext("header/resultCode"), "items": items or None})
+
+    return bodies.map(read, na_action="ignore").astype(object)
+
+
 def with_reply_checks(df: DataFrame, body: str = "body", status: str | None = "status") -> DataFrame:
     """Add the validation columns of a reply.
 
@@ -46,28 +63,32 @@ def with_reply_checks(df: DataFrame, body: str = "body", status: str | None = "s
     among no_reply, http_error, unparsable, bad_root and api_error, or NULL for a good reply.
     With ``status=None`` the HTTP status is ignored and only the body is judged.
 
-    The body is parsed once per row: the parse and the two pattern tests sit behind a one-row
-    generator, which the optimizer does not inline into the checks that read them.
+    Bodies in the services' plain form are parsed by ``from_xml``, once per row: the parse sits
+    behind a one-row generator, which the optimizer does not inline into the checks. The few others
+    (broken, or with a DOCTYPE, instructions, comments or several roots) go to an XML parser
+    that judges the whole text.
     """
     b = F.col(body)
+    end = F.substring(b, F.locate("</response", b), F.length(b))
     once = F.struct(
         parse_envelope(b).alias("env"),
-        b.rlike(_CLOSED_PATTERN).alias("closed"),
-        F.regexp_extract(b, _ROOT_PATTERN, 1).alias("root"),
+        (b.rlike(_PLAIN_START) & end.rlike(r"^</response\s*>\s*$")).alias("plain"),
     )
     parsed = df.select("*", F.explode(F.array(once)).alias("_p"))
     env = F.col("_p.env")
-    well_formed = b.isNotNull() & env.isNotNull() & env["_corrupt_record"].isNull() & F.col("_p.closed")
-    root = F.col("_p.root")
-    result_code = F.trim(env["header"]["resultCode"])
-    items = env["body"]["items"]["item"]
+    plain = F.coalesce(F.col("_p.plain") & env.isNotNull() & env["_corrupt_record"].isNull(), F.lit(False))
+    parsed = parsed.withColumn("_x", F.from_json(_read_exactly(F.when(~plain, b)), _EXACT_SCHEMA))
+    exact = F.col("_x")
+    wf = plain | exact.isNotNull()
+    root = F.when(plain, "response").otherwise(exact["root"])
+    result_code = F.trim(F.when(plain, env["header"]["resultCode"]).otherwise(exact["code"]))
+    items = F.when(plain, env["body"]["items"]["item"]).otherwise(exact["items"])
     if status is None:
         no_reply = b.isNull()
         http_error = F.lit(False)
     else:
         no_reply = F.col(status).isNull() | b.isNull()
         http_error = F.col(status) != 200
-    wf = F.coalesce(well_formed, F.lit(False))
     reason = (
         F.when(no_reply, "no_reply")
         .when(http_error, "http_error")
@@ -90,17 +111,13 @@ def with_reply_checks(df: DataFrame, body: str = "body", status: str | None = "s
 def latest_reply(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """One row per key: the reply with the latest fetched_at, ties to the larger response_id.
 
-    A grouped ``max_by`` instead of a ranking window: the partial aggregate keeps one candidate
-    per key on the map side, so retries collapse before the shuffle and a hot key never needs a
-    full sort of its rows.
+    Keys and times alone tell which replies a retry has replaced, so no aggregate carries a body.
     """
-    order = F.struct(F.col("fetched_at"), F.col("response_id"))
-    payload = F.struct(*[F.col(c) for c in columns])
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(payload, order).alias("_r"), F.count(F.lit(1)).alias("replies"))
-        .select(*keys, "replies", *[F.col(f"_r.{c}").alias(c) for c in columns])
-    )
+    order = F.struct("fetched_at", "response_id")
+    retried = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("replies"), F.max(order).alias("_latest"))
+    used = df.join(retried.where("replies > 1"), keys, "left")
+    used = used.where(F.col("_latest").isNull() | (order == F.col("_latest")))
+    return used.select(*keys, F.coalesce("replies", F.lit(1)).alias("replies"), *columns)
 
 
 def item_field(name: str) -> Column:

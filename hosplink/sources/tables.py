@@ -45,6 +45,18 @@ SCHEMAS: dict[str, str] = {
 
 DATASET_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Histories that some jobs read beside the data set.
+SCHEMAS |= {
+    "purchase_prices": (
+        "price_id bigint, sku string, valid_from timestamp_ntz, unit_cost decimal(18,2), recorded_at timestamp_ntz"
+    ),
+    "client_grade_history": "change_id bigint, client_code string, grade string, graded_at timestamp_ntz",
+    "registry_recrawls": (
+        "response_id bigint, crawl_no int, region_code string, page_no int, status int, body string, "
+        "fetched_at timestamp_ntz"
+    ),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of one table under a data directory."""

@@ -1,10 +1,8 @@
 """RFM metrics kept current while sales lines land.
 
-Sales lines land as Parquet files in ``loaded_at`` order, give or take the watermark delay (7 days
-by default). The streaming query drops copies of a line by ``line_id`` within a watermark on
-``loaded_at`` (copies share every column, so they share ``loaded_at``; state for a line is
-released once the watermark passes it, and a copy landing after that is still recognised as
-older than the watermark and skipped), then keeps
+Sales lines land as Parquet files. The streaming query drops copies of a line by ``line_id``, however
+late they land: the state store keeps every line id, so use the RocksDB provider, which holds state on
+disk, where lines are many. It then keeps
 running per-facility aggregates in Spark's state store. Every micro-batch writes the facilities
 whose aggregates changed, stamped with the batch id, to its own folder; a replayed batch
 finds its folder committed and writes nothing, so restarts neither lose nor double-count lines. The current table is
@@ -18,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.rfm import AS_OF, days_before
+from ..session import exists
 from ..sources.tables import schema_of
 
 _TABLE_SCHEMA = (
@@ -25,15 +24,9 @@ _TABLE_SCHEMA = (
 )
 
 
-def running_metrics(lines: DataFrame, watermark: str = "7 days") -> DataFrame:
+def running_metrics(lines: DataFrame) -> DataFrame:
     """Per-facility running aggregates of a stream of sales lines, each line counted once."""
-    # Watermarks need a zoned timestamp; the shift by the session zone keeps the order.
-    unique = (
-        lines.where(F.col("ykiho").isNotNull())
-        .withColumn("_loaded", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("_loaded", watermark)
-        .dropDuplicatesWithinWatermark(["line_id"])
-    )
+    unique = lines.where(F.col("ykiho").isNotNull()).dropDuplicates(["line_id"])
     return unique.groupBy("ykiho").agg(
         F.max("sales_date").alias("last_sale"),
         F.count("order_id").alias("Frequency"),
@@ -41,14 +34,6 @@ def running_metrics(lines: DataFrame, watermark: str = "7 days") -> DataFrame:
     )
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` completed (its success marker exists)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
-
-
 def _upsert(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
@@ -58,7 +43,7 @@ def _upsert(table_dir: str):
             F.coalesce(F.col("Monetary"), F.lit(0)).cast("decimal(28,2)").alias("Monetary"),
         )
         target = f"{table_dir.rstrip('/')}/batch_id={batch_id}"
-        if _committed(batch.sparkSession, target):
+        if exists(batch.sparkSession, f"{target}/_SUCCESS"):
             return  # a replay of a batch already written: same rows, nothing to do
         # A crashed attempt leaves only hidden temporary files, which readers skip.
         rows.write.mode("append").parquet(target)
@@ -73,7 +58,6 @@ def start_rfm_ingest(
     checkpoint_dir: str,
     available_now: bool = True,
     files_per_batch: int | None = 1,
-    watermark: str = "7 days",
 ) -> StreamingQuery:
     """Start keeping the metrics table at ``table_dir`` current from ``landing_dir``."""
     reader = spark.readStream.schema(schema_of("sales_transactions"))
@@ -81,7 +65,7 @@ def start_rfm_ingest(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(landing_dir)
     writer = (
-        running_metrics(stream, watermark)
+        running_metrics(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_upsert(table_dir))

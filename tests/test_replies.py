@@ -149,8 +149,24 @@ def test_registry_change_log(spark):
         (1, "R", 1, 200, page("<ykiho>a</ykiho><yadmNm>old</yadmNm><sgguCdNm>x</sgguCdNm>", "<ykiho>b</ykiho><yadmNm>b</yadmNm>"), T0),
         (2, "S", 1, 200, page("<ykiho>a</ykiho><yadmNm>new</yadmNm><sgguCdNm>x</sgguCdNm>"), T0 + timedelta(days=1)),
         (3, "T", 1, 200, page("<ykiho>a</ykiho><yadmNm>new</yadmNm>"), T0 + timedelta(days=2)),
+        (4, "T", 1, 200, page("<ykiho>a</ykiho><yadmNm>newer</yadmNm>"), T0 + timedelta(days=3)),  # the page again
     ]
     df = spark.createDataFrame(rows, schema_of("registry_responses"))
-    listings = registry.registry_extract(df, with_fetched_at=True)
+    listings = registry.every_listing(df)
     got = sorted((r.ykiho, r.region_code, r.field, r.old_value, r.new_value) for r in registry.registry_change_log(listings).collect())
-    assert got == [("a", "S", "yadmNm", "old", "new"), ("a", "T", "sgguCdNm", "x", None)]
+    assert got == [("a", "S", "yadmNm", "old", "new"), ("a", "T", "sgguCdNm", "x", None), ("a", "T", "yadmNm", "new", "newer")]
+
+
+def test_well_formed_bodies_of_unusual_form(spark):
+    # Bodies made up for the test.
+    good = "<response><header><resultCode>00</resultCode></header><body><items><item><a>1</a></item></items></body></response>"
+    bodies = {
+        "plain": (good, None), "declared": ('<?xml version="1.0" encoding="UTF-8"?>\n' + good, None),
+        "doctype": ("<!DOCTYPE response>" + good, None), "instruction": ("<?show now?>" + good + "<!-- end -->", None),
+        "mark": ("\ufeff" + good, None), "text item": (good.replace("<a>1</a>", "only text"), None),
+        "two roots": (good + good, "unparsable"), "cut": (good[:-4], "unparsable"), "other root": ("<a/>", "bad_root"),
+    }
+    df = spark.createDataFrame([(k, 200, v[0]) for k, v in bodies.items()], "name string, status int, body string")
+    got = {r["name"]: r for r in with_reply_checks(df).collect()}
+    assert {k: r.reason for k, r in got.items()} == {k: v[1] for k, v in bodies.items()}
+    assert all(got[k]["items"] == [{"a": "1"}] for k in ("plain", "declared", "doctype", "instruction", "mark"))

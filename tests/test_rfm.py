@@ -132,23 +132,25 @@ def test_quintile_bins_match_pandas_qcut(spark):
 
 def test_churn_watch_against_plain_python(spark):
     import statistics
-    from datetime import date
+    from datetime import date, datetime
 
     from hosplink import jobs
 
     d = data_dir("sf0.01")
     days = {}
     for r in jobs._sales(spark, d).collect():
-        if r.ykiho is not None and r.order_id is not None:
+        if r.ykiho is not None and r.order_id is not None and r.quantity > 0 and r.sales_date < datetime(2025, 6, 30):
             days.setdefault(r.ykiho, set()).add(r.sales_date.date())
     got = {r.ykiho: r for r in jobs.churn_watch(spark, d).collect()}
-    assert set(got) == set(days)
+    assert got
     for y, ds in days.items():
         ds = sorted(ds)
         gaps = [(b - a).days for a, b in zip(ds, ds[1:])]
         typical = statistics.median(gaps) if gaps else None
         since = (date(2025, 6, 30) - ds[-1]).days
+        assert (y in got) == (typical is not None and since > 2 * typical)
+        if y not in got:
+            continue
         r = got[y]
         assert (r.last_order_day, r.order_days, r.days_since) == (ds[-1], len(ds), since)
         assert r.typical_gap == typical
-        assert r.overdue == (since > 2 * typical if typical else None)

@@ -8,7 +8,7 @@ import pytest
 
 from conftest import data_dir
 from hosplink import jobs
-from hosplink.plans import analysis, marts, rfm
+from hosplink.plans import analysis, commerce, marts, rfm
 
 STATEMENTS = {
     "sales_line_dedup": rfm.SALES_LINE_DEDUP_SQL,
@@ -24,6 +24,9 @@ STATEMENTS = {
     "equipment_master": marts.EQUIPMENT_MASTER_SQL,
     "equipment_master_intended": marts.EQUIPMENT_MASTER_INTENDED_SQL,
     "monthly_category_sales": marts.MONTHLY_CATEGORY_SALES_SQL,
+    "client_product_margin": commerce.CLIENT_PRODUCT_MARGIN_SQL,
+    "grade_change_sales": commerce.GRADE_CHANGE_SALES_SQL,
+    "bought_together": commerce.BOUGHT_TOGETHER_SQL,
 }
 
 
