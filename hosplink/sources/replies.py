@@ -1,7 +1,7 @@
 """Landed API replies: choose the reply that counts, validate it, and read its items.
 
 The registry, detail and device collectors land one row per HTTP request with the raw XML
-body. Parsing runs inside the JVM (``from_xml``) but for bodies of an unusual form.
+body. Parsing runs inside the JVM (``from_xml``).
 
 A reply is *good* when it arrived (status and body present), the HTTP status is 200, the body
 is well-formed XML whose root element is ``response`` and ``response/header/resultCode`` is
@@ -11,24 +11,23 @@ from tag name to text, so topics with different tags share one parser.
 
 from __future__ import annotations
 
-import json
-from xml.etree import ElementTree
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # The envelope every reply shares; item children are kept as tag -> text.
 ENVELOPE_SCHEMA = (
-    "header struct<resultCode string>, "
-    "body struct<items struct<item array<map<string,string>>>>, "
+    "response array<struct<header struct<resultCode string>, "
+    "body struct<items struct<item array<map<string,string>>>>>>, "
     "_corrupt_record string"
 )
 
-# A reply as the services write it: nothing but white space and a declaration before the root.
-_PLAIN_START = r"^(?:<\?xml[^>]*\?>)?\s*<response\s*>"
-_EXACT_SCHEMA = "root string, code string, items array<map<string,string>>"
+# What may stand before the root: byte-order mark, declaration, comments, instructions, DOCTYPE.
+_PROLOG = r"(?s)^\x{FEFF}?(?:<\?xml[^>]*\?>)?(?:\s+|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>)*"
+# A root element that closes at the end of the text, but for comments and instructions.
+_CLOSED = (
+    r"(?s)^(?:<([A-Za-z_][\w.:-]*)\b[^>]*>.*</\1\s*>|<[A-Za-z_][\w.:-]*\b[^>]*/>)"
+    r"(?:\s+|<!--.*?-->|<\?.*?\?>)*$"
+)
 
 REASONS = ("no_reply", "http_error", "unparsable", "bad_root", "api_error")
 
@@ -38,23 +37,6 @@ def parse_envelope(body: Column) -> Column:
     return F.from_xml(body, ENVELOPE_SCHEMA, {"mode": "PERMISSIVE"})
 
 
-@F.pandas_udf(StringType())
-def _read_exactly(bodies: pd.Series) -> pd.Series:
-    """Root name, result code and items of well-formed bodies as JSON, NULL for any other."""
-
-    def read(body: str | None) -> str | None:
-        if body is None:
-            return None
-        try:
-            root = ElementTree.fromstring(body.removeprefix("\ufeff"))
-        except (ElementTree.ParseError, ValueError):
-            return None
-        items = [{x.tag: "".join(x.itertext()) for x in item} for item in root.findall("body/items/item")]
-        return json.dumps({"root": root.tag, "code": root.findtext("header/resultCode"), "items": items or None})
-
-    return bodies.map(read, na_action="ignore").astype(object)
-
-
 def with_reply_checks(df: DataFrame, body: str = "body", status: str | None = "status") -> DataFrame:
     """Add the validation columns of a reply.
 
@@ -63,26 +45,31 @@ def with_reply_checks(df: DataFrame, body: str = "body", status: str | None = "s
     among no_reply, http_error, unparsable, bad_root and api_error, or NULL for a good reply.
     With ``status=None`` the HTTP status is ignored and only the body is judged.
 
-    Bodies in the services' plain form are parsed by ``from_xml``, once per row: the parse sits
-    behind a one-row generator, which the optimizer does not inline into the checks. The few others
-    (broken, or with a DOCTYPE, instructions, comments or several roots) go to an XML parser
-    that judges the whole text.
+    The text from the root on is parsed inside a wrapper element, which shows a second root. A text
+    that does not fit the envelope, such as an item without tags, is parsed again without it to
+    tell an odd reply from a broken one; the tags of its items are not read. Each parse sits behind a one-row generator, which the
+    optimizer does not inline into the checks that read it.
     """
     b = F.col(body)
-    end = F.substring(b, F.locate("</response", b), F.length(b))
+    core = df.select("*", F.explode(F.array(F.regexp_replace(b, _PROLOG, ""))).alias("_core"))
+    wrapped = F.concat(F.lit("<w>"), F.col("_core"), F.lit("</w>"))
     once = F.struct(
-        parse_envelope(b).alias("env"),
-        (b.rlike(_PLAIN_START) & end.rlike(r"^</response\s*>\s*$")).alias("plain"),
+        parse_envelope(wrapped).alias("env"),
+        F.col("_core").rlike(_CLOSED).alias("closed"),
+        F.regexp_extract("_core", r"^<([A-Za-z_][\w.:-]*)", 1).alias("root"),
+    )
+    parsed = core.select("*", F.explode(F.array(once)).alias("_p"))
+    env, root = F.col("_p.env"), F.col("_p.root")
+    anything = F.from_xml(wrapped, "response array<struct<header struct<resultCode string>>>, _corrupt_record string", {"mode": "PERMISSIVE"})
+    fits = env.isNotNull() & env["_corrupt_record"].isNull()
+    one = F.when(fits, F.coalesce(F.size(env["response"]), F.lit(0)) <= 1).otherwise(
+        anything["_corrupt_record"].isNull() & (F.coalesce(F.size(anything["response"]), F.lit(0)) <= 1)
     )
-    parsed = df.select("*", F.explode(F.array(once)).alias("_p"))
-    env = F.col("_p.env")
-    plain = F.coalesce(F.col("_p.plain") & env.isNotNull() & env["_corrupt_record"].isNull(), F.lit(False))
-    parsed = parsed.withColumn("_x", F.from_json(_read_exactly(F.when(~plain, b)), _EXACT_SCHEMA))
-    exact = F.col("_x")
-    wf = plain | exact.isNotNull()
-    root = F.when(plain, "response").otherwise(exact["root"])
-    result_code = F.trim(F.when(plain, env["header"]["resultCode"]).otherwise(exact["code"]))
-    items = F.when(plain, env["body"]["items"]["item"]).otherwise(exact["items"])
+    wf = F.coalesce(b.isNotNull() & F.col("_p.closed") & one, F.lit(False))
+    reply = F.get(env["response"], F.lit(0))
+    code = F.when(fits, reply["header"]["resultCode"]).otherwise(F.get(anything["response"], F.lit(0))["header"]["resultCode"])
+    result_code = F.trim(code)
+    items = reply["body"]["items"]["item"]
     if status is None:
         no_reply = b.isNull()
         http_error = F.lit(False)
