@@ -3,9 +3,10 @@
 Vectors are lifted by one component so that the largest inner product becomes the smallest distance.
 A bounded sample is halved again and again into equal parts, whose means are the centroids of the
 posting lists. Every vector goes to its nearest centroid, and one near a boundary also to the
-others whose distance is close to that. A query finds its centroids by walking a graph that links each
-centroid to its neighbours, and reads only the lists whose distance is within a ratio of the
-nearest. Each list is compared in blocks of bounded size; a block returns its best few.
+others whose distance is close to that. Centroids are found by walking a graph that links each
+centroid to its neighbours. How many of its nearest lists a query reads is measured: ``TRIED`` queries are
+compared with all rows, and the number is the smallest that finds ``RECALL`` of their true neighbours.
+Each list is compared in blocks of bounded size; a block returns its best few.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ NEAREST = 20
 SAMPLE = 20_000
 LIST = 1_000
 COPIES, COPY_RATIO = 3, 1.03
-LISTS_READ, READ_RATIO = 96, 1.30
+TRIED, RECALL = 200, 0.96
 NEIGHBOURS, ENTRIES = 24, 32
 BLOCK = 4_000
 ROWS = 500
@@ -68,9 +69,14 @@ class PostingLists:
         """The ``n`` nearest centroids of each row and their distances.
 
         The walk starts at fixed entries and keeps the nearest centroids met so far, at least eight;
-        it looks at their neighbours until no nearer one turns up.
+        it looks at their neighbours until no nearer one turns up. Where it would meet most centroids
+        anyway, all are compared at once.
         """
         beam = min(max(n, 8), len(self.centroids))
+        if beam * NEIGHBOURS >= len(self.centroids):
+            d = np.maximum(0, self.norms - 2 * x @ self.centroids.T + 1)
+            best = np.argsort(d, 1, kind="stable")[:, :n]
+            return best, np.sqrt(np.take_along_axis(d, best, 1))
         found = np.broadcast_to(self.entries, (len(x), len(self.entries)))
         while True:
             reach = np.sort(np.concatenate([found, self.graph[found].reshape(len(x), -1)], 1), 1)
@@ -92,10 +98,56 @@ class PostingLists:
         return row, lists[row, at]
 
 
+def _direction(x: np.ndarray) -> np.ndarray:
+    """Queries as points among the lifted vectors."""
+    return np.pad(x / np.linalg.norm(x, axis=1, keepdims=True), ((0, 0), (0, 1)))
+
+
+def _per_row(row: np.ndarray, lists: np.ndarray, n: int) -> list[np.ndarray]:
+    return np.split(lists.astype(np.int32), np.cumsum(np.bincount(row, minlength=n))[:-1])
+
+
+def lists_to_read(rows: DataFrame, index: PostingLists) -> int:
+    """The number of lists in which ``TRIED`` queries find ``RECALL`` of their nearest rows."""
+    tried = rows.where("asks").select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(TRIED).toPandas()
+    if not len(tried):
+        return 1
+    q_ids, q = tried["id"].to_numpy(), _matrix(tried["vector"])
+    order = index.nearest(_direction(q), len(index.centroids))[0]
+    place = np.argsort(order, 1) + 1
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = pd.DataFrame(columns=["query", "less", "id", "vector"], dtype=object)
+        for batch in batches:
+            for i in range(0, len(batch), 4 * ROWS):
+                part = batch.iloc[i : i + 4 * ROWS]
+                ids = part["id"].to_numpy()
+                less = -(q @ _matrix(part["vector"]).T)
+                less[q_ids[:, None] == ids] = np.inf
+                at = np.lexsort((np.broadcast_to(ids, less.shape), less), 1)[:, :NEAREST]
+                query = np.repeat(np.arange(len(q)), at.shape[1])
+                new = part.iloc[at.ravel()].assign(query=query, less=less[query, at.ravel()])
+                new = new[new["less"] < np.inf]
+                best = pd.concat([best, new]) if len(best) else new
+                best = best.sort_values(["query", "less", "id"]).groupby("query").head(NEAREST)
+        yield best[["query", "less", "id", "vector"]]
+
+    element = rows.schema["vector"].dataType.simpleString()
+    found = rows.select("id", "vector").mapInPandas(compare, f"query int, less double, id long, vector {element}")
+    first = F.slice(F.array_sort(F.collect_list(F.struct("less", "id", "vector"))), 1, NEAREST)
+    near = found.groupBy("query").agg(first.alias("found")).select("query", F.explode("found.vector").alias("vector")).toPandas()
+    if not len(near):
+        return 1
+    row, lists = index.choose(index.lift(_matrix(near["vector"])), COPIES, COPY_RATIO)
+    holders = _per_row(row, lists, len(near))
+    needs = [place[k, at].min() for k, at in zip(near["query"], holders, strict=True)]
+    return int(np.quantile(needs, RECALL, method="higher"))
+
+
 def _best_in_block(block: pd.DataFrame) -> pd.DataFrame:
     asks = block["asks"].to_numpy()
     if asks.all() or not asks.any():
-        return pd.DataFrame({"query_id": [], "found": []})
+        return pd.DataFrame(columns=["query_id", "found"], dtype=object)
     q_ids, ids = block["id"].to_numpy()[asks], block["id"].to_numpy()[~asks]
     q, x = _matrix(block["vector"][asks]), _matrix(block["vector"][~asks])
     out = []
@@ -133,6 +185,7 @@ def nearest_vectors(vectors: DataFrame, asks: str, key: str = "vec_id", vector:
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
     total, longest = rows.agg(F.count("*"), F.max(length)).first()
     index = PostingLists(_matrix(sample[sample.map(len) == size]), longest * (1 + 1e-9), total)
+    lists_read = lists_to_read(rows, index)
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -140,16 +193,15 @@ def nearest_vectors(vectors: DataFrame, asks: str, key: str = "vec_id", vector:
             for i in range(0, len(x), ROWS):
                 part, lifted = batch.iloc[i : i + ROWS], index.lift(x[i : i + ROWS])
                 row, at = index.choose(lifted, COPIES, COPY_RATIO)
-                yield part.iloc[row].assign(list=at, asks=False)
+                yield part.assign(lists=_per_row(row, at, len(part)), asks=False)
                 query = np.flatnonzero(part["asks"].fillna(False).to_numpy(bool))
                 if len(query):
-                    plain = x[i : i + ROWS][query]
-                    plain = plain / np.linalg.norm(plain, axis=1, keepdims=True)
-                    row, at = index.choose(np.pad(plain, ((0, 0), (0, 1))), LISTS_READ, READ_RATIO)
-                    yield part.iloc[query[row]].assign(list=at, asks=True)
+                    lists = index.nearest(_direction(x[i : i + ROWS][query]), lists_read)[0]
+                    yield part.iloc[query].assign(lists=list(lists.astype(np.int32)), asks=True)
 
     element = rows.schema["vector"].dataType.simpleString()
-    posted = written(rows.mapInPandas(post, f"id long, vector {element}, asks boolean, list int"), "lists")
+    posted = written(rows.mapInPandas(post, f"id long, vector {element}, asks boolean, lists array<int>"), "lists")
+    posted = posted.withColumn("list", F.explode("lists")).drop("lists")
     blocks = posted.groupBy("list").agg(
         F.ceil(F.count_if(~F.col("asks")) / BLOCK).alias("blocks"), F.ceil(F.count_if("asks") / BLOCK).alias("ask_blocks")
     )

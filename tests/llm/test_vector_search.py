@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 
 from hosplink.llm import vector_search as vs
 
@@ -47,6 +48,19 @@ def test_many_lists_keep_recall(spark, monkeypatch):
     assert np.mean([len(got[q] & {v for v, _ in near}) / 20 for q, near in truth.items()]) > 0.95
 
 
+def test_recall_holds_with_two_thousand_lists(spark, monkeypatch):
+    monkeypatch.setattr(vs, "LIST", 12)
+    x = np.random.default_rng(3).standard_normal((24_600, 32)).astype("f4")
+    frame = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(x)), "embedding": x.tolist()}))
+    got = {}
+    for r in vs.nearest_vectors(frame, "vec_id % 100 = 0").collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    close = x[::100] @ x.T
+    close[np.arange(len(close)), np.arange(len(close)) * 100] = -np.inf
+    truth = np.argsort(-close, 1)[:, :20]
+    assert np.mean([len(got[100 * i] & set(near.tolist())) / 20 for i, near in enumerate(truth)]) > 0.9
+
+
 def test_few_or_no_rows(spark):
     few = spark.createDataFrame([(0, [1.0, 2.0], ""), (1, [1.0, 0.0], "")], SCHEMA)
     assert [tuple(r) for r in vs.nearest_vectors(few, "vec_id = 0").collect()] == [(0, 1, 1, 1.0)]
