@@ -5,7 +5,7 @@ Four stages, each written as Parquet and read again before the next:
 1. ``toxicity`` drops documents that the toxicity model rejects.
 2. ``near_copies`` keeps one document of each group of near-copies, the one with the smallest id.
 3. ``secrets`` replaces credentials in the texts by ``[secret]``; every document stays.
-4. ``packing`` cuts the texts into tokens and places them in sequences of at most 4096.
+4. ``packing`` cuts the texts into tokens and places them, with their ids, in sequences of at most 4096.
 
 All but the last return the columns of the documents they got.
 """
@@ -38,7 +38,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
