@@ -38,8 +38,10 @@ modification, are permitted provided that the following conditions are met:"""
         1: ("# SPDX-License-Identifier: GPL-2.0", {(1, "GPL")}), 2: ("// SPDX-License-Identifier: MIT", {(1, "MIT")}),
         3: ("BSD-2-Clause", {(1, "BSD")}), 4: ("GNU GPL v3", {(1, "GPL")}), 5: ("Shared under CC BY-SA 3.0", {(1, "CC BY-SA")}),
         6: (mit, {(1, "MIT")}), 7: (bsd, {(1, "BSD")}),
+        8: (" * under the terms of the GNU General\n * Public License as published", {(1, "GPL")}),
+        9: ("Apache License, Version 2.0 or MIT License", {(1, "Apache"), (1, "MIT")}),
         10: ("Creative Commons Attribution-ShareAlike 4.0 International License", {(1, "CC BY-SA")}),
-        11: ("GNU Lesser General Public License v2.1", {(1, "LGPL")}),
+        11: ("GNU Lesser General Public License v2.1", {(1, "LGPL")}), 12: ("the GNU General\n\nPublic License", set()),
     }
     rng = np.random.default_rng(4)
     words = "the of and a version work file free under terms copy this use river stone light general public".split()
