@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import written
 from ..sources.replies import explode_items, item_field, latest_reply, with_reply_checks
 
 REGISTRY_FIELDS = ("ykiho", "yadmNm", "sgguCdNm", "addr", "clCdNm")
@@ -19,11 +20,13 @@ _REPLY_COLUMNS = ["response_id", "status", "body", "fetched_at"]
 def registry_pages(responses: DataFrame) -> DataFrame:
     """One row per (region_code, page_no): the used reply, its checks and ``good``.
 
-    A page is good when its reply passes every check and carries at least one item.
+    A page is good when its reply passes every check and carries at least one item. The pages are
+    written once parsed, since their order and their items are read one after the other.
     """
     pages = latest_reply(responses, ["region_code", "page_no"], _REPLY_COLUMNS)
     pages = with_reply_checks(pages)
-    return pages.withColumn("good", F.col("reason").isNull() & (F.col("n_items") > 0))
+    good = F.col("reason").isNull() & (F.col("n_items") > 0)
+    return written(pages.select("region_code", "page_no", "fetched_at", "items", "n_items", "reason", good.alias("good")), "pages")
 
 
 def kept_pages(pages: DataFrame) -> DataFrame:

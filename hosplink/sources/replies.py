@@ -29,6 +29,10 @@ _CLOSED = (
     r"(?:\s+|<!--.*?-->|<\?.*?\?>)*$"
 )
 
+# Text that stands beside the tags of an item, in front of its first one or behind a later one.
+_TEXT_IN_FRONT = r"(?s)(<item(?:\s[^>]*)?(?<!/)>)(?:[^<]++|<!\[CDATA\[.*?\]\]>)++"
+_TEXT_BEHIND = r"(</[^>]+>|/>)\s*+[^<\s][^<]*+(?=<)"
+
 REASONS = ("no_reply", "http_error", "unparsable", "bad_root", "api_error")
 
 
@@ -45,10 +49,11 @@ def with_reply_checks(df: DataFrame, body: str = "body", status: str | None = "s
     among no_reply, http_error, unparsable, bad_root and api_error, or NULL for a good reply.
     With ``status=None`` the HTTP status is ignored and only the body is judged.
 
-    The text from the root on is parsed inside a wrapper element, which shows a second root. A text
-    that does not fit the envelope, such as an item without tags, is parsed again without it to
-    tell an odd reply from a broken one; the tags of its items are not read. Each parse sits behind a one-row generator, which the
-    optimizer does not inline into the checks that read it.
+    The text from the root on is parsed inside a wrapper element, which shows a second root. Text
+    beside the tags of an item does not fit the envelope. Such a reply is parsed again without that
+    text, so that its items keep their numbers and tags; an item of text alone has no tags. Whether
+    it is well-formed is told from the whole text. Each parse sits behind a one-row generator, which
+    the optimizer does not inline into the checks that read it.
     """
     b = F.col(body)
     core = df.select("*", F.explode(F.array(F.regexp_replace(b, _PROLOG, ""))).alias("_core"))
@@ -60,14 +65,19 @@ def with_reply_checks(df: DataFrame, body: str = "body", status: str | None = "s
     )
     parsed = core.select("*", F.explode(F.array(once)).alias("_p"))
     env, root = F.col("_p.env"), F.col("_p.root")
+    tags_alone = F.regexp_replace(F.regexp_replace(wrapped, _TEXT_IN_FRONT, "$1"), _TEXT_BEHIND, "$1")
     anything = F.from_xml(wrapped, "response array<struct<header struct<resultCode string>>>, _corrupt_record string", {"mode": "PERMISSIVE"})
     fits = env.isNotNull() & env["_corrupt_record"].isNull()
     one = F.when(fits, F.coalesce(F.size(env["response"]), F.lit(0)) <= 1).otherwise(
         anything["_corrupt_record"].isNull() & (F.coalesce(F.size(anything["response"]), F.lit(0)) <= 1)
     )
     wf = F.coalesce(b.isNotNull() & F.col("_p.closed") & one, F.lit(False))
-    reply = F.get(env["response"], F.lit(0))
-    code = F.when(fits, reply["header"]["resultCode"]).otherwise(F.get(anything["response"], F.lit(0))["header"]["resultCode"])
+    fitted = F.when(fits, env).otherwise(parse_envelope(tags_alone))
+    parsed = parsed.select("*", F.explode(F.array(fitted)).alias("_fitted"))
+    reply = F.get(F.col("_fitted.response"), F.lit(0))
+    code = F.when(F.col("_fitted._corrupt_record").isNull(), reply["header"]["resultCode"]).otherwise(
+        F.get(anything["response"], F.lit(0))["header"]["resultCode"]
+    )
     result_code = F.trim(code)
     items = reply["body"]["items"]["item"]
     if status is None:

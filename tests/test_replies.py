@@ -170,3 +170,25 @@ def test_well_formed_bodies_of_unusual_form(spark):
     got = {r["name"]: r for r in with_reply_checks(df).collect()}
     assert {k: r.reason for k, r in got.items()} == {k: v[1] for k, v in bodies.items()}
     assert all(got[k]["items"] == [{"a": "1"}] for k in ("plain", "declared", "doctype", "instruction", "mark"))
+
+
+def test_text_beside_tags_costs_no_items(spark):
+    # Made-up replies whose items hold text where tags belong.
+    odd = [
+        page("<a>1 &amp; 2</a><b/>", "no data"),
+        page("no data", "<a>1</a>"),
+        page("note<a>1</a> and <b>2</b> more", "<![CDATA[<none>]]>", "<a><![CDATA[<x>]]></a>"),
+        page("plain & broken", "<a>1</a>"),
+        page("only text"),
+    ]
+    rows = [(i, "equip_info", f"F{i}", 200, body, T0) for i, body in enumerate(odd)]
+    df = spark.createDataFrame(rows, schema_of("detail_responses"))
+    expected = ref.detail_records([r.asDict() for r in df.collect()])
+    assert len(expected) == 6
+    assert {tuple(r) for r in details.detail_records(df).collect()} == expected
+    # Such a page does not end its region's run.
+    pages = [page("<ykiho>a</ykiho>"), page("<ykiho>b</ykiho>", "no data"), page("<ykiho>c</ykiho>"), page()]
+    rows = [(i, "R", i, 200, body, T0) for i, body in enumerate(pages, start=1)]
+    df = spark.createDataFrame(rows, schema_of("registry_responses"))
+    found = registry.registry_extract(df).orderBy("page_no", "item_no").collect()
+    assert [(r.page_no, r.item_no, r.ykiho) for r in found] == [(1, 1, "a"), (2, 1, "b"), (2, 2, None), (3, 1, "c")]
