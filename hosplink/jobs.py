@@ -1,9 +1,9 @@
 """Jobs over a data directory: each reads the landed tables it needs and returns its result.
 
 Every function takes ``(spark, data_dir)`` — ``data_dir`` holds one Parquet table per name in
-``sources.tables.SCHEMAS`` — and returns a lazy DataFrame; nothing is collected except small
-bounded values some steps need (quantile cut points, tag names, convergence flags). The
-``publish`` module writes results where a job publishes files.
+``sources.tables.SCHEMAS`` — and returns a DataFrame. Some steps run before it returns: they write
+intermediate tables or collect small bounded values (quantile cut points, tag names, convergence
+flags). The ``publish`` module writes results where a job publishes files.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import stats
-from .plans import analysis, commerce, details, devices, inventory, linkage, marts, registry, rfm
+from .plans import analysis, commerce, details, devices, inventory, linkage, marts, registry, rfm, warehouse
+from .session import fresh_folder
 from .sources import tables
 from .sources.replies import with_reply_checks
 
@@ -351,3 +352,12 @@ def market_coverage(spark, data_dir):
     return commerce.market_coverage(
         registry_upsert(spark, data_dir), prospect_facilities(spark, data_dir), rfm_metrics(spark, data_dir)
     )
+
+
+# --- the whole warehouse ----------------------------------------------------------------------
+
+def warehouse_refresh(spark, data_dir, out_dir=None):
+    """Publish all warehouse tables in ``out_dir``, or a new folder beside the intermediate tables."""
+    root = out_dir or fresh_folder(spark, "warehouse")
+    warehouse.refresh(spark, tables.read_dataset(spark, data_dir), root)
+    return warehouse.size_report(spark, root)

@@ -61,6 +61,8 @@ def publish(spark: SparkSession, job: str, data_dir: str, out_dir: str) -> None:
         _parquet(merged, f"{state_root}/v={version + 1}")
         state = spark.read.schema(tables.schema_of("registry_responses")).parquet(f"{state_root}/v={version + 1}")
         _parquet(registry.facility_table(state), f"{out}/facilities/v={version + 1}")
+    elif job == "warehouse_refresh":
+        jobs.warehouse_refresh(spark, data_dir, f"{out}/warehouse").show(truncate=False)
     elif job == "facility_profile":
         files.write_dataset({"facility_profile": jobs.facility_profile(spark, data_dir)}, f"{out}/analysis")
     else:
