@@ -312,6 +312,14 @@ def grade_drivers(spark, data_dir):
     return analysis.grade_drivers(facility_profile(spark, data_dir))
 
 
+def trait_test_matrix(spark, data_dir):
+    return analysis.trait_test_matrix(facility_profile(spark, data_dir))
+
+
+def top_grade_factors(spark, data_dir):
+    return analysis.top_grade_factors(facility_profile(spark, data_dir))
+
+
 def new_client_sales_forecast(spark, data_dir):
     flags, departments = _detail_parts(spark, data_dir)
     traits = analysis.facility_traits(registry_upsert(spark, data_dir), flags, departments)

@@ -1,8 +1,8 @@
 """Hypothesis tests as grouped aggregates: chi-square, one-way ANOVA, Pearson, box summary.
 
 Each test reduces its input to a few sums on Spark (partial aggregation on every partition, one
-small shuffle), then derives the statistic and p-value from those sums as column expressions;
-the result is a one-row DataFrame.
+small shuffle), then derives the statistic and p-value from those sums as column expressions. Tests
+of one kind over many pairs of columns share one scan and one set of sums.
 """
 
 from __future__ import annotations
@@ -64,54 +64,83 @@ def chi_square_cells(cells: DataFrame, a: str, b: str, observed: str = "observed
     )
 
 
-def chi_square(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Chi-square test of independence of two categorical columns; one row.
+def chi_squares(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Chi-square tests of independence of pairs of categorical columns, all from one scan.
+
+    One row for each pair, numbered from 0 in ``test``: ``n, statistic, dof, p_value, significant``.
+    Rows missing either value are dropped; with no rows, ``n`` is 0 and the rest NULL; at zero
+    degrees of freedom the statistic is 0 and p is 1.
 
-    Columns ``n, statistic, dof, p_value, significant``. Rows missing either value are dropped;
-    with no rows, ``n`` is 0 and the rest NULL; at zero degrees of freedom the statistic is 0
-    and p is 1.
+    Only cells with rows are built. With row and column totals R and C, the sum of (O - E)^2 / E over
+    all cells, empty ones included, is n * (sum of O^2 / (R * C) - 1). The sums of O / R and O / C
+    count the values of either column. In a two-by-two table O - E is the same in all cells but for
+    its sign, so any cell gives the corrected statistic.
     """
-    cells = chi_square_cells(contingency_table(df, a, b), a, b)
-    agg = cells.agg(
-        F.coalesce(F.sum("observed"), F.lit(0)).cast("bigint").alias("n"),
-        F.sum("contribution").alias("statistic"),
-        F.max("dof").alias("dof"),
-    )
-    p = chi_square_upper_tail(F.col("statistic"), F.col("dof"))
-    return agg.select(
-        "n",
-        F.col("statistic").cast("double").alias("statistic"),
-        F.col("dof").cast("bigint").alias("dof"),
-        p.alias("p_value"),
+    values = [
+        F.struct(F.lit(i).alias("test"), F.col(a).cast("string").alias("_a"), F.col(b).cast("string").alias("_b"))
+        for i, (a, b) in enumerate(pairs)
+    ]
+    rows = df.select(F.explode(F.array(*values)).alias("_v")).select("_v.*").where("_a IS NOT NULL AND _b IS NOT NULL")
+    cells = rows.groupBy("test", "_a", "_b").agg(F.count("*").cast("double").alias("_o"))
+    cells = cells.withColumn("_r", F.sum("_o").over(Window.partitionBy("test", "_a")))
+    cells = cells.withColumn("_c", F.sum("_o").over(Window.partitionBy("test", "_b")))
+    sums = cells.groupBy("test").agg(
+        F.sum("_o").alias("_n"),
+        F.sum(F.col("_o") * F.col("_o") / (F.col("_r") * F.col("_c"))).alias("_s"),
+        ((F.round(F.sum(F.col("_o") / F.col("_r"))) - 1) * (F.round(F.sum(F.col("_o") / F.col("_c"))) - 1)).alias("_dof"),
+        F.max(F.struct("_o", "_r", "_c")).alias("_cell"),
+    )
+    n, o, r, c = F.col("_n"), F.col("_cell._o"), F.col("_cell._r"), F.col("_cell._c")
+    apart = F.greatest(F.abs(o - r * c / n) - F.lit(0.5), F.lit(0.0))
+    corrected = apart * apart * n * n * n / (r * (n - r) * c * (n - c))
+    statistic = F.when(F.col("_dof") == 0, 0.0).when(F.col("_dof") == 1, corrected).otherwise(F.greatest(n * (F.col("_s") - 1), F.lit(0.0)))
+    tests = df.sparkSession.createDataFrame([(i,) for i in range(len(pairs))], "test int")
+    found = tests.join(sums.select("test", "_n", statistic.alias("statistic"), F.col("_dof").cast("bigint").alias("dof")), "test", "left")
+    return found.select(
+        "test",
+        F.coalesce("_n", F.lit(0)).cast("bigint").alias("n"),
+        "statistic",
+        "dof",
+        chi_square_upper_tail(F.col("statistic"), F.col("dof")).alias("p_value"),
     ).withColumn("significant", is_significant(F.col("p_value")))
 
 
-def anova(df: DataFrame, group: str, value: str) -> DataFrame:
-    """One-way ANOVA of ``value`` across ``group``; one row.
+def chi_square(df: DataFrame, a: str, b: str) -> DataFrame:
+    """``chi_squares`` of one pair of columns; one row."""
+    return chi_squares(df, [(a, b)]).drop("test")
+
 
-    Columns ``groups, n, f_stat, df_between, df_within, p_value, significant``. Group sums come
-    from one grouped aggregate (``var_pop`` is computed with a stable update); the between and
-    within sums of squares then come from the few group rows.
+def anovas(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """One-way ANOVA of a value across groups, for ``(group, value)`` pairs of columns in one scan.
+
+    One row for each pair, numbered from 0 in ``test``: ``groups, n, f_stat, df_between, df_within,
+    p_value, significant``. Group sums come from one grouped aggregate (``var_pop`` is computed with
+    a stable update); the between and within sums of squares then come from the few group rows.
     """
-    rows = drop_missing(df, [group, value])
-    groups = rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("_ng"),
-        F.avg(F.col(value).cast("double")).alias("_mg"),
-        F.var_pop(F.col(value).cast("double")).alias("_vg"),
-        F.min(value).alias("_low"),
-        F.max(value).alias("_high"),
+    values = [
+        F.struct(F.lit(i).alias("test"), F.col(g).cast("string").alias("_g"), F.col(v).cast("double").alias("_v"))
+        for i, (g, v) in enumerate(pairs)
+    ]
+    rows = df.select(F.explode(F.array(*values)).alias("_x")).select("_x.*").where("_g IS NOT NULL AND _v IS NOT NULL")
+    groups = rows.groupBy("test", "_g").agg(
+        F.count("*").alias("_ng"),
+        F.avg("_v").alias("_mg"),
+        F.var_pop("_v").alias("_vg"),
+        F.min("_v").alias("_low"),
+        F.max("_v").alias("_high"),
     )
-    whole = Window.partitionBy(F.lit(1))
-    groups = groups.withColumn(
-        "_m", F.sum(F.col("_ng") * F.col("_mg")).over(whole) / F.sum("_ng").over(whole)
-    )
-    agg = groups.agg(
-        F.count(F.lit(1)).cast("bigint").alias("groups"),
-        F.coalesce(F.sum("_ng"), F.lit(0)).cast("bigint").alias("n"),
+    whole = Window.partitionBy("test")
+    groups = groups.withColumn("_m", F.sum(F.col("_ng") * F.col("_mg")).over(whole) / F.sum("_ng").over(whole))
+    sums = groups.groupBy("test").agg(
+        F.count("*").alias("_groups"),
+        F.sum("_ng").alias("_n"),
         F.sum(F.col("_ng") * (F.col("_mg") - F.col("_m")) * (F.col("_mg") - F.col("_m"))).alias("_ssb"),
         F.sum(F.col("_ng") * F.col("_vg")).alias("_ssw"),
         (F.max("_high") != F.min("_low")).alias("_differ"),
     )
+    tests = df.sparkSession.createDataFrame([(i,) for i in range(len(pairs))], "test int").join(sums, "test", "left")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    agg = tests.select("test", count("_groups").alias("groups"), count("_n").alias("n"), "_ssb", "_ssw", "_differ")
     dfb = F.col("groups") - 1
     dfw = F.col("n") - F.col("groups")
     valid = (F.col("groups") >= 2) & (dfw > 0)
@@ -123,24 +152,28 @@ def anova(df: DataFrame, group: str, value: str) -> DataFrame:
         .otherwise((F.col("_ssb") / dfb) / (F.col("_ssw") / dfw))
     )
     out = agg.select(
+        "test",
         "groups",
         "n",
         f_stat.alias("f_stat"),
         F.when(F.col("groups") > 0, dfb).cast("bigint").alias("df_between"),
         F.when(F.col("groups") > 0, dfw).cast("bigint").alias("df_within"),
-        zero_within.alias("_zero"),
     )
     p = (
         F.when(F.col("f_stat").isNull(), F.lit(None).cast("double"))
         .when(F.col("f_stat") == F.lit(float("inf")), F.lit(0.0))
         .otherwise(f_upper_tail(F.col("f_stat"), F.col("df_between"), F.col("df_within")))
     )
-    return out.withColumn("p_value", p).withColumn(
-        "significant", is_significant(F.col("p_value"))
-    ).drop("_zero")
+    return out.withColumn("p_value", p).withColumn("significant", is_significant(F.col("p_value")))
+
 
+def anova(df: DataFrame, group: str, value: str) -> DataFrame:
+    """``anovas`` of one pair of columns; one row."""
+    return anovas(df, [(group, value)]).drop("test")
 
-def _pair_sums(df: DataFrame, x: str, y: str) -> DataFrame:
+
+def _pair_sums(df, x: str, y: str) -> DataFrame:
+    """Sums over complete pairs, of a DataFrame or of each of its groups."""
     xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
     return df.agg(
         F.regr_count(yd, xd).cast("bigint").alias("n"),
@@ -152,21 +185,28 @@ def _pair_sums(df: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Pearson r over complete pairs with two-sided p, strength and direction; one row.
+def pearsons(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Pearson r over complete pairs with two-sided p, strength and direction, for pairs of numeric
+    columns in one scan; one row for each pair, numbered from 0 in ``test``.
 
     r is NULL (and so are the labels) when fewer than two pairs remain or either variable is
     constant; it is clamped to [-1, 1] against rounding.
     """
-    s = _pair_sums(df, x, y)
+    values = [
+        F.struct(F.lit(i).alias("test"), F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
+        for i, (x, y) in enumerate(pairs)
+    ]
+    sums = _pair_sums(df.select(F.explode(F.array(*values)).alias("_v")).select("_v.*").groupBy("test"), "_x", "_y")
+    s = df.sparkSession.createDataFrame([(i,) for i in range(len(pairs))], "test int").join(sums, "test", "left")
     defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     r = F.when(
         defined,
         F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))),
     )
-    out = s.select(F.col("n"), r.alias("r"))
+    out = s.select("test", F.coalesce("n", F.lit(0)).alias("n"), r.alias("r"))
     p = F.when(F.col("r").isNotNull(), t_two_sided_from_r(F.col("r"), F.col("n")))
     return out.select(
+        "test",
         "n",
         "r",
         p.alias("p_value"),
@@ -175,6 +215,11 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     ).withColumn("significant", is_significant(F.col("p_value")))
 
 
+def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
+    """``pearsons`` of one pair of columns; one row."""
+    return pearsons(df, [(x, y)]).drop("test")
+
+
 def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
     """Least-squares line of y on x over complete pairs: ``n, slope, intercept``; one row."""
     s = _pair_sums(df, x, y)

@@ -7,7 +7,9 @@ aggregate over it.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
+from itertools import combinations, permutations
 from operator import and_
 
 from pyspark.sql import DataFrame
@@ -17,9 +19,11 @@ from pyspark.sql.types import DecimalType, FractionalType, IntegralType, StringT
 from ..functions.labels import OLD_GRADES, grade_rank, segment_rank
 from ..functions.text import int_from_text
 from ..operators import stats
+from ..operators.logistic import logistic_weights
 from ..session import written
 
 VIP = "VIP (최우수)"
+HIGH_GRADES = (VIP, "Loyal (우수)")
 TOP_GRADE = "A"
 
 # Tests over the analysis table: (test, first column, second column).
@@ -115,45 +119,93 @@ def vip_top_grade_chi_square(profile: DataFrame) -> DataFrame:
     return stats.chi_square(flags, "is_vip", "grade_a")
 
 
+# Each test: how many pairs share a scan, its statistic's column, and the roles of its two columns.
+TESTS = {
+    "chi_square": (stats.chi_squares, "statistic", ("categorical", "categorical")),
+    "anova": (stats.anovas, "f_stat", ("categorical", "numeric")),
+    "pearson": (stats.pearsons, "r", ("numeric", "numeric")),
+}
+
+
+def test_results(profile: DataFrame, test: str, pairs: list[tuple[str, str]]) -> DataFrame:
+    """``test`` (the pair's number), ``n, statistic, p_value, significant`` for pairs of columns.
+
+    For ``anova`` a pair is the group and the value. Columns without the role the test needs are refused.
+    """
+    run, statistic, roles = TESTS[test]
+    for pair in pairs:
+        for column, role in zip(pair, roles, strict=True):
+            require_role(profile, column, role)
+    return run(profile, pairs).select("test", "n", F.col(statistic).alias("statistic"), "p_value", "significant")
+
+
 def grade_drivers(profile: DataFrame, tests=GRADE_DRIVER_TESTS) -> DataFrame:
     """One result row per test over the analysis table, after checking column roles.
 
-    The analysis table (one row per graded facility) is written once for the six small
-    aggregates that read it, so the sources behind it are scanned once.
+    The analysis table (one row per graded facility) is written once for the aggregates that read
+    it, so the sources behind it are scanned once; tests of one kind share a scan.
     """
+    unknown = {test for test, _, _ in tests} - set(TESTS)
+    if unknown:
+        raise ValueError(f"unknown tests: {unknown}")
     profile = written(profile, "profile")
-    rows = []
-    for test_id, (test, a, b) in enumerate(tests, start=1):
-        if test == "chi_square":
-            require_role(profile, a, "categorical")
-            require_role(profile, b, "categorical")
-            r = stats.chi_square(profile, a, b).select("n", F.col("statistic"), "p_value", "significant")
-        elif test == "anova":
-            require_role(profile, a, "numeric")
-            require_role(profile, b, "categorical")
-            r = stats.anova(profile, b, a).select("n", F.col("f_stat").alias("statistic"), "p_value", "significant")
-        elif test == "pearson":
-            require_role(profile, a, "numeric")
-            require_role(profile, b, "numeric")
-            r = stats.pearson(profile, a, b).select("n", F.col("r").alias("statistic"), "p_value", "significant")
-        else:
-            raise ValueError(f"unknown test {test}")
-        rows.append(
-            r.select(
-                F.lit(test_id).cast("int").alias("test_id"),
-                F.lit(test).alias("test"),
-                F.lit(a).alias("var_a"),
-                F.lit(b).alias("var_b"),
-                F.col("n").cast("bigint"),
-                F.col("statistic").cast("double"),
-                F.col("p_value").cast("double"),
-                "significant",
-            )
+    parts = []
+    for kind in TESTS:
+        chosen = [(i, a, b) for i, (test, a, b) in enumerate(tests, start=1) if test == kind]
+        if not chosen:
+            continue
+        # The list names the tested value first, then the group.
+        results = test_results(profile, kind, [(b, a) if kind == "anova" else (a, b) for _, a, b in chosen])
+        names = profile.sparkSession.createDataFrame(
+            [(n, i, kind, a, b) for n, (i, a, b) in enumerate(chosen)], "_n int, test_id int, _kind string, var_a string, var_b string"
         )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        joined = names.join(results, names["_n"] == results["test"])
+        parts.append(joined.select("test_id", F.col("_kind").alias("test"), "var_a", "var_b", "n", "statistic", "p_value", "significant"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def trait_test_matrix(profile: DataFrame) -> DataFrame:
+    """Every test over every pair of traits, the columns of the analysis table but its id.
+
+    ``chi_square`` and ``pearson`` take each two traits once, in their order in the table; ``anova``
+    takes them both ways, the group first. Where the columns' roles do not fit the test, ``accepted``
+    is false and there are no figures.
+    """
+    profile = written(profile, "profile")
+    traits = profile.columns[1:]
+    role = {c: role_of(profile.schema[c].dataType) for c in traits}
+    parts = []
+    for kind, (_, _, roles) in TESTS.items():
+        pairs = [*permutations(traits, 2)] if kind == "anova" else [*combinations(traits, 2)]
+        fits = [p for p in pairs if (role[p[0]], role[p[1]]) == roles]
+        number = {p: i for i, p in enumerate(fits)}
+        names = profile.sparkSession.createDataFrame(
+            [(kind, *p, p in number, number.get(p)) for p in pairs], "_kind string, var_a string, var_b string, accepted boolean, _n int"
+        )
+        results = test_results(profile, kind, fits)
+        joined = names.join(results, names["_n"] == results["test"], "left")
+        parts.append(joined.select(F.col("_kind").alias("test"), "var_a", "var_b", "accepted", "n", "statistic", "p_value", "significant"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def top_grade_factors(profile: DataFrame) -> DataFrame:
+    """How the odds of a high grade change with each trait when the others are held equal.
+
+    A high grade is VIP or Loyal. Traits are equipment, doctors, a dialysis machine and each facility
+    class, all measured in standard deviations; ``odds_ratio`` is the factor of one. Facilities that lack
+    a trait are left out.
+    """
+    known = stats.drop_missing(profile, ["total_equip_count", "doctors", "has_dialysis_machine", "clCdNm"])
+    rows = known.select(
+        F.coalesce(F.col("Segment").isin(*HIGH_GRADES), F.lit(False)).cast("double").alias("high"),
+        F.col("total_equip_count").cast("double").alias("total_equip_count"),
+        F.col("doctors").cast("double").alias("doctors"),
+        (F.col("has_dialysis_machine") == "Y").cast("double").alias("has_dialysis_machine"),
+        "clCdNm",
+    )
+    weights = logistic_weights(rows, "high", ["total_equip_count", "doctors", "has_dialysis_machine"], "clCdNm", penalty=0.005)
+    odds = [(name, math.exp(w)) for name, w in weights.items()]
+    return profile.sparkSession.createDataFrame(odds, "feature string, odds_ratio double")
 
 
 def segment_class_mix(segments: DataFrame, facilities: DataFrame) -> DataFrame:
