@@ -54,6 +54,16 @@ def response_quarantine(spark, data_dir):
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def client_closures(spark, data_dir):
+    listings = registry.registry_extract(_t(spark, data_dir, "registry_responses"), with_fetched_at=True)
+    return registry.client_closures(
+        _t(spark, data_dir, "client_list"),
+        listings,
+        registry.facility_dimension(listings),
+        registry.current_listings(_t(spark, data_dir, "registry_recrawls")),
+    )
+
+
 # --- details ----------------------------------------------------------------------------------
 
 def detail_records(spark, data_dir):
@@ -109,6 +119,14 @@ def inventory_attribute_keys(spark, data_dir):
     return inventory.attribute_keys(inventory_attributes(spark, data_dir))
 
 
+def inventory_all_attributes(spark, data_dir):
+    return inventory.inventory_all_attributes(_t(spark, data_dir, "inventory_export"))[0]
+
+
+def stock_expiry_risk(spark, data_dir):
+    return inventory.stock_expiry_risk(clean_inventory(spark, data_dir), _t(spark, data_dir, "sales_transactions"))
+
+
 # --- linkage ----------------------------------------------------------------------------------
 
 def link_clients(spark, data_dir):

@@ -29,8 +29,8 @@ def registry_pages(responses: DataFrame) -> DataFrame:
     return written(pages.select("region_code", "page_no", "fetched_at", "items", "n_items", "reason", good.alias("good")), "pages")
 
 
-def kept_pages(pages: DataFrame) -> DataFrame:
-    """Good pages numbered below each region's first absent or bad page.
+def page_ends(pages: DataFrame) -> DataFrame:
+    """``_end`` of each region: the number of its first absent or bad page.
 
     That page is 1 or follows a good page, so each good page marks itself and the next number, and
     the first number marked by no good page ends the run. Marks carry no items.
@@ -40,9 +40,13 @@ def kept_pages(pages: DataFrame) -> DataFrame:
     own = F.array(mark(F.col("page_no"), True), mark(F.col("page_no") + 1, False))
     marks = pages.select("region_code", F.explode(F.when(F.col("good") & (F.col("page_no") >= 1), F.concat(start, own)).otherwise(start)).alias("m"))
     seen = marks.groupBy("region_code", "m.page").agg(F.max("m.good").alias("_good"))
-    ends = seen.where(~F.col("_good")).groupBy("region_code").agg(F.min("page").alias("_end"))
+    return seen.where(~F.col("_good")).groupBy("region_code").agg(F.min("page").alias("_end"))
+
+
+def kept_pages(pages: DataFrame) -> DataFrame:
+    """Good pages numbered below each region's first absent or bad page."""
     good = pages.where(F.col("good") & (F.col("page_no") >= 1))
-    return good.join(ends, "region_code").where(F.col("page_no") < F.col("_end")).drop("_end")
+    return good.join(page_ends(pages), "region_code").where(F.col("page_no") < F.col("_end")).drop("_end")
 
 
 def registry_extract(responses: DataFrame, with_fetched_at: bool = False) -> DataFrame:
@@ -76,6 +80,43 @@ def registry_page_prefix(responses: DataFrame) -> DataFrame:
     )
 
 
+def current_listings(recrawls: DataFrame) -> DataFrame:
+    """Facility listings of each region's newest complete crawl: ``region_code`` and the registry fields.
+
+    A crawl of a region is complete when its run of good pages is followed by a good reply without
+    items, which is how the registry ends a region. A crawl that broke off is ignored.
+    """
+    crawls = recrawls.withColumn("region_code", F.struct("crawl_no", "region_code"))
+    pages = registry_pages(crawls)
+    last = pages.where(F.col("reason").isNull() & (F.col("n_items") == 0) & (F.col("page_no") > 1))
+    complete = last.join(page_ends(pages), "region_code").where(F.col("page_no") == F.col("_end"))
+    current = complete.groupBy("region_code.region_code").agg(F.max("region_code.crawl_no").alias("crawl_no"))
+    items = explode_items(kept_pages(pages)).select("region_code.*", *[item_field(f).alias(f) for f in REGISTRY_FIELDS])
+    # A region without listings has no complete crawl, so the listings also tell which regions have one.
+    return items.join(current, ["region_code", "crawl_no"]).drop("crawl_no")
+
+
+def client_closures(clients: DataFrame, listings: DataFrame, facilities: DataFrame, current: DataFrame) -> DataFrame:
+    """Clients whose facility has left the registry, with a successor at the same address if there is one.
+
+    ``listings`` are those the clients were linked by and ``facilities`` the table made of them;
+    ``current`` are those of the newest complete crawls. A facility is closed when every region that
+    listed it has been crawled again completely and none lists it now. Of several new facilities at
+    its address the one with the smallest id is the successor.
+    """
+    named = lambda df: df.where("ykiho != ''")
+    again = current.select("region_code").distinct().withColumn("_again", F.lit(1))
+    recrawled = named(listings).join(again, "region_code", "left").groupBy("ykiho").agg(F.count_if(F.col("_again").isNull()).alias("_open"))
+    gone = recrawled.where("_open = 0").join(named(current).select("ykiho"), "ykiho", "left_anti").select("ykiho")
+    new = named(current).join(named(listings).select("ykiho"), "ykiho", "left_anti")
+    names = new.groupBy("ykiho").agg(F.min("yadmNm").alias("_name"))
+    first = new.where("addr != ''").groupBy(F.col("addr").alias("_at")).agg(F.min("ykiho").alias("ykiho"))
+    successors = first.join(names, "ykiho").select("_at", F.col("ykiho").alias("successor_ykiho"), F.col("_name").alias("successor_name"))
+    closed = clients.select("client_code", "client_name", "ykiho").join(gone, "ykiho").join(facilities.select("ykiho", "yadmNm", "addr"), "ykiho")
+    found = closed.join(successors, F.col("addr") == F.col("_at"), "left")
+    return found.select("client_code", "client_name", "ykiho", "yadmNm", "addr", "successor_ykiho", "successor_name")
+
+
 def facility_dimension(listings: DataFrame) -> DataFrame:
     """One row per non-empty ykiho from its latest listing, with listing counts and times.
 

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from . import jobs
-from .plans import details, registry, rfm
+from .plans import details, inventory, registry, rfm
 from .session import exists
 from .sources import files, tables
 
@@ -38,6 +38,9 @@ def publish(spark: SparkSession, job: str, data_dir: str, out_dir: str) -> None:
         files.write_csv(getattr(jobs, job)(spark, data_dir), f"{out}/{job}")
         if job == "device_catalog":
             jobs.lookup_outcomes(spark, data_dir).show(truncate=False)
+    elif job == "inventory_all_attributes":
+        rows, names = inventory.inventory_all_attributes(tables.read_table(spark, data_dir, "inventory_export"))
+        inventory.write_wide(rows, names, f"{out}/{job}")
     elif job == "detail_records":
         details.write_records_by_topic(jobs.detail_records(spark, data_dir), f"{out}/detail_records")
     elif job == "detail_tables":
