@@ -6,11 +6,12 @@ reply counts, even when it is worse than an earlier one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.files import rename_columns
+from ..sources.files import column_report, discover_tables, rename_columns
 from ..sources.replies import explode_items, item_field, latest_reply, with_reply_checks
+from ..sources.versions import publish_together
 
 TOPICS = ("dgsbjt_info", "equip_info", "nursing_info", "facility_info", "sdr_info")
 
@@ -116,6 +117,25 @@ def publish_detail_tables(records: DataFrame, out_dir: str, mode: str = "errorif
     return detail_table_summary(records)
 
 
+FILE_PREFIX = "hospital_detail_"
+REPORT_SCHEMA = "table_name string, column_name string, rows bigint, filled bigint, distinct_values bigint"
+
+
+def publish_detail_files(spark: SparkSession, in_dir: str, root: str) -> DataFrame:
+    """Publish the detail CSV files in ``in_dir`` as one data set in ``root`` and report on its columns.
+
+    Files are found by name and read as text, so codes keep their zeros and ``NA`` stays a text. Columns
+    get the names that the facility marts expect. Readers of the data set see all its new tables at
+    once. A file that cannot be read is reported and left out.
+    """
+    found = {FILE_PREFIX + name: rename_columns(df, RENAME) for name, df in discover_tables(spark, in_dir, FILE_PREFIX).items()}
+    if not found:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    stored = {}
+    publish_together(spark, root, lambda put: stored.update({name: put(name, df) for name, df in found.items()}))
+    return column_report(stored)
+
+
 def write_records_by_topic(records: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
     """Write detail records partitioned by topic, so a topic's reader prunes the others."""
     records.write.mode(mode).partitionBy("topic").parquet(out_dir)

@@ -43,6 +43,9 @@ def publish(spark: SparkSession, job: str, data_dir: str, out_dir: str) -> None:
         inventory.write_wide(rows, names, f"{out}/{job}")
     elif job == "detail_records":
         details.write_records_by_topic(jobs.detail_records(spark, data_dir), f"{out}/detail_records")
+    elif job == "detail_file_publish":
+        # Here data_dir is the folder of the landed CSV files.
+        details.publish_detail_files(spark, data_dir, f"{out}/hospital_detail").show(truncate=False)
     elif job == "detail_tables":
         details.publish_detail_tables(jobs.detail_records(spark, data_dir), f"{out}/hospital_detail").show(truncate=False)
     elif job == "sales_line_dedup":

@@ -32,6 +32,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a path with ``*`` in it, sorted."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or ())
+
+
 def written(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and go on from the files.
 
