@@ -13,11 +13,15 @@ order of an upper bound on their score — the multiset overlap of characters bo
 the visit stops once no remaining candidate can beat (or tie earlier than) the result, so exact
 LCS runs only on plausible candidates. Partial results per tile are merged with a grouped
 reduction. The result is exact: every candidate is either scored or proved unable to matter.
+
+Most names have a close match. ``close_pairs`` finds these with an ordinary join instead: two names
+that score high enough share one of their rarest characters and are about as long.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import sys
 from collections import Counter
 
@@ -34,8 +38,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Clients per task and candidates per tile; both only shape the work, not the result.
 CLIENTS_PER_BUCKET = 2_000
-MIN_CLIENTS_PER_BUCKET = 32
-CANDIDATES_PER_TILE = 200_000
+CANDIDATES_PER_TILE = 20_000
 
 
 def lcs_length(a: str, b: str) -> int:
@@ -138,6 +141,53 @@ def _score(lcs: int, total: int) -> float:
     return 100.0 if total == 0 else 200.0 * lcs / total
 
 
+def _rarest(names: pd.Series, seen: dict[str, int], score: float) -> pd.Series:
+    """The characters of each name that one scoring ``score`` (0 to 1) with it must share one of.
+
+    The n-th occurrence of a character counts as one of its own, so shared characters bound the LCS.
+    A partner has at least ``length * score / (2 - score)`` of the characters in common. Without the
+    rarest ones, one more than it may lack, too few would be left.
+    """
+
+    def pick(name: str) -> list[str]:
+        times: Counter = Counter()
+        marked = []
+        for ch in name:
+            times[ch] += 1
+            marked.append((seen.get(ch, 0), ch, times[ch]))
+        # A little less than the exact bound, against rounding.
+        shared = math.ceil(len(name) * score / (2 - score) - 1e-9)
+        return [f"{ch}{n}" for _, ch, n in sorted(marked)[: len(name) - shared + 1]]
+
+    return names.map(pick)
+
+
+def close_pairs(left: DataFrame, right: DataFrame, score: float) -> DataFrame:
+    """Every pair of names that scores at least ``score`` (above 0, up to 100), from ``left(left_norm)``
+    and ``right(right_norm)``; names must be distinct. Returns ``left_norm, right_norm, score``.
+
+    Characters are ordered by how many right names hold them; there are no more of them than Unicode has.
+    """
+    letters = right.select(F.explode(F.array_distinct(F.split("right_norm", ""))).alias("c")).groupBy("c").count()
+    seen = {r["c"]: r["count"] for r in letters.collect()}
+    part = score / 100
+
+    @F.pandas_udf("array<string>")
+    def rarest(names: pd.Series) -> pd.Series:
+        return _rarest(names, seen, part)
+
+    @F.pandas_udf("double")
+    def scored(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([token_sort_score(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
+
+    a = left.select("left_norm", F.explode(rarest("left_norm")).alias("_c"))
+    b = right.select("right_norm", F.explode(rarest("right_norm")).alias("_of"))
+    shorter, longer = F.least(F.length("left_norm"), F.length("right_norm")), F.greatest(F.length("left_norm"), F.length("right_norm"))
+    pairs = a.join(b, (F.col("_c") == F.col("_of")) & (longer * F.lit(part) <= shorter * F.lit(2 - part) + F.lit(1e-9)))
+    pairs = pairs.select("left_norm", "right_norm").distinct()
+    return pairs.withColumn("score", scored("left_norm", "right_norm")).where(F.col("score") >= score)
+
+
 def _group_search(k: int):
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         cols = ["left_id", "right_id", "right_order", "score", "lcs", "total"]
@@ -171,15 +221,9 @@ def top_matches(left: DataFrame, right: DataFrame, k: int = 1, block: bool = Fal
     ``left_id, right_id, right_order, score, rank``; left rows whose block has no right rows
     get nothing.
     """
-    # Enough buckets to keep every core busy, and none larger than CLIENTS_PER_BUCKET.
-    spread = max(1, left.sparkSession.sparkContext.defaultParallelism)
-
+    # Tiles spread the work; the right side is copied only where one task would get too many left rows.
     def buckets_for(n):
-        return F.greatest(
-            F.lit(1),
-            F.ceil(n / F.lit(CLIENTS_PER_BUCKET)),
-            F.least(F.lit(spread), F.ceil(n / F.lit(MIN_CLIENTS_PER_BUCKET))),
-        ).cast("int")
+        return F.greatest(F.lit(1), F.ceil(n / F.lit(CLIENTS_PER_BUCKET))).cast("int")
 
     def tiles_for(n):
         return F.greatest(F.lit(1), F.ceil(n / F.lit(CANDIDATES_PER_TILE))).cast("int")

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from ..functions.text import second_token, token_sort_key
 from ..operators.components import member_components
-from ..operators.similarity import lcs_length, top_matches
+from ..operators.similarity import close_pairs, lcs_length, top_matches
 from ..session import written
 
 CANDIDATES = 5
+CLOSE = 70.0  # score from which matches are sought by rare characters
 
 # Row-wise scoring ships by value, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,8 +45,9 @@ def named_clients(clients: DataFrame) -> DataFrame:
 def link_clients(clients: DataFrame, registry: DataFrame) -> DataFrame:
     """Best registry facility for every named client, at any score, ties to the earliest row.
 
-    Distinct normal forms are matched once: identical forms (score 100) settle by an equi-join,
-    the rest by the bounded similarity search; results fan back out to client rows by form.
+    Distinct normal forms are matched once: identical forms (score 100) settle by an equi-join, close
+    ones by a join on rare characters, and the few without a close one by the bounded search of the
+    whole registry; results fan back out to client rows by form.
     """
     reg = ordered_registry(registry)
     first_by_norm = (
@@ -62,8 +64,11 @@ def link_clients(clients: DataFrame, registry: DataFrame) -> DataFrame:
         "left_id", F.col("left_id").alias("right_id"), F.lit(100.0).alias("score")
     )
     rest = left.join(right, left["left_id"] == right["right_id"], "left_anti")
-    fuzzy = top_matches(rest, right, k=1).select("left_id", "right_id", "score")
-    best = exact.unionByName(fuzzy)
+    near = close_pairs(rest, right, CLOSE).join(right, "right_norm")
+    near = near.groupBy(F.col("left_norm").alias("left_id")).agg(F.max(F.struct("score", -F.col("right_order"), "right_id")).alias("_best"))
+    near = written(near.select("left_id", "_best.right_id", "_best.score"), "close")
+    far = top_matches(rest.join(near, "left_id", "left_anti"), right, k=1).select("left_id", "right_id", "score")
+    best = exact.unionByName(near).unionByName(far)
     matched = best.join(first_by_norm, best["right_id"] == first_by_norm["norm"]).select(
         F.col("left_id").alias("norm"), F.col("ykiho").alias("_matched_id"), "public_name", "score"
     )

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from conftest import data_dir
 from hosplink import jobs
 from hosplink.functions.text import token_sort_key
-from hosplink.operators.similarity import lcs_length, token_sort_score, top_matches
+from hosplink.operators.similarity import close_pairs, lcs_length, token_sort_score, top_matches
 from hosplink.plans import linkage
 from hosplink.sources.tables import read_table
 
@@ -71,6 +71,17 @@ def test_top_matches_equal_brute_force_with_ties(spark):
         }
 
 
+def test_close_pairs_equal_brute_force(spark):
+    rnd = random.Random(11)
+    names = [sorted({"".join(rnd.choice("가나다라마 abca") for _ in range(rnd.randint(0, 12))) for _ in range(150)}) for _ in range(2)]
+    ldf = spark.createDataFrame([(n,) for n in names[0]], "left_norm string")
+    rdf = spark.createDataFrame([(n,) for n in names[1]], "right_norm string")
+    for score in (50.0, 70.0, 80.0, 100.0):
+        got = {(r.left_norm, r.right_norm) for r in close_pairs(ldf, rdf, score).collect()}
+        expected = {(a, b) for a in names[0] for b in names[1] if token_sort_score(a, b) >= score and a + b}
+        assert got == expected
+
+
 def test_link_clients_equals_brute_force(spark):
     d = data_dir("sf0.01")
     reg = sorted(
@@ -154,7 +165,6 @@ def test_top_matches_exact_when_split_into_buckets_and_tiles(spark, monkeypatch)
     from hosplink.operators import similarity
 
     monkeypatch.setattr(similarity, "CLIENTS_PER_BUCKET", 7)
-    monkeypatch.setattr(similarity, "MIN_CLIENTS_PER_BUCKET", 7)
     monkeypatch.setattr(similarity, "CANDIDATES_PER_TILE", 9)
     rnd = random.Random(3)
     alphabet = "가나다 ab"
