@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import written
-from .tables import portions, read, texts
+from .tables import kept_by_worker, portions, read, texts
 
 CAPACITY = 4096
 END_TOKEN = 1
@@ -218,9 +218,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     """
     with open(tokenizer, encoding="utf-8") as f:
         definition = f.read()
+    store = f"words_{zlib.crc32(definition.encode()):08x}"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordTokens(definition)
+        known = kept_by_worker(store, lambda: WordTokens(definition))
         end = np.array([END_TOKEN], "<u4").tobytes()
         for batch in batches:
             values, out = texts(batch["_text"]), []
