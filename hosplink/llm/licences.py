@@ -106,8 +106,11 @@ def _named(segments: DataFrame) -> DataFrame:
     names = names.select(
         "y", F.get("_name", F.lit(0)).alias("word"), F.size("_name").alias("_n"), F.array_distinct(_pairs(F.col("_name"))).alias("_pairs")
     )
-    met = segments.select("*", F.posexplode("words").alias("at", "word")).join(F.broadcast(names), "word")
-    met = met.where((F.col("at") >= F.col("skip")) & (F.col("at") < F.col("skip") + SEGMENT))
+    # Few words begin a name, so they are picked within the row before it is copied for each.
+    first = [r["word"] for r in names.select("word").distinct().collect()]
+    own = lambda x: x["word"].isin(first) & (x["at"] >= F.col("skip")) & (x["at"] < F.col("skip") + SEGMENT)
+    places = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))), own)
+    met = segments.select("*", F.explode(places).alias("_met")).select("*", "_met.at", "_met.word").join(F.broadcast(names), "word")
     here = _pairs(F.slice("words", F.col("at") + 1, F.col("_n")))
     share = F.size(F.array_intersect("_pairs", here)) / F.size("_pairs")
     start = F.greatest(F.col("at") - BEFORE, F.lit(0)) + 1
