@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import written
-from .tables import kept_by_worker, portions, read, texts
+from .tables import portions, read, texts
 
 CAPACITY = 4096
 END_TOKEN = 1
@@ -218,14 +218,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     """
     with open(tokenizer, encoding="utf-8") as f:
         definition = f.read()
-    store = f"words_{zlib.crc32(definition.encode()):08x}"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = kept_by_worker(store, lambda: WordTokens(definition))
+        known = WordTokens(definition)
         end = np.array([END_TOKEN], "<u4").tobytes()
         for batch in batches:
-            values, out = texts(batch["_text"]), []
-            for i, j in portions(values):
+            values = texts(batch["_text"])
+            for i, j in portions(values, 1_000_000):
+                out = []
                 split = [t.replace("\n", " ").split(" ") for t in values[i:j]]
                 known.learn(set().union(*split))
                 for k, words in zip(batch["_key"][i:j], split, strict=True):
@@ -234,7 +234,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
                         part = ids[at : at + 4 * CAPACITY]
                         row = (k, at // (4 * CAPACITY), at // 4, len(part) // 4, zlib.crc32(part))
                         out.append((*row, np.frombuffer(part, "<u4").astype(np.int32)) if keep_ids else row)
-            yield pd.DataFrame(out, columns=names)
+                yield pd.DataFrame(out, columns=names)
 
     names = ["_key", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
     kind = docs.schema[key].dataType.simpleString()

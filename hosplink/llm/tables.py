@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import sys
-import types
 from collections.abc import Callable
 
 import numpy as np
@@ -21,14 +19,6 @@ def fold(key: str, folds: int) -> F.Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
-def kept_by_worker(name: str, make: Callable[[], object]) -> object:
-    """What ``make`` returned on the first call in this Python process, which outlives its tasks."""
-    kept = sys.modules.setdefault("_kept_by_worker", types.ModuleType("_kept_by_worker"))
-    if not hasattr(kept, name):
-        setattr(kept, name, make())
-    return getattr(kept, name)
-
-
 class Ids(dict):
     """Numbers strings in order of first sight and describes new ones in bulk.
 
