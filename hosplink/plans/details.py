@@ -6,10 +6,12 @@ reply counts, even when it is worse than an earlier one.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.files import column_report, discover_tables, rename_columns
+from ..sources.files import AT_ONCE, column_report, discover_tables, rename_columns
 from ..sources.replies import explode_items, item_field, latest_reply, with_reply_checks
 from ..sources.versions import publish_together
 
@@ -132,7 +134,12 @@ def publish_detail_files(spark: SparkSession, in_dir: str, root: str) -> DataFra
     if not found:
         return spark.createDataFrame([], REPORT_SCHEMA)
     stored = {}
-    publish_together(spark, root, lambda put: stored.update({name: put(name, df) for name, df in found.items()}))
+
+    def put_all(put):
+        with ThreadPoolExecutor(AT_ONCE) as pool:
+            stored.update(zip(found, pool.map(put, found, found.values()), strict=True))
+
+    publish_together(spark, root, put_all)
     return column_report(stored)
 
 
