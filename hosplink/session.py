@@ -11,13 +11,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``; where unset, one on the default file system.
 
     The default file system of a cluster is its shared store (HDFS, an object store), so every
-    executor sees what another one wrote; in local mode it is the local disk.
+    executor sees what another one wrote; in local mode it is the local disk. A cluster whose default
+    is each machine's own disk has to name a shared folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     hadoop = spark._jvm.org.apache.hadoop.fs
     fs = hadoop.FileSystem.get(spark._jsc.hadoopConfiguration())
+    if fs.getUri().getScheme() == "file" and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return fs.makeQualified(hadoop.Path("/tmp/hosplink")).toString()
 
 
