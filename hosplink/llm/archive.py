@@ -10,6 +10,8 @@ others are ``revisit`` records that refer to it; revisits share the stored paylo
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from ..session import fresh_folder
 from .tables import read
 
 CRLF = "\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def sha1_base32(data: F.Column) -> F.Column:
@@ -29,12 +32,16 @@ def _uri(key: F.Column) -> F.Column:
     return F.concat(F.lit("<urn:page:"), key.cast("string"), F.lit(">"))
 
 
-def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", body: str = "html") -> None:
+def write_archive(
+    pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", body: str = "html", date: datetime | None = None
+) -> None:
     """Write one WARC record per row of ``pages`` to the new archive in ``folder``.
 
     A NULL body is an empty payload; a NULL url leaves its header out. Line ends inside a url
-    become spaces, so that it cannot add headers. Keys must differ from row to row.
+    become spaces, so that it cannot add headers. Keys must differ from row to row. All records
+    carry ``date``, when the pages were captured, by default the time of the call.
     """
+    captured = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(
         F.col(key).cast("long").alias("id"),
         F.regexp_replace(F.col(url), r"[\r\n]+", " ").alias("url"),
@@ -51,7 +58,9 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), _uri(F.col("id"))),
+        F.lit(f"WARC-Date: {captured}"),
         F.concat(F.lit("WARC-Target-URI: "), F.col("url")),
+        F.when(revisit, f"WARC-Profile: {SAME_PAYLOAD}"),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), _uri(F.col("first")))),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
         F.concat(F.lit("Content-Length: "), F.when(revisit, 0).otherwise(F.col("size")).cast("string")),

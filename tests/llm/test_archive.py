@@ -1,5 +1,6 @@
 import base64
 import hashlib
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -10,7 +11,9 @@ def test_records_come_back_exactly(spark, scratch):
     html = ["<p>é</p>", "", None, "<p>é</p>", "x" * 100_000, "line\r\nWARC-Type: revisit\r\n", "<p>é</p>"]
     rows = [(10 - i, f"http://a/{i}" if i else None, h, "z") for i, h in enumerate(html)]
     rows.append((20, "http://b/\r\nWARC-Type: revisit", "only", "z"))
-    archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string, digest string"), f"{scratch}/a")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string")
+    noon = datetime(2024, 2, 29, 12, tzinfo=timezone(timedelta(hours=9)))
+    archive.write_archive(pages, f"{scratch}/a", date=noon)
     assert spark.read.parquet(f"{scratch}/a/payloads").count() == 5
     got = {r.id: r for r in archive.read_archive(spark, f"{scratch}/a").collect()}
     assert len(got) == len(rows)
@@ -21,9 +24,10 @@ def test_records_come_back_exactly(spark, scratch):
         kind = "response" if first == key else "revisit"
         assert (r.payload, r.payload_bytes, r.payload_digest, r.record_type) == (data, len(data), digest, kind)
         assert r.refers_to == (None if first == key else first)
-        lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{key}>"]
+        lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{key}>", "WARC-Date: 2024-02-29T03:00:00Z"]
         lines += [f"WARC-Target-URI: {' '.join(url.split())}"] if url else []
-        lines += [f"WARC-Refers-To: <urn:page:{first}>"] if first != key else []
+        if first != key:
+            lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:page:{first}>"]
         own = data if first == key else b""
         lines += [f"WARC-Payload-Digest: sha1:{digest}", f"Content-Length: {len(own)}", "", ""]
         assert r.record == "\r\n".join(lines).encode() + own + b"\r\n\r\n"
