@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import stats
-from .plans import analysis, commerce, details, devices, inventory, linkage, marts, registry, rfm, warehouse
-from .session import fresh_folder
+from .plans import analysis, commerce, details, devices, inventory, key_audit, linkage, marts, registry, rfm, warehouse
+from .session import fresh_folder, written
 from .sources import tables
 from .sources.replies import with_reply_checks
 
@@ -374,12 +374,36 @@ def bought_together(spark, data_dir):
     return commerce.bought_together(_sales(spark, data_dir))
 
 
+def product_recommendations(spark, data_dir):
+    return commerce.product_recommendations(_sales(spark, data_dir))
+
+
+def equipment_sales_gaps(spark, data_dir):
+    return commerce.equipment_sales_gaps(
+        marts.equipment_items(_t(spark, data_dir, "detail_responses")),
+        *[_t(spark, data_dir, name) for name in ("equipment_catalog", "sku_equipment_map", "client_list")],
+        _sales(spark, data_dir),
+    )
+
+
 def market_coverage(spark, data_dir):
     return commerce.market_coverage(
         registry_upsert(spark, data_dir), prospect_facilities(spark, data_dir), rfm_metrics(spark, data_dir)
     )
 
 
+def facility_feature_summary(spark, data_dir):
+    summary = marts.facility_feature_summary(_t(spark, data_dir, "detail_responses"), _t(spark, data_dir, "client_list"))
+    return written(summary, "facility_feature_summary")
+
+
+def join_key_audit(spark, data_dir):
+    landed = {column.split(".")[0] for column in key_audit.JOINS} | {"sku_equipment_map"}
+    found = {name: _t(spark, data_dir, name) for name in landed}
+    found |= {"registry_upsert": registry_upsert(spark, data_dir), "device_catalog": device_catalog(spark, data_dir)}
+    return key_audit.join_key_audit(found)
+
+
 # --- the whole warehouse ----------------------------------------------------------------------
 
 def warehouse_refresh(spark, data_dir, out_dir=None):

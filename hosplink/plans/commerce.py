@@ -1,10 +1,12 @@
-"""What clients buy: margins, sales around grade changes, products bought together, coverage."""
+"""What clients buy and could buy: margins, sales around grade changes, products bought together,
+recommendations, sales for owned equipment, coverage."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import int_from_text
 from .rfm import AS_OF, unique_lines
 
 _MONEY = "decimal(28,2)"
@@ -123,6 +125,78 @@ JOIN counts x ON x.sku = a.sku JOIN counts y ON y.sku = b.sku GROUP BY a.sku, b.
 """
 
 
+def product_recommendations(sales: DataFrame, limit: int = 10) -> DataFrame:
+    """Per client, the SKUs it never bought that go best with those it did.
+
+    Two SKUs go together by the cosine of the sets of clients that hold them; a SKU's score for a
+    client is the sum over all SKUs the client holds. Equal scores are ranked by SKU. Lines without
+    a client, returns and empty SKUs do not count.
+    """
+    held = sales.where((F.col("quantity") > 0) & F.col("client_code").isNotNull())
+    held = held.select("client_code", sku_key(F.col("sku")).alias("sku")).where("sku != ''").distinct()
+    counts = held.groupBy("sku").agg(F.count("*").alias("n"))
+    both = held.join(held.withColumnRenamed("sku", "other"), "client_code").where("sku != other")
+    both = both.groupBy("sku", "other").agg(F.count("*").alias("both"))
+    both = both.join(counts, "sku").join(counts.select(F.col("sku").alias("other"), F.col("n").alias("n_other")), "other")
+    near = both.select("sku", "other", (F.col("both") / F.sqrt(F.col("n").cast("double") * F.col("n_other"))).alias("near"))
+    scored = held.withColumnRenamed("sku", "other").join(near, "other").groupBy("client_code", "sku").agg(F.round(F.sum("near"), 6).alias("score"))
+    new = scored.where("score > 0").join(held, ["client_code", "sku"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("client_code").orderBy(F.desc("score"), "sku"))
+    return new.withColumn("rank", rank).where(F.col("rank") <= limit).select("client_code", "rank", "sku", "score")
+
+
+PRODUCT_RECOMMENDATIONS_SQL = """
+WITH held AS (
+  SELECT DISTINCT client_code, upper(trim(sku)) AS sku FROM sales_transactions
+  WHERE quantity > 0 AND client_code IS NOT NULL AND trim(sku) <> ''),
+counts AS (SELECT sku, count(*) AS n FROM held GROUP BY sku),
+near AS (
+  SELECT a.sku, b.sku AS other, count(*) / sqrt(any_value(x.n) * any_value(y.n)) AS near
+  FROM held a JOIN held b ON a.client_code = b.client_code AND a.sku <> b.sku
+  JOIN counts x ON x.sku = a.sku JOIN counts y ON y.sku = b.sku GROUP BY a.sku, b.sku),
+scored AS (
+  SELECT h.client_code, n.sku, round(sum(n.near), 6) AS score FROM held h JOIN near n ON n.other = h.sku
+  WHERE NOT EXISTS (SELECT 1 FROM held o WHERE o.client_code = h.client_code AND o.sku = n.sku)
+  GROUP BY h.client_code, n.sku)
+SELECT client_code, CAST(row_number() OVER (PARTITION BY client_code ORDER BY score DESC, sku) AS INTEGER) AS rank, sku, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def equipment_sales_gaps(
+    equipment: DataFrame, catalog: DataFrame, mapping: DataFrame, clients: DataFrame, sales: DataFrame, as_of: str = AS_OF
+) -> DataFrame:
+    """Per facility and class of equipment it owns: a year's consumable sales beside the usual ones.
+
+    ``usual_amount`` is what owners that buy spend per unit, times the facility's units. A SKU that
+    serves several classes counts in each; lines without a facility take their client's.
+    """
+    classes = catalog.where(F.col("equip_class").isNotNull()).select("equip_class", "equip_sku", sku_key(F.col("sku")).alias("sku"))
+    paired = mapping.select("equip_sku", sku_key(F.col("sku")).alias("sku")).distinct()
+    serving = classes.select("equip_class", "sku").unionByName(
+        classes.select("equip_class", "equip_sku").distinct().join(paired, "equip_sku").select("equip_class", "sku")
+    ).where(F.col("sku").isNotNull()).distinct()
+    owned = equipment.join(classes.select(F.col("equip_class").alias("oftCdNm")).distinct(), "oftCdNm", "left_semi")
+    owned = owned.groupBy("ykiho", F.col("oftCdNm").alias("equip_class")).agg(F.sum(int_from_text("oftCnt")).cast("bigint").alias("units"))
+    end = F.lit(as_of).cast("timestamp_ntz")
+    recent = (F.col("sales_date") >= end - F.expr("INTERVAL 1 YEAR")) & (F.col("sales_date") < end) & F.col("amount").isNotNull()
+    lines = unique_lines(sales.where(recent), ["line_id", "client_code", "ykiho", "sku", "amount"])
+    linked = clients.where(F.col("ykiho").isNotNull()).groupBy("client_code").agg(F.min("ykiho").alias("_ykiho"))
+    lines = lines.join(linked, "client_code", "left").select(
+        F.coalesce("ykiho", "_ykiho").alias("ykiho"), sku_key(F.col("sku")).alias("sku"), "amount"
+    )
+    # One row per facility and SKU meets the classes.
+    spent = lines.where(F.col("ykiho").isNotNull()).groupBy("ykiho", "sku").agg(F.sum("amount").alias("amount"))
+    spent = spent.join(serving, "sku").groupBy("ykiho", "equip_class").agg(F.sum("amount").alias("amount"))
+    out = owned.join(spent, ["ykiho", "equip_class"], "left").withColumn("amount", F.coalesce("amount", F.lit(0)).cast(_MONEY))
+    usual = out.where("units > 0 AND amount > 0").groupBy("equip_class").agg(
+        (F.sum("amount").cast("double") / F.sum("units")).alias("per_unit")
+    )
+    return out.join(usual, "equip_class", "left").select(
+        "ykiho", "equip_class", "units", "amount", (F.col("units") * F.col("per_unit")).alias("usual_amount")
+    )
+
+
 def market_coverage(facilities: DataFrame, prospects: DataFrame, metrics: DataFrame) -> DataFrame:
     """Per district and facility class: registry facilities, how many are clients, what they spend."""
     open_ids = prospects.select("ykiho", F.lit(1).alias("_open"))

@@ -145,6 +145,38 @@ def facility_features(responses: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
+def facility_feature_summary(responses: DataFrame, clients: DataFrame) -> DataFrame:
+    """The facility features with one row per facility, so that joins to them multiply nothing.
+
+    Where a facility has several display names or facility items, that of the lowest item number
+    stands; where several clients share it, the smallest client code.
+    """
+    items = written(good_items(responses), "items")
+    named = F.when(F.col("yadmNm") != "", F.col("item_no"))
+    base = items_of_topic(items, "dgsbjt_info", DEPARTMENT_TAGS).groupBy("ykiho").agg(
+        F.min_by("yadmNm", named).alias("hospital_name"),
+        labelled_list(labelled_entry("dgsbjtCdNm", "ddt"), F.col("dgsbjtCd")).alias("doctors_by_subject"),
+    )
+    beds = items_of_topic(items, "facility_info", FACILITY_TAGS).groupBy("ykiho").agg(
+        F.min_by(
+            F.struct(int_from_text("premBedCnt").alias("vip_beds"), int_from_text("opRoomCnt").alias("operating_rooms")), "item_no"
+        ).alias("_beds")
+    ).select("ykiho", "_beds.*")
+    parts = [
+        clients.groupBy("ykiho").agg(F.min("client_code").alias("client_code")),
+        equipment_rollup(items_of_topic(items, "equip_info", EQUIPMENT_TAGS)),
+        nursing_grade_lists(items_of_topic(items, "nursing_info", NURSING_TAGS)),
+        specialist_counts(items_of_topic(items, "sdr_info", SPECIALIST_TAGS)),
+        beds,
+    ]
+    for part in parts:
+        base = base.join(part, "ykiho", "left")
+    return base.select(
+        "ykiho", "hospital_name", "client_code", "doctors_by_subject", "equipment_list", "nursing_grade_info", "total_equip_count",
+        "has_dialysis_machine", *KEY_DEPARTMENTS, F.col("vip_beds").cast("bigint"), F.col("operating_rooms").cast("bigint"),
+    )
+
+
 def sku_equipment_lists(mapping: DataFrame) -> DataFrame:
     """Per SKU: sorted distinct model names and categories, and the number of models."""
     return mapping.groupBy("sku").agg(

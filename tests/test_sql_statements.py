@@ -27,6 +27,7 @@ STATEMENTS = {
     "client_product_margin": commerce.CLIENT_PRODUCT_MARGIN_SQL,
     "grade_change_sales": commerce.GRADE_CHANGE_SALES_SQL,
     "bought_together": commerce.BOUGHT_TOGETHER_SQL,
+    "product_recommendations": commerce.PRODUCT_RECOMMENDATIONS_SQL,
 }
 
 
