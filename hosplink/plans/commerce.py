@@ -3,13 +3,19 @@ recommendations, sales for owned equipment, coverage."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import int_from_text
+from ..session import written
 from .rfm import AS_OF, unique_lines
 
 _MONEY = "decimal(28,2)"
+PAIRS_AT_ONCE = 1 << 26
 
 
 def sku_key(sku: Column) -> Column:
@@ -125,24 +131,77 @@ JOIN counts x ON x.sku = a.sku JOIN counts y ON y.sku = b.sku GROUP BY a.sku, b.
 """
 
 
+def _numbered(values: DataFrame, to: str) -> tuple[DataFrame, int]:
+    """``values``, a column without repeats, numbered from 0 in its order; and how many there are."""
+    name = values.columns[0]
+    rows = written(values.orderBy(name).withColumn("_at", F.monotonically_increasing_id()), "numbers")
+    part, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    first, total = {}, 0
+    for r in rows.groupBy(part.alias("part")).count().orderBy("part").collect():
+        first[r["part"]] = total
+        total += r["count"]
+    before = F.create_map(*[F.lit(x) for pair in first.items() for x in pair])[part] if first else F.lit(0)
+    return rows.select(name, (before + place).cast("int").alias(to)), total
+
+
+def _best_unheld(held: np.ndarray, both: np.ndarray, weight: np.ndarray, block: int, blocks: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers and scores of the block's SKUs that go best with those held."""
+    score = np.zeros(both.shape[1])
+    for i in range(0, len(held), 2048):
+        score += weight[held[i : i + 2048]] @ both[held[i : i + 2048]]
+    score = np.floor(score * weight[block::blocks] * 1e6 + 0.5) / 1e6
+    score[held[held % blocks == block] // blocks] = 0
+    least = np.partition(score, -limit)[-limit] if len(score) > limit else 0
+    at = np.flatnonzero((score >= least) & (score > 0))
+    at = at[np.argsort(-score[at], kind="stable")[:limit]]
+    return at * blocks + block, score[at]
+
+
 def product_recommendations(sales: DataFrame, limit: int = 10) -> DataFrame:
     """Per client, the SKUs it never bought that go best with those it did.
 
     Two SKUs go together by the cosine of the sets of clients that hold them; a SKU's score for a
     client is the sum over all SKUs the client holds. Equal scores are ranked by SKU. Lines without
     a client, returns and empty SKUs do not count.
+
+    Every task scores a block of the SKUs. The clients' lists of SKUs stream through it twice, to
+    count the clients of every pair with the block and then to score, so that neither pairs nor
+    scores but each client's best become rows. A task holds about ``PAIRS_AT_ONCE`` counts.
     """
     held = sales.where((F.col("quantity") > 0) & F.col("client_code").isNotNull())
-    held = held.select("client_code", sku_key(F.col("sku")).alias("sku")).where("sku != ''").distinct()
-    counts = held.groupBy("sku").agg(F.count("*").alias("n"))
-    both = held.join(held.withColumnRenamed("sku", "other"), "client_code").where("sku != other")
-    both = both.groupBy("sku", "other").agg(F.count("*").alias("both"))
-    both = both.join(counts, "sku").join(counts.select(F.col("sku").alias("other"), F.col("n").alias("n_other")), "other")
-    near = both.select("sku", "other", (F.col("both") / F.sqrt(F.col("n").cast("double") * F.col("n_other"))).alias("near"))
-    scored = held.withColumnRenamed("sku", "other").join(near, "other").groupBy("client_code", "sku").agg(F.round(F.sum("near"), 6).alias("score"))
-    new = scored.where("score > 0").join(held, ["client_code", "sku"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("client_code").orderBy(F.desc("score"), "sku"))
-    return new.withColumn("rank", rank).where(F.col("rank") <= limit).select("client_code", "rank", "sku", "score")
+    held = written(held.select("client_code", sku_key(F.col("sku")).alias("sku")).where("sku != ''").distinct(), "held")
+    skus, n_skus = _numbered(held.select("sku").distinct(), "number")
+    blocks = max(1, -(-(n_skus**2) // PAIRS_AT_ONCE), min(n_skus, held.sparkSession.sparkContext.defaultParallelism))
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now = None
+        for batch in batches:
+            for (block, scoring), part in batch.groupby(["block", "scoring"]):
+                if now != block:
+                    now, weight = block, None
+                    clients, both = np.zeros(n_skus), np.zeros((n_skus, len(range(block, n_skus, blocks))), np.int32)
+                if not scoring:
+                    for own in part["held"]:
+                        clients[own] += 1
+                        columns = own[own % blocks == block] // blocks
+                        for i in range(0, len(own), 2048):
+                            both[own[i : i + 2048, None], columns] += 1
+                    continue
+                weight = 1 / np.sqrt(clients) if weight is None else weight
+                found = [_best_unheld(own, both, weight, block, blocks, limit) for own in part["held"]]
+                yield pd.DataFrame({
+                    "client_code": np.repeat(part["client_code"].to_numpy(object), [len(x) for x, _ in found]),
+                    "number": np.concatenate([x for x, _ in found]), "score": np.concatenate([x for _, x in found]),
+                })
+
+    lists = written(held.join(skus, "sku").groupBy("client_code").agg(F.collect_list("number").alias("held")), "lists")
+    dealt = lists.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    dealt = dealt.withColumn("scoring", F.explode(F.array(F.lit(False), F.lit(True))))
+    dealt = dealt.repartitionById(blocks, "block").sortWithinPartitions("block", "scoring")
+    scored = dealt.mapInPandas(best, "client_code string, number int, score double")
+    rank = F.row_number().over(Window.partitionBy("client_code").orderBy(F.desc("score"), "number"))
+    top = scored.withColumn("rank", rank).where(F.col("rank") <= limit)
+    return top.join(skus, "number").select("client_code", "rank", "sku", "score")
 
 
 PRODUCT_RECOMMENDATIONS_SQL = """

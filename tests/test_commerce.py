@@ -1,3 +1,4 @@
+import random
 from datetime import datetime
 
 from conftest import data_dir
@@ -28,6 +29,24 @@ def test_recommended_products_go_with_what_a_client_holds(spark):
     assert {(r.client_code, r.rank, r.sku): r.score for r in got.collect()} == {k: round(v, 6) for k, v in want.items()}
 
 
+def test_recommendations_scored_in_blocks_equal_those_by_hand(spark, monkeypatch):
+    rng = random.Random(4)
+    held = {f"c{i}": {f"S{rng.randrange(9)}{rng.randrange(6)}" for _ in range(rng.randrange(1, 25))} for i in range(40)}
+    clients = {s: {c for c in held if s in held[c]} for s in set().union(*held.values())}
+    near = lambda a, b: len(clients[a] & clients[b]) / (len(clients[a]) * len(clients[b])) ** 0.5
+    want = {}
+    for c, own in held.items():
+        scores = {s: round(sum(near(s, o) for o in own), 6) for s in set(clients) - own}
+        best = sorted((-x, s) for s, x in scores.items() if x > 0)[:10]
+        want |= {(c, i): (s, -x) for i, (x, s) in enumerate(best, 1)}
+    monkeypatch.setattr(commerce, "PAIRS_AT_ONCE", 150)  # some 20 blocks of few SKUs
+    rows = spark.createDataFrame([(c, s, 1) for c in held for s in held[c]], "client_code string, sku string, quantity long")
+    got = commerce.product_recommendations(rows)
+    # Scores are summed within tasks: no rows of clients and SKUs are aggregated on their way to the ranking.
+    assert "Aggregate" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.client_code, r["rank"]): (r.sku, r.score) for r in got.collect()} == want
+
+
 def test_sales_for_owned_equipment_beside_the_usual(spark):
     equipment = [("f1", "X", "2"), ("f1", "X", "-"), ("f2", "X", "1"), ("f3", "X", "4"), ("f3", "Y", "-"), ("f1", "other", "9")]
     catalog = [("X", "e1", "s1 "), ("X", "e1", None), ("Y", "e2", None)]
