@@ -98,3 +98,14 @@ def test_findings_in_few_of_many_documents_are_learnt_from(spark):
     plain, key = "a_plain_name_of_words_", "password="
     rows = [(k, f"{key if i >= 12_000 else plain}{hashlib.md5(str(k).encode()).hexdigest()[:20].upper()}") for i, k in enumerate(ids)]
     assert secrets.fit(spark.createDataFrame(rows, "doc_id long, text string")).params
+
+
+def test_every_candidate_teaches_the_network(spark, monkeypatch):
+    # The keys are made up for the test.
+    rows = [(i, f"{'password=' if i % 2 else 'a_plain_name_'}{hashlib.md5(str(i).encode()).hexdigest()[:20].upper()}") for i in range(10_000)]
+    read = []
+    averaged = secrets.averaged
+    monkeypatch.setattr(secrets, "averaged", lambda rows, *a: read.append(rows.count()) or averaged(rows, *a))
+    model = secrets.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert len(read) == secrets.ROUNDS and min(read) > 7_300  # three quarters of all
+    assert 0 < model.threshold < 1
