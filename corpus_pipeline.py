@@ -22,7 +22,7 @@ from hosplink.session import written
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = read(spark, sf_dir, "labels")
-    model = toxicity.fit(toxicity.labelled(docs, labels), weight="weight")
+    model = toxicity.fit(toxicity.labelled(docs, labels))
     # Only ids and texts go through the model; what it rejects is then taken out of the whole rows.
     texts = docs.select(F.col("doc_id").alias("_id"), "text", F.xxhash64("text").alias("_text"))
     rejected = toxicity.with_toxicity(texts, model).where(F.col("toxicity") >= toxicity.REJECT_FROM).select("_id", "_text").distinct()

@@ -6,8 +6,8 @@ forward and a backward recurrent pass read a window of words, attention pools th
 the document takes the score of its highest window; windows overlap and cover the whole text.
 A label belongs to a whole document, so training picks the window that speaks loudest for it.
 
-The network is fitted in numpy on a bounded sample of labelled rows (at most ``MAX_LABELLED``
-of each label, chosen by a hash of the id; a sixth of them only calibrate the scores) and sent to the tasks with the job, about 4 MB.
+All labelled texts teach the network, but for a sixth that calibrates the scores: each task steps through its
+own in numpy, and the tasks' networks are averaged. The result goes to the tasks with the job, about 2 MB.
 """
 
 from __future__ import annotations
@@ -21,13 +21,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import Ids, adam_step, add_rows, fold, platt, portions, read, sigmoid, texts
+from ..session import written
+from .tables import Ids, adam_step, add_rows, averaged, fold, platt, portions, read, sigmoid, texts
 
 WINDOW, STRIDE = 64, 48
 WIDTH, HIDDEN = 16, 12
 SLOTS = 1 << 15
-MAX_LABELLED = {1: 1_200, 0: 3_000}
-EPOCHS, RATE, BATCH, WINDOWS_AN_EPOCH = 9, 0.015, 384, 8_000
+ROUNDS, RATE, BATCH = 6, 0.015, 384
+TEXTS_A_ROUND, TEXTS_A_TASK = 1_000, 1_200
 REJECT_FROM = 0.3
 _TOKEN = re.compile(r"\S{1,24}")
 _EDGES = ".,;:!?\"'()[]{}|*_-"
@@ -146,19 +147,64 @@ def window_logits(model: ToxicityModel, vectors, ids, start, size, block: int =
     return out
 
 
-def fit(rows: DataFrame, text: str = "text", label: str = "label", weight: str | None = None, seed: int = 5) -> ToxicityModel:
-    """Fit on ``rows``, which come to the driver: a bounded sample, as ``labelled`` gives.
+def learn_texts(p: dict, batches: Iterator[pd.DataFrame], weights: np.ndarray, begins: bool, rate: float, seed: int) -> int:
+    """Teach ``p`` the texts in ``batches(text, y)``; returns their number.
 
-    ``weight`` says how many rows a sampled one stands for. Rows with a NULL label are left out,
-    NULL texts are empty. With only one kind of label, or no rows, every text gets the same score.
+    A network that ``begins`` learns from all windows. Later a text speaks through its loudest one, and
+    a harmless text also through all others that the network takes for toxic.
     """
-    sample = rows.where(F.col(label).isin(0, 1)).select(
-        F.coalesce(text, F.lit("")).alias("text"),
-        F.col(label).cast("double").alias("y"),
-        (F.col(weight) if weight else F.lit(1.0)).cast("double").alias("weight"),
-    ).toPandas()
-    y, weight_of = sample["y"].to_numpy("f4"), sample["weight"].to_numpy()
-    n, toxic = weight_of.sum(), weight_of[y == 1].sum()
+    rng, state, read = np.random.default_rng(seed), {}, 0
+    for batch in batches:
+        values, labels = texts(batch["text"]), batch["y"].to_numpy()
+        for i, j in portions(values, 3_000_000):
+            split = [_TOKEN.findall(t) for t in values[i:j]]
+            y, lengths = labels[i:j], np.array([len(s) for s in split])
+            read += len(y)
+            doc, start, size = _windows(lengths)
+            if not len(doc):
+                continue
+            store = Ids(lambda words: word_features(words).astype(np.int32))
+            ids = store.number([w for s in split for w in s])
+            slots, use = store.rows, np.arange(len(doc))
+            norm = np.sqrt(np.maximum((slots > 0).sum(1), 1))[:, None].astype("f4")
+            if not begins:
+                parts = [p["emb"][slots[k : k + 20_000]].sum(1) for k in range(0, len(slots), 20_000)]
+                logits = window_logits(ToxicityModel(p), np.concatenate(parts) / norm, ids, start, size)
+                order = np.lexsort((-logits, doc))
+                loud = (y[doc] == 0) & (logits > 0)
+                loud[order[np.r_[True, doc[order][1:] != doc[order][:-1]]]] = True
+                use = np.flatnonzero(loud)
+            use = rng.permutation(use)
+            size_of_batch = min(BATCH, max(16, len(use) // 16))
+            for k in range(0, len(use), size_of_batch):
+                at = use[k : k + size_of_batch]
+                words, mask = _words_of(ids, start[at], size[at])
+                known, inverse = np.unique(words, return_inverse=True)
+                inverse = inverse.reshape(words.shape)
+                dropped = slots[known] * (rng.random(slots[known].shape) > 0.15)
+                vectors = p["emb"][dropped].sum(1) / norm[known]
+                logit, kept = _forward(p, vectors[inverse], mask, keep=True)
+                target = y[doc[at]]
+                d = weights[target] * (sigmoid(logit) - target) / len(at)
+                g, dx = _backward(p, kept, d.astype("f4"))
+                dv = add_rows(inverse.ravel(), (dx * mask[..., None]).reshape(-1, WIDTH), len(known)) / norm[known]
+                word, feature = np.nonzero(dropped)
+                g["emb"] = add_rows(dropped[word, feature].astype(np.int16), dv[word], SLOTS)  # short numbers sort faster
+                adam_step(p, g, state, rate)
+    return read
+
+
+def fit(rows: DataFrame, text: str = "text", label: str = "label", seed: int = 5) -> ToxicityModel:
+    """Fit on all ``rows`` with label 0 or 1; NULL texts are empty.
+
+    A sixth of the texts, by a hash, only calibrates the scores. The others are dealt to ``ROUNDS``, after
+    each of which the tasks' networks are averaged; few texts are shown in several rounds. With only one
+    kind of label, or no rows, every text gets the same score.
+    """
+    found = rows.where(F.col(label).isin(0, 1)).select(F.coalesce(text, F.lit("")).alias("text"), F.col(label).cast("int").alias("y"))
+    found = written(found.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(6 * ROUNDS)).cast("int")), "labelled")
+    count = dict(found.groupBy("y").count().collect())
+    toxic, n = count.get(1, 0), sum(count.values())
     rng = np.random.default_rng(seed)
     init = lambda *s: (rng.standard_normal(s) / np.sqrt(s[-2] if len(s) > 1 else s[0])).astype("f4")
     p = {
@@ -167,63 +213,49 @@ def fit(rows: DataFrame, text: str = "text", label: str = "label", weight: str |
         "att": init(2 * HIDDEN), "out": init(2 * HIDDEN), "bias": np.zeros(1, "f4"),
     }
     p["emb"][0] = 0
-    model = ToxicityModel(p, 0.0, float(np.log((toxic + 0.5) / (n - toxic + 0.5))))
-    model.base = model.shift
+    base = float(np.log((toxic + 0.5) / (n - toxic + 0.5)))
     if not 0 < toxic < n:
-        return model
-    store, ids, lengths = Ids(word_features, 1 << 40), [], []
-    values = list(sample.pop("text"))
-    for i, j in portions(values):
-        split = [_TOKEN.findall(t) for t in values[i:j]]
-        ids.append(store.number([w for s in split for w in s]))
-        lengths += [len(s) for s in split]
-    ids, lengths, slots = np.concatenate(ids), np.array(lengths), store.rows.astype(np.int32)
-    del values, split, store
-    norm = np.sqrt(np.maximum((slots > 0).sum(1), 1))[:, None].astype("f4")
-    doc, start, size = _windows(lengths)
-    if not len(doc):
-        return model
-
-    def loudest() -> tuple[np.ndarray, np.ndarray]:
-        parts = [p["emb"][slots[i : i + 20_000]].sum(1) for i in range(0, len(slots), 20_000)]
-        logits = window_logits(model, np.concatenate(parts) / norm, ids, start, size)
-        order = np.lexsort((-logits, doc))
-        first = order[np.r_[True, doc[order][1:] != doc[order][:-1]]]
-        return first, logits
-
-    learnt = np.arange(len(y)) % 6 > 0
-    state: dict = {}
-    for epoch in range(EPOCHS):
-        if epoch < 2:
-            use = np.flatnonzero((y[doc] == 1) | (rng.random(len(doc)) < 0.5))
-        else:
-            if epoch % 2 == 0:
-                top = loudest()[0]
-            use = np.unique(np.r_[top, np.flatnonzero((y[doc] == 0) & (rng.random(len(doc)) < 0.1))])
-        use = rng.permutation(use[learnt[doc[use]]])[:WINDOWS_AN_EPOCH]
-        batch = min(BATCH, max(16, len(use) // 16))
-        for i in range(0, len(use), batch):
-            at = use[i : i + batch]
-            words, mask = _words_of(ids, start[at], size[at])
-            known, inverse = np.unique(words, return_inverse=True)
-            inverse = inverse.reshape(words.shape)
-            dropped = slots[known] * (rng.random(slots[known].shape) > 0.15)
-            vectors = p["emb"][dropped].sum(1) / norm[known]
-            logit, kept = _forward(p, vectors[inverse], mask, keep=True)
-            d = (sigmoid(logit) - y[doc[at]]) / len(at)
-            g, dx = _backward(p, kept, d.astype("f4"))
-            dv = add_rows(inverse.ravel(), (dx * mask[..., None]).reshape(-1, WIDTH), len(known)) / norm[known]
-            each = np.repeat(dv, dropped.shape[1], 0)
-            g["emb"] = add_rows(dropped.ravel(), each, SLOTS)
-            g["emb"][0] = 0
-            adam_step(p, g, state, RATE * (1 - epoch / EPOCHS) + 1e-4)
-    first, logits = loudest()
-    first = first[~learnt[doc[first]]]
-    weight_of = weight_of[doc[first]]
-    model.scale, model.shift = platt(logits[first].astype(float), y[doc[first]].astype(float), weight_of / max(weight_of.mean(), 1e-9))
+        return ToxicityModel(p, 0.0, base, base)
+    weights = np.array([n / (2 * count[y]) for y in (0, 1)])
+    learnt = found.where(F.col("part") >= ROUNDS)
+    parts = min(ROUNDS, max(1, n // TEXTS_A_ROUND))
+    for i in range(ROUNDS):
+        shown = learnt.where(F.col("part") % parts == i % parts).select("text", "y").coalesce(max(1, n // parts // TEXTS_A_TASK))
+        rate = RATE * (1 - i / ROUNDS) + 1e-4
+        p = averaged(shown, p, lambda own, batches, rate=rate, i=i: learn_texts(own, batches, weights, i == 0, rate, seed + i))
+    model = ToxicityModel(p, 1.0, 0.0, base)
+
+    def levels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        loudest = _scorer(model)
+        for batch in batches:
+            logit = loudest(texts(batch["text"]))
+            there = np.isfinite(logit)
+            yield pd.DataFrame({"y": batch["y"][there], "level": np.floor(1000 * logit[there].clip(-40, 40)).astype(np.int64)})
+
+    # What was held back, counted by its logit in thousandths.
+    held = found.where(F.col("part") < ROUNDS).select("text", "y").mapInPandas(levels, "y int, level long")
+    held = held.groupBy("y", "level").count().orderBy("level", "y").toPandas()
+    model.scale, model.shift = platt(held["level"].to_numpy() / 1000, held["y"].to_numpy(float), held["count"].to_numpy(float))
     return model
 
 
+def _scorer(model: ToxicityModel):
+    """A function from texts to the logits of their loudest windows; texts without a word get minus infinity."""
+    store = Ids(model.word_vectors)
+
+    def loudest(values: list[str]) -> np.ndarray:
+        best = np.full(len(values), -np.inf)
+        for i, j in portions(values, 1_000_000):
+            split = [_TOKEN.findall(t) for t in values[i:j]]
+            ids = store.number([w for s in split for w in s])
+            doc, start, size = _windows(np.array([len(s) for s in split]))
+            if len(doc):
+                np.maximum.at(best, i + doc, window_logits(model, store.rows, ids, start, size))
+        return best
+
+    return loudest
+
+
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", to: str = "toxicity") -> DataFrame:
     """``docs`` with column ``to``: how likely the text is toxic, 0 to 1.
 
@@ -233,42 +265,19 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", to:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        store = Ids(model.word_vectors)
+        loudest = _scorer(model)
         for batch in batches:
-            values = texts(batch)
-            out = np.full(len(values), model.base)
-            for i, j in portions(values, 1_000_000):
-                split = [_TOKEN.findall(t) for t in values[i:j]]
-                lengths = np.array([len(s) for s in split])
-                ids = store.number([w for s in split for w in s])
-                doc, start, size = _windows(lengths)
-                if len(doc):
-                    best = np.full(j - i, -np.inf)
-                    np.maximum.at(best, doc, window_logits(model, store.rows, ids, start, size))
-                    out[i:j] = np.where(lengths > 0, model.scale * np.where(lengths > 0, best, 0) + model.shift, model.base)
-            yield pd.Series(sigmoid(out))
+            logit = loudest(texts(batch))
+            there = np.isfinite(logit)
+            yield pd.Series(sigmoid(np.where(there, model.scale * np.where(there, logit, 0) + model.shift, model.base)))
 
     return docs.withColumn(to, score(F.col(text)))
 
 
 def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, label, weight`` of a sample of the labelled documents outside the fold kept for
-    measuring: at most ``MAX_LABELLED`` of each label, by a hash of their ids.
-
-    The ids are chosen first and sent to all tasks (a few thousand at most), so the texts are read
-    once and not shuffled.
-    """
+    """``text, label`` of all labelled documents outside the fold kept for measuring."""
     known = labels.select("doc_id", F.col("toxic").alias("label")).where(fold("doc_id", 4) != 2).distinct()
-    count = dict(known.where(F.col("label").isin(0, 1)).groupBy("label").count().collect())
-    picked = [
-        known.where(F.col("label") == y)
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(MAX_LABELLED[y])
-        .withColumn("weight", F.lit(max(1.0, count.get(y, 0) / MAX_LABELLED[y])))
-        for y in (1, 0)
-    ]
-    picked = F.broadcast(picked[0].unionByName(picked[1]))
-    return docs.select("doc_id", "text").join(picked, "doc_id").select("text", "label", "weight")
+    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +286,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``doc_id, held_out`` (in the quarter kept for measuring), ``score`` and ``predicted``.
     """
     docs = read(spark, data_dir, "documents")
-    model = fit(labelled(docs, read(spark, data_dir, "labels")), weight="weight")
+    model = fit(labelled(docs, read(spark, data_dir, "labels")))
     scored = with_toxicity(docs.select("doc_id", "text"), model, to="score")
     return scored.select(
         "doc_id",

@@ -51,3 +51,14 @@ def test_one_label_or_no_rows_still_give_scores(spark):
         frame = spark.createDataFrame([("a b c",), (None,)], "text string")
         assert toxicity.with_toxicity(frame, model).where(F.col("toxicity").between(0, 1)).count() == 2
     assert toxicity.with_toxicity(frame.limit(0), model).count() == 0
+
+
+def test_every_labelled_text_teaches_the_network(spark, monkeypatch):
+    docs = spark.range(9_000).selectExpr("id doc_id", "concat('text ', id) text")
+    labels = spark.range(9_000).selectExpr("id doc_id", "int(id % 2) toxic")
+    rows = toxicity.labelled(docs, labels)
+    assert rows.count() == labels.where(toxicity.fold("doc_id", 4) != 2).count()
+    shown = []
+    monkeypatch.setattr(toxicity, "averaged", lambda part, p, learn: shown.extend(r.text for r in part.collect()) or p)
+    toxicity.fit(rows)
+    assert len(shown) == len(set(shown)) > 0.8 * rows.count()  # the others calibrate
