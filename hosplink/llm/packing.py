@@ -14,7 +14,11 @@ where the search ends without a better one.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import string
+import struct
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
@@ -34,6 +38,10 @@ SEARCH_STEPS = 50_000
 BRANCHES = 4
 RANKED_TOGETHER = 100_000
 CACHED_WORDS = 400_000
+#: What a tokenizer's definition says if it merges within runs, and those runs in lower-case ASCII words.
+_IN_RUNS = ('"Lowercase"', '"ByteLevel"', json.dumps(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"))
+_RUN = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^a-z0-9\s]+")
+_SIGNS = string.punctuation.replace("'", "")
 
 #: A filling (lengths, largest first) and how many sequences use it.
 Packing = list[tuple[tuple[int, ...], int]]
@@ -178,8 +186,10 @@ def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY) -> Packing:
 class WordTokens(dict):
     """Token ids of words, as bytes, encoded once each.
 
-    The tokenizer ignores case and takes letters apart from signs, so a word followed by a full
-    stop or comma is put together from its parts instead of being encoded again.
+    The tokenizer ignores case and merges within runs of letters, single digits and runs of signs. So a
+    word of printable ASCII characters is put together from its runs, which go to the merging model at
+    once; other words, and those with a token of their own in them, go through the whole tokenizer, without the signs behind them. If the definition
+    splits texts in another way, every word goes through the whole tokenizer.
     """
 
     def __init__(self, definition: str):
@@ -188,25 +198,40 @@ class WordTokens(dict):
 
         super().__init__()
         self.coder = Tokenizer.from_str(definition)
+        self.model = self.coder.model
+        steps = json.loads(definition)
+        added = [re.escape(t["content"]) for t in steps["added_tokens"]]
+        self.added = re.compile("|".join(added) or "(?!)")
+        self.in_runs = all(x in json.dumps([steps["normalizer"], steps["pre_tokenizer"]]) for x in _IN_RUNS)
 
     def _encode(self, words: set[str]) -> None:
         new = list(words.difference(self))
         for w, e in zip(new, self.coder.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self[w] = np.array(e.ids, "<u4").tobytes()
 
+    def __missing__(self, run: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize(run)]
+        self[run] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
     def learn(self, words: set[str]) -> None:
         if len(self) > CACHED_WORDS:
             self.clear()
+        new = words.difference(self)
+        if not self.in_runs:
+            return self._encode(new)
         parts = {}
-        for w in words.difference(self):
-            letters, sign = (w[:-1], w[-1]) if w[-1:] in (".", ",") else (w, "")
-            if not letters.isalpha():
+        for w in new:
+            if self.added.search(w):
                 parts[w] = w, ""
+            elif w.isascii() and w.isprintable():
+                self[w] = b"".join([self[run] for run in _RUN.findall(w.lower())])
             else:
-                parts[w] = letters.lower() if letters.isascii() else letters, sign
-        self._encode({x for pair in parts.values() for x in pair})
-        for w, (letters, sign) in parts.items():
-            self[w] = self[letters] + self[sign]
+                letters = w.rstrip(_SIGNS)
+                parts[w] = (letters, w[len(letters) :]) if letters.lower().isalpha() else (w, "")
+        self._encode({letters for letters, _ in parts.values()})
+        for w, (letters, signs) in parts.items():
+            self[w] = self[letters] + (self[signs] if signs else b"")
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", keep_ids: bool = False) -> DataFrame:

@@ -77,3 +77,15 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(spark):
     for _, s in got.sort_values("offset").groupby("sequence_id"):
         assert list(s.offset) == [0, *np.cumsum(s["length"])[:-1]] and s["length"].sum() <= 4096
     assert packing.pack_documents(docs.where(F.lit(False)), file).count() == 0
+
+
+def test_words_have_the_tokens_of_the_whole_tokenizer():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER), encoding="utf-8") as f:
+        known = packing.WordTokens(f.read())
+    # Words made up for the test.
+    words = ["River's", "'LL...", "a1b22$$$", "it's'", "\x01a", "a\tb", "\u00c9t\u00e9***", "\u0130,", "a<|endoftext|>b", "", "''s"]
+    assert known.in_runs
+    known.learn(set(words))
+    assert [np.frombuffer(known[w], "<u4").tolist() for w in words] == [known.coder.encode(w, add_special_tokens=False).ids for w in words]
+    known.coder = None  # words made of runs do without the whole tokenizer
+    assert known["river"] and known["$$$"]
