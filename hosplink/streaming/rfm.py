@@ -2,11 +2,9 @@
 
 Sales lines land as Parquet files. The streaming query drops copies of a line by ``line_id``, however
 late they land: the state store keeps every line id, so use the RocksDB provider, which holds state on
-disk, where lines are many. It then keeps
-running per-facility aggregates in Spark's state store. Every micro-batch writes the facilities
-whose aggregates changed, stamped with the batch id, to its own folder; a replayed batch
-finds its folder committed and writes nothing, so restarts neither lose nor double-count lines. The current table is
-the newest row per facility, from which recency is derived against the as-of time.
+disk, where lines are many. Every micro-batch writes what its new lines add to each facility's metrics to
+its own folder; a replayed batch finds its folder committed and writes nothing, so restarts neither lose nor
+double-count lines. Reading the table merges the rows of each facility and derives recency against the as-of time.
 """
 
 from __future__ import annotations
@@ -24,27 +22,22 @@ _TABLE_SCHEMA = (
 )
 
 
-def running_metrics(lines: DataFrame) -> DataFrame:
-    """Per-facility running aggregates of a stream of sales lines, each line counted once."""
-    unique = lines.where(F.col("ykiho").isNotNull()).dropDuplicates(["line_id"])
-    return unique.groupBy("ykiho").agg(
-        F.max("sales_date").alias("last_sale"),
-        F.count("order_id").alias("Frequency"),
-        F.sum("amount").alias("Monetary"),
-    )
+def new_lines(lines: DataFrame) -> DataFrame:
+    """What the metrics need of a stream of sales lines, each line once."""
+    known = lines.where(F.col("ykiho").isNotNull())
+    return known.select("line_id", "ykiho", "sales_date", "order_id", "amount").dropDuplicates(["line_id"])
 
 
 def _upsert(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "ykiho",
-            "last_sale",
-            F.col("Frequency").cast("bigint"),
-            F.coalesce(F.col("Monetary"), F.lit(0)).cast("decimal(28,2)").alias("Monetary"),
-        )
         target = f"{table_dir.rstrip('/')}/batch_id={batch_id}"
         if exists(batch.sparkSession, f"{target}/_SUCCESS"):
             return  # a replay of a batch already written: same rows, nothing to do
+        rows = batch.groupBy("ykiho").agg(
+            F.max("sales_date").alias("last_sale"),
+            F.count("order_id").alias("Frequency"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("Monetary"),
+        )
         # A crashed attempt leaves only hidden temporary files, which readers skip.
         rows.write.mode("append").parquet(target)
 
@@ -65,8 +58,8 @@ def start_rfm_ingest(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(landing_dir)
     writer = (
-        running_metrics(stream)
-        .writeStream.outputMode("update")
+        new_lines(stream)
+        .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_upsert(table_dir))
     )
@@ -75,14 +68,13 @@ def start_rfm_ingest(
 
 
 def current_rfm_metrics(spark: SparkSession, table_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """The newest metrics row per facility, with recency as of ``as_of``."""
-    log = spark.read.schema(_TABLE_SCHEMA).parquet(table_dir)
-    latest = log.groupBy("ykiho").agg(
-        F.max_by(F.struct("last_sale", "Frequency", "Monetary"), F.col("batch_id")).alias("_m")
+    """The metrics of each facility over all batches, with recency as of ``as_of``."""
+    merged = spark.read.schema(_TABLE_SCHEMA).parquet(table_dir).groupBy("ykiho").agg(
+        F.max("last_sale").alias("last_sale"), F.sum("Frequency").alias("Frequency"), F.sum("Monetary").alias("Monetary")
     )
-    return latest.select(
+    return merged.select(
         "ykiho",
-        days_before(F.col("_m.last_sale"), as_of).alias("Recency"),
-        F.col("_m.Frequency").alias("Frequency"),
-        F.col("_m.Monetary").alias("Monetary"),
+        days_before(F.col("last_sale"), as_of).alias("Recency"),
+        "Frequency",
+        F.col("Monetary").cast("decimal(28,2)").alias("Monetary"),
     )
