@@ -23,11 +23,10 @@ from hosplink.session import written
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = read(spark, sf_dir, "labels")
     model = toxicity.fit(toxicity.labelled(docs, labels))
-    # Only ids and texts go through the model; what it rejects is then taken out of the whole rows.
-    texts = docs.select(F.col("doc_id").alias("_id"), "text", F.xxhash64("text").alias("_text"))
-    rejected = toxicity.with_toxicity(texts, model).where(F.col("toxicity") >= toxicity.REJECT_FROM).select("_id", "_text").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text"))
-    return docs.join(rejected, same, "left_anti")
+    # The other columns wait in a struct, whatever their names.
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("_others")
+    kept = toxicity.with_toxicity(docs.select("text", others), model).where(F.col("toxicity") < toxicity.REJECT_FROM)
+    return kept.select(*["text" if c == "text" else F.col("_others")[c].alias(c) for c in docs.columns])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -189,25 +189,30 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", seed: int = 3)
     return model
 
 
+def _spans(model: SecretModel, values: list[str]) -> list[list[tuple[int, int, int]]]:
+    """``start, kind, end`` of each text's findings, in order."""
+    spans, places, codes = [], [], []
+    for i, t in enumerate(values):
+        base = base_findings(t)
+        spans.append(set(base))
+        for start, end, _ in candidates(t, base) if model.params else []:
+            pieces = encode(t, start, end)
+            codes += pieces
+            places += [(i, start, end)] * len(pieces)
+    if codes:
+        for at in np.flatnonzero(model.scores(np.stack(codes)) >= model.threshold):
+            i, start, end = places[at]
+            spans[i].add((start, 3, end))
+    return [sorted(x) for x in spans]
+
+
 def finder(model: SecretModel):
     """A column function from texts to their findings."""
 
     @F.pandas_udf(SPANS)
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            spans, places, codes = [], [], []
-            for i, t in enumerate(texts(batch)):
-                base = base_findings(t)
-                spans.append(set(base))
-                for start, end, _ in candidates(t, base) if model.params else []:
-                    pieces = encode(t, start, end)
-                    codes += pieces
-                    places += [(i, start, end)] * len(pieces)
-            if codes:
-                for at in np.flatnonzero(model.scores(np.stack(codes)) >= model.threshold):
-                    i, start, end = places[at]
-                    spans[i].add((start, 3, end))
-            yield pd.Series([[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(x)] for x in spans])
+            yield pd.Series([[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in x] for x in _spans(model, texts(batch))])
 
     return find
 
@@ -223,21 +228,25 @@ def with_secrets(docs: DataFrame, model: SecretModel, text: str = "text", to: st
 
 
 def redact(docs: DataFrame, model: SecretModel, text: str = "text", mark: str = "[secret]") -> DataFrame:
-    """Replace every finding in ``text`` by ``mark``; a column ``n_chars`` follows the new text."""
+    """Replace every finding in ``text`` by ``mark``; a column ``n_chars`` follows the new text.
+
+    Texts are searched and cut in one function, so that a task has one Python process and not two.
+    """
 
     @F.pandas_udf("string")
-    def cut(values: pd.Series, spans: pd.Series) -> pd.Series:
-        out = []
-        for t, found in zip(values, spans, strict=True):
-            parts, at = [], 0
-            for s in found if t else []:
-                if s["end"] > at:
-                    parts += [t[at : s["start"]], mark] if s["start"] >= at else []
-                    at = s["end"]
-            out.append("".join([*parts, t[at:]]) if parts else t)
-        return pd.Series(out, dtype=object)
-
-    found = docs.withColumn(text, cut(F.col(text), finder(model)(F.col(text))))
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            out = []
+            for t, found in zip(batch, _spans(model, texts(batch)), strict=True):
+                parts, at = [], 0
+                for start, _, end in found:
+                    if end > at:
+                        parts += [t[at:start], mark] if start >= at else []
+                        at = end
+                out.append("".join([*parts, t[at:]]) if parts else t)
+            yield pd.Series(out, dtype=object)
+
+    found = docs.withColumn(text, cut(F.col(text)))
     return found.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else found
 
 

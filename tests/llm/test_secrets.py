@@ -109,3 +109,9 @@ def test_every_candidate_teaches_the_network(spark, monkeypatch):
     model = secrets.fit(spark.createDataFrame(rows, "doc_id long, text string"))
     assert len(read) == secrets.ROUNDS and min(read) > 7_300  # three quarters of all
     assert 0 < model.threshold < 1
+
+
+def test_redaction_searches_and_cuts_in_one_python_function(spark, capsys):
+    docs = spark.createDataFrame([(1, "password=abcdef")], "doc_id long, text string")  # made up for the test
+    secrets.redact(docs, secrets.SecretModel()).explain("formatted")
+    assert capsys.readouterr().out.split("\n\n")[0].count("ArrowEvalPython") == 1
