@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import written
-from .tables import Ids, adam_step, add_rows, averaged, fold, platt, portions, read, sigmoid, texts
+from .tables import Ids, adam_step, add_rows, averaged, fold, likely_among, platt, portions, read, sigmoid, texts
 
 WINDOW, STRIDE = 64, 48
 WIDTH, HIDDEN = 16, 12
@@ -275,9 +275,14 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", to:
 
 
 def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, label`` of all labelled documents outside the fold kept for measuring."""
-    known = labels.select("doc_id", F.col("toxic").alias("label")).where(fold("doc_id", 4) != 2).distinct()
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
+    """``text, label`` of all labelled documents outside the fold kept for measuring.
+
+    Only their texts are moved. They are dealt by a hash of their ids, so that each task learns from a mix
+    of them in whatever order the documents are stored.
+    """
+    known = labels.select("doc_id", F.col("toxic").alias("label")).where((fold("doc_id", 4) != 2) & F.col("toxic").isin(0, 1)).distinct()
+    found = likely_among(docs.select("doc_id", "text"), known, "doc_id")
+    return found.join(known.hint("merge"), "doc_id").select("text", "label")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from hosplink.llm import toxicity
+from hosplink.llm.tables import likely_among
 
 CALM = "the report lists open orders and the stock that arrived this week".split()
 RUDE = ["idiot", "moron", "grubnak", "grubnikel", "grubtor"]
@@ -62,3 +63,11 @@ def test_every_labelled_text_teaches_the_network(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "averaged", lambda part, p, learn: shown.extend(r.text for r in part.collect()) or p)
     toxicity.fit(rows)
     assert len(shown) == len(set(shown)) > 0.8 * rows.count()  # the others calibrate
+
+
+def test_only_labelled_texts_are_moved(spark):
+    docs = spark.range(20_000).selectExpr("id doc_id", "concat('text ', id) text")
+    known = docs.where("doc_id % 20 = 0").select("doc_id")
+    kept = {r.doc_id for r in likely_among(docs, known, "doc_id").collect()}
+    assert kept >= set(range(0, 20_000, 20)) and len(kept) < 5_000
+    assert likely_among(docs, known.limit(0), "doc_id").count() == 0
