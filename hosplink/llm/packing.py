@@ -37,10 +37,15 @@ TOKENIZER = "word_bpe_49k.json"
 SEARCH_STEPS = 50_000
 BRANCHES = 4
 RANKED_TOGETHER = 100_000
-CACHED_WORDS = 400_000
-#: What a tokenizer's definition says if it merges within runs, and those runs in lower-case ASCII words.
+CACHED_WORDS = 300_000
+#: What a tokenizer's definition says if it merges within runs, and those runs in lower-case Latin words.
 _IN_RUNS = ('"Lowercase"', '"ByteLevel"', json.dumps(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"))
-_RUN = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^a-z0-9\s]+")
+_RUN = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ſ]+|[0-9]|[^a-zß-öø-ſ0-9\s]+")
+#: Words of printable ASCII characters and Latin letters that have one lower-case letter each.
+_LATIN = re.compile("[ -~À-ÖØ-öø-įı-ſ]*")
+#: The merging model reads bytes as characters: printable ones as they are, the others from 256 on.
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_AS_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
 _SIGNS = string.punctuation.replace("'", "")
 
 #: A filling (lengths, largest first) and how many sequences use it.
@@ -183,13 +188,28 @@ def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY) -> Packing:
     return best
 
 
+class _RunTokens(dict):
+    """Token ids of lower-case runs, as bytes, merged once each."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.merged = model.tokenize
+
+    def __missing__(self, run: str) -> bytes:
+        shown = run if run.isascii() else run.encode().decode("latin-1").translate(_AS_CHARACTERS)
+        ids = [t.id for t in self.merged(shown)]
+        self[run] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+
 class WordTokens(dict):
-    """Token ids of words, as bytes, encoded once each.
+    """Token ids of words, as bytes, encoded once each when they are first looked up.
 
     The tokenizer ignores case and merges within runs of letters, single digits and runs of signs. So a
-    word of printable ASCII characters is put together from its runs, which go to the merging model at
-    once; other words, and those with a token of their own in them, go through the whole tokenizer, without the signs behind them. If the definition
-    splits texts in another way, every word goes through the whole tokenizer.
+    word of printable ASCII characters and Latin letters is put together from its runs, which go to the
+    merging model at once; other words, and those with a token of their own in them, go through the whole
+    tokenizer, without the signs behind them. If the definition splits texts in another way, every word
+    goes through the whole tokenizer, which ``learn`` does for many at once.
     """
 
     def __init__(self, definition: str):
@@ -198,40 +218,34 @@ class WordTokens(dict):
 
         super().__init__()
         self.coder = Tokenizer.from_str(definition)
-        self.model = self.coder.model
+        self.runs = _RunTokens(self.coder.model)
         steps = json.loads(definition)
         added = [re.escape(t["content"]) for t in steps["added_tokens"]]
-        self.added = re.compile("|".join(added) or "(?!)")
+        self.added = re.compile("|".join(added) or "(?!)").search
         self.in_runs = all(x in json.dumps([steps["normalizer"], steps["pre_tokenizer"]]) for x in _IN_RUNS)
 
-    def _encode(self, words: set[str]) -> None:
-        new = list(words.difference(self))
-        for w, e in zip(new, self.coder.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[w] = np.array(e.ids, "<u4").tobytes()
-
-    def __missing__(self, run: str) -> bytes:
-        ids = [t.id for t in self.model.tokenize(run)]
-        self[run] = found = struct.pack(f"<{len(ids)}I", *ids)
+    def __missing__(self, word: str) -> bytes:
+        if self.in_runs and not self.added(word):
+            if (word.isascii() and word.isprintable()) or _LATIN.fullmatch(word):
+                self[word] = found = b"".join(map(self.runs.__getitem__, _RUN.findall(word.lower())))
+                return found
+            letters = word.rstrip(_SIGNS)
+            if letters != word and letters.lower().isalpha():
+                self[word] = found = self[letters] + self[word[len(letters) :]]
+                return found
+        self[word] = found = np.array(self.coder.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         return found
 
     def learn(self, words: set[str]) -> None:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        new = words.difference(self)
-        if not self.in_runs:
-            return self._encode(new)
-        parts = {}
-        for w in new:
-            if self.added.search(w):
-                parts[w] = w, ""
-            elif w.isascii() and w.isprintable():
-                self[w] = b"".join([self[run] for run in _RUN.findall(w.lower())])
-            else:
-                letters = w.rstrip(_SIGNS)
-                parts[w] = (letters, w[len(letters) :]) if letters.lower().isalpha() else (w, "")
-        self._encode({letters for letters, _ in parts.values()})
-        for w, (letters, signs) in parts.items():
-            self[w] = self[letters] + (self[signs] if signs else b"")
+        new = [] if self.in_runs else list(words.difference(self))
+        for w, e in zip(new, self.coder.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self[w] = np.array(e.ids, "<u4").tobytes()
+
+    def bound(self) -> None:
+        """Forget what was encoded once it takes much memory."""
+        for known in (self, self.runs):
+            if len(known) > CACHED_WORDS:
+                known.clear()
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", keep_ids: bool = False) -> DataFrame:
@@ -252,7 +266,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
             for i, j in portions(values, 1_000_000):
                 out = []
                 split = [t.replace("\n", " ").split(" ") for t in values[i:j]]
-                known.learn(set().union(*split))
+                known.bound()
+                if not known.in_runs:
+                    known.learn(set().union(*split))
                 for k, words in zip(batch["_key"][i:j], split, strict=True):
                     ids = b"".join(map(known.__getitem__, words)) + end
                     for at in range(0, len(ids), 4 * CAPACITY):

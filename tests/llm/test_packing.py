@@ -89,3 +89,15 @@ def test_words_have_the_tokens_of_the_whole_tokenizer():
     assert [np.frombuffer(known[w], "<u4").tolist() for w in words] == [known.coder.encode(w, add_special_tokens=False).ids for w in words]
     known.coder = None  # words made of runs do without the whole tokenizer
     assert known["river"] and known["$$$"]
+
+
+def test_latin_words_are_put_together_from_their_runs():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER), encoding="utf-8") as f:
+        known = packing.WordTokens(f.read())
+    # Words made up for the test.
+    words = ["Ñandú's", "ÉTÉ***", "größe12", "naïve,été", "Škoda", "ſ's", "ı"]
+    expected = [known.coder.encode(w, add_special_tokens=False).ids for w in words]
+    others = ["İx,", "Σας", "µm²"]
+    assert [np.frombuffer(known[w], "<u4").tolist() for w in others] == [known.coder.encode(w, add_special_tokens=False).ids for w in others]
+    known.coder = None  # the whole tokenizer is not needed
+    assert [np.frombuffer(known[w], "<u4").tolist() for w in words] == expected
